@@ -91,13 +91,14 @@ def orders(messages: DataFrame) -> DataFrame:
     return orders_once(valid_orders(decode_orders(messages)))
 
 
-def order_table(order_rows: DataFrame) -> DataFrame:
-    """Serving shape of an order: text fields, numeric amount, masked phone, time parts."""
+def order_table(order_rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Serving shape of an order: text fields, numeric amount, masked phone, time parts
+    (plus the ``keep`` columns)."""
     return order_rows.select(
         "id", "msg_id", *ORDER_COLUMNS[1:4],
         mask_phone(F.col("consignee_tel")).alias("consignee_tel"),
         "delivery_address",
         F.col("total_amount").try_cast("double").alias("total_amount"),
         *ORDER_COLUMNS[7:],
-        "create_date", "create_hour", "create_hour_minute",
+        "create_date", "create_hour", "create_hour_minute", *keep,
     )

@@ -7,7 +7,9 @@ to ``plans.defaults``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from shoplens.operators import activity
 from shoplens.operators.launches import (
@@ -18,9 +20,15 @@ from shoplens.operators.launches import (
     launches,
     startup_rejects as reject_rows,
 )
+from shoplens.operators.series import fill_days
 from shoplens.plans import defaults as d
+from shoplens.session import run_folder
+from shoplens.sinks.tables import overwrite_partitions, read_or_empty
 from shoplens.sources.topics import STARTUP_TOPIC, read_topic
 
+# The persisted all-time seen-device set: each device with the day it was added.
+SEEN_SET_SCHEMA = StructType([StructField("mid", StringType()), StructField("first_day", DateType())])
+
 
 def startup_launches(spark: SparkSession, tables_dir: str, zone: str = d.ZONE) -> DataFrame:
     """Valid launches of the startup topic (every message, resends included)."""
@@ -145,3 +153,36 @@ def hourly_active_approx(spark: SparkSession, tables_dir: str, zone: str = d.ZON
 def dau_by_area_approx(spark: SparkSession, tables_dir: str, zone: str = d.ZONE) -> DataFrame:
     """Estimated distinct devices per day and reported province."""
     return activity.dau_by_area_approx(startup_launches(spark, tables_dir, zone))
+
+
+def seen_set_rollforward(spark: SparkSession, tables_dir: str, zone: str = d.ZONE,
+                         store: str | None = None) -> DataFrame:
+    """Roll the all-time seen-device set forward day by day and report per day.
+
+    The seen set is persisted at ``store`` as ``(mid, first_day)`` rows
+    partitioned by ``first_day``: the partition of day d holds the devices
+    added on d, so seen(d) is every partition up to d. A run adds the days
+    after the last stored one (each day's partition replaced whole, so a
+    rerun is harmless) and then reports active, new and cumulative devices.
+    """
+    store = store or run_folder(spark, "seen_set")
+    launch_rows = startup_launches(spark, tables_dir, zone)
+    seen = read_or_empty(spark, store, SEEN_SET_SCHEMA)
+    last_done = seen.agg(F.max("first_day").alias("_last"))
+    pending = (launch_rows.select("mid", "log_date").crossJoin(F.broadcast(last_done))
+               .where(F.col("_last").isNull() | (F.col("log_date") > F.col("_last")))
+               .drop("_last"))
+    added = (activity.device_first_days(pending)
+             .join(seen.select("mid"), "mid", "left_anti")
+             .select("mid", "first_day")
+             .checkpoint())
+    overwrite_partitions(added, store, ["first_day"], max_rows_per_file=None)
+    seen = read_or_empty(spark, store, SEEN_SET_SCHEMA)
+    active = activity.daily_active(launch_rows).withColumnRenamed("dau", "active")
+    new = seen.groupBy(F.col("first_day").alias("day")).agg(F.count("*").alias("new_mid"))
+    per_day = active.join(new, "day", "full")
+    filled = fill_days(per_day, {"active": F.lit(0).cast("bigint"),
+                                 "new_mid": F.lit(0).cast("bigint")})
+    running = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return filled.select("day", "active", "new_mid",
+                         F.sum("new_mid").over(running).cast("bigint").alias("seen_total"))

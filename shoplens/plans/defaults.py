@@ -11,7 +11,7 @@ REPORT_DAY = "2025-03-10"
 ZONE = "UTC"
 
 # Keyword searched when none is given, and the page shown.
-KEYWORD = "Aurora 防水"
+KEYWORD = "防水"
 PAGE = 1
 PAGE_SIZE = 10
 
