@@ -7,7 +7,7 @@ apart), which plain ``from_json`` with a fixed schema cannot do.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -34,5 +34,16 @@ def field_text(variant: Column, name: str) -> Column:
     return F.try_variant_get(variant, _path(name), "string")
 
 
+def decode_once(df: DataFrame, keep: list[str], fields: dict[str, Column]) -> DataFrame:
+    """Select ``keep`` plus ``fields`` computed once per row.
+
+    ``fields`` come out of a one-row generator. A filter on a decoded field
+    (a day, an hour) then runs on the decoded value; without the generator
+    the optimizer pushes such a filter below the projection and re-evaluates
+    the JSON parse inside the predicate for every reference to it.
+    """
+    return df.select(*keep, F.inline(F.array(F.struct(*[c.alias(n) for n, c in fields.items()]))))
+
+
 def _path(name: str) -> str:
     return f"$['{name}']" if not name.isidentifier() else f"$.{name}"

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions.json import field_kind, field_text, parse_json_object
+from shoplens.functions.json import decode_once, field_kind, field_text, parse_json_object
 from shoplens.functions.time import epoch_time_parts
 from shoplens.schemas import LAUNCH_TEXT_FIELDS
 
@@ -48,15 +48,14 @@ def decode_startups(messages: DataFrame, zone: str = "UTC") -> DataFrame:
     parsed = messages.select(
         "msg_id", "ktime", "value", parse_json_object(F.col("value")).alias("_v"))
     v = F.col("_v")
-    typed = parsed.select(
-        "msg_id", "ktime", "value",
-        v.isNotNull().alias("_object"),
-        (field_kind(v, "mid") == "STRING").alias("_mid_is_text"),
-        field_text(v, "mid").alias("mid"),
-        _epoch_ms(v).alias("ts"),
-        field_text(v, "type").alias("log_type"),
-        *[field_text(v, name).alias(name) for name in LAUNCH_TEXT_FIELDS],
-    )
+    typed = decode_once(parsed, ["msg_id", "ktime", "value"], {
+        "_object": v.isNotNull(),
+        "_mid_is_text": field_kind(v, "mid") == "STRING",
+        "mid": field_text(v, "mid"),
+        "ts": _epoch_ms(v),
+        "log_type": field_text(v, "type"),
+        **{name: field_text(v, name) for name in LAUNCH_TEXT_FIELDS},
+    })
     reason = (F.when(~F.col("_object"), F.lit(UNPARSABLE))
               .when(~F.coalesce(F.col("_mid_is_text"), F.lit(False)) | (F.col("mid") == ""),
                     F.lit(NO_MID))

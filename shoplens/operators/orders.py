@@ -12,7 +12,7 @@ import re
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions.json import field_text, parse_json_object
+from shoplens.functions.json import decode_once, field_text, parse_json_object
 from shoplens.functions.numbers import to_money
 from shoplens.functions.text import mask_phone
 from shoplens.functions.time import DATETIME_TEXT, text_time_parts
@@ -46,10 +46,10 @@ def decode_orders(messages: DataFrame) -> DataFrame:
     parsed = messages.select(
         "msg_id", "ktime", "value", parse_json_object(F.col("value")).alias("_v"))
     v = F.col("_v")
-    typed = parsed.select(
-        "msg_id", "ktime", "value", v.isNotNull().alias("_object"),
-        *[field_text(v, name).alias(snake_name(name)) for name in ORDER_FIELDS],
-    )
+    typed = decode_once(parsed, ["msg_id", "ktime", "value"], {
+        "_object": v.isNotNull(),
+        **{snake_name(name): field_text(v, name) for name in ORDER_FIELDS},
+    })
     reason = (F.when(~F.col("_object"), F.lit(UNPARSABLE))
               .when(F.coalesce(F.col("id"), F.lit("")) == "", F.lit(NO_ID))
               .when(~F.coalesce(F.col("create_time").rlike(DATETIME_TEXT), F.lit(False)),
