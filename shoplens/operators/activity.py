@@ -71,9 +71,29 @@ def hourly_active(launch_rows: DataFrame, day: str) -> DataFrame:
             .agg(F.count_distinct("mid").alias("devices")))
 
 
+def device_days(launch_rows: DataFrame) -> DataFrame:
+    """Distinct ``(mid, log_date)`` pairs: each device once per day it launched.
+
+    Reports that need both per-day and per-device figures derive them from
+    this one aggregate; its shuffle is planned once and reused by both.
+    """
+    return launch_rows.select("mid", "log_date").distinct()
+
+
 def device_first_days(launch_rows: DataFrame) -> DataFrame:
     """``(mid, first_day)`` for every device: the earliest day it launched."""
-    return launch_rows.groupBy("mid").agg(F.min("log_date").alias("first_day"))
+    return device_days(launch_rows).groupBy("mid").agg(F.min("log_date").alias("first_day"))
+
+
+def dau_and_new(launch_rows: DataFrame, day: str) -> DataFrame:
+    """One row for ``day``: ``dau`` (devices active) and ``new_mid`` (devices whose
+    first launch day is ``day``), from a single per-device aggregate."""
+    target = F.to_date(F.lit(day))
+    per_mid = (launch_rows.where(F.col("log_date") <= target).groupBy("mid")
+               .agg(F.min("log_date").alias("first_day"),
+                    F.max(F.col("log_date") == target).alias("active")))
+    return per_mid.agg(F.count_if(F.col("active")).alias("dau"),
+                       F.count_if(F.col("first_day") == target).alias("new_mid"))
 
 
 def new_devices(launch_rows: DataFrame, day: str) -> DataFrame:
@@ -85,8 +105,8 @@ def new_devices(launch_rows: DataFrame, day: str) -> DataFrame:
 
 def daily_active(launch_rows: DataFrame) -> DataFrame:
     """``(day, dau)`` for every day with a launch."""
-    return (launch_rows.groupBy(F.col("log_date").alias("day"))
-            .agg(F.count_distinct("mid").alias("dau")))
+    return (device_days(launch_rows).groupBy(F.col("log_date").alias("day"))
+            .agg(F.count("*").alias("dau")))
 
 
 def daily_new(launch_rows: DataFrame) -> DataFrame:

@@ -22,9 +22,9 @@ from shoplens.plans.revenue import topic_orders
 def realtime_total(spark: SparkSession, tables_dir: str, day: str = d.REPORT_DAY,
                    zone: str = d.ZONE) -> DataFrame:
     """Three rows in order: daily active devices, new devices, order amount."""
-    launch_rows = startup_launches(spark, tables_dir, zone)
-    dau = activity.dau_total(launch_rows, day).select(F.col("dau").cast("double").alias("value"))
-    new = activity.new_devices(launch_rows, day).select(F.col("new_mid").cast("double").alias("value"))
+    devices = activity.dau_and_new(startup_launches(spark, tables_dir, zone), day)
+    dau = devices.select(F.col("dau").cast("double").alias("value"))
+    new = devices.select(F.col("new_mid").cast("double").alias("value"))
     amount = revenue.order_amount_total(topic_orders(spark, tables_dir), day).select(
         F.col("amount").alias("value"))
 
@@ -91,11 +91,16 @@ def hourly_kpi_table(spark: SparkSession, tables_dir: str, zone: str = d.ZONE) -
     first-launch devices, active devices, orders and amount per hour."""
     launch_rows = startup_launches(spark, tables_dir, zone)
     order_rows = topic_orders(spark, tables_dir)
-    first = (first_launch_per_day(launch_rows, columns=["log_date", "mid", "log_hour", "ts", "msg_id"])
-             .groupBy(F.col("log_date").alias("day"), F.col("log_hour").alias("hour"))
+    # One aggregate per (day, device, hour) serves both device figures: the
+    # hour holding a device's smallest launch is its first-launch hour.
+    per_hour = (launch_rows.groupBy("log_date", "mid", "log_hour")
+                .agg(F.min(F.struct("ts", "msg_id")).alias("_first")))
+    active = (per_hour.groupBy(F.col("log_date").alias("day"), F.col("log_hour").alias("hour"))
+              .agg(F.count("*").alias("active_devices")))
+    first = (per_hour.groupBy("log_date", "mid")
+             .agg(F.min(F.struct("_first", "log_hour")).alias("_m"))
+             .groupBy(F.col("log_date").alias("day"), F.col("_m.log_hour").alias("hour"))
              .agg(F.count("*").alias("first_launch_devices")))
-    active = (launch_rows.groupBy(F.col("log_date").alias("day"), F.col("log_hour").alias("hour"))
-              .agg(F.count_distinct("mid").alias("active_devices")))
     orders = (order_rows.groupBy(F.col("create_date").alias("day"), F.col("create_hour").alias("hour"))
               .agg(F.count("*").alias("orders"), round_money(F.sum("amount")).alias("amount")))
     all_days = active.select("day").unionByName(orders.select("day"))

@@ -15,15 +15,31 @@ from shoplens.plans import defaults as d
 from shoplens.schemas import SALE_COLUMNS, SALE_EXPORT
 from shoplens.session import run_folder
 from shoplens.sinks.tables import DEFAULT_MAX_ROWS_PER_FILE, overwrite_partitions
-from shoplens.sources.warehouse import read_sale_day, read_sales
+from shoplens.sources.warehouse import SALE_KEY, read_sale_day, read_sales
+
+
+# Copies of a sale row are identical in every column, so rows are matched
+# first and copies dropped after: the dedup shuffle carries only matches.
 
 
 def _matches(spark: SparkSession, tables_dir: str, day: str, keyword: str) -> DataFrame:
-    return search.matches_keyword(read_sale_day(spark, tables_dir, day), keyword)
+    rows = read_sale_day(spark, tables_dir, day, distinct=False)
+    return search.matches_keyword(rows, keyword).dropDuplicates(SALE_KEY)
+
+
+def _all_matches(spark: SparkSession, tables_dir: str, keyword: str) -> DataFrame:
+    rows = read_sales(spark, tables_dir, distinct=False)
+    return search.matches_keyword(rows, keyword).dropDuplicates(SALE_KEY)
+
+
+def _corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct sale row, reduced to its key and name before the dedup shuffle."""
+    rows = read_sales(spark, tables_dir, distinct=False)
+    return rows.select(*SALE_KEY, "sku_name").dropDuplicates(SALE_KEY)
 
 
 def _scored(spark: SparkSession, tables_dir: str, day: str, keyword: str) -> DataFrame:
-    stats = search.corpus_stats(read_sales(spark, tables_dir), keyword)
+    stats = search.corpus_stats(_corpus(spark, tables_dir), keyword)
     return search.bm25_scores(_matches(spark, tables_dir, day, keyword), stats, keyword)
 
 
@@ -36,8 +52,7 @@ def sale_search(spark: SparkSession, tables_dir: str, day: str = d.REPORT_DAY,
 
 def keyword_filter(spark: SparkSession, tables_dir: str, keyword: str = d.KEYWORD) -> DataFrame:
     """Rows of every day whose product name holds every word of the keyword."""
-    return search.matches_keyword(read_sales(spark, tables_dir), keyword).select(
-        "dt", "user_id", "sku_id", "sku_name")
+    return _all_matches(spark, tables_dir, keyword).select("dt", "user_id", "sku_id", "sku_name")
 
 
 def sale_match_count(spark: SparkSession, tables_dir: str, day: str = d.REPORT_DAY,
@@ -88,7 +103,7 @@ def sale_filter_level(spark: SparkSession, tables_dir: str, day: str = d.REPORT_
 
 def sale_keyword_daily(spark: SparkSession, tables_dir: str, keyword: str = d.KEYWORD) -> DataFrame:
     """Day-by-day matches, buyers, units and money of a keyword."""
-    return search.keyword_daily(search.matches_keyword(read_sales(spark, tables_dir), keyword))
+    return search.keyword_daily(_all_matches(spark, tables_dir, keyword))
 
 
 def sale_relevance_rank(spark: SparkSession, tables_dir: str, day: str = d.REPORT_DAY,
