@@ -23,9 +23,24 @@ def table_path(tables_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, tables_dir: str, name: str,
                schema: StructType | None = None) -> DataFrame:
-    """Batch read of a named table with its explicit schema."""
+    """Batch read of a named table with its explicit schema (see ``spread``)."""
     schema = schema or RAW_SCHEMAS[name]
-    return spark.read.schema(schema).parquet(table_path(tables_dir, name))
+    return spread(spark.read.schema(schema).parquet(table_path(tables_dir, name)))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input of few splits over every core before CPU-heavy decoding.
+
+    A table landed as one file with one row group scans in a single task; the
+    JSON decode and tokenizing after it would then run on one core. A large
+    input already has at least as many splits as the cluster has cores and is
+    returned unchanged, so it never pays for the extra shuffle. Filters on the
+    result still reach the scan.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str,

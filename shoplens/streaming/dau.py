@@ -28,6 +28,7 @@ from shoplens.operators.launches import (
 )
 from shoplens.session import run_folder
 from shoplens.sinks.tables import overwrite_partitions, read_or_empty, write_batch
+from shoplens.sources.tables import spread
 from shoplens.sources.topics import STARTUP_TOPIC, stream_topic
 from shoplens.streaming.common import (
     earlier_rows,
@@ -84,11 +85,11 @@ def dau_job(spark: SparkSession, tables_dir: str, tables: DauTables, zone: str =
             available_now: bool = False, max_files_per_trigger: int | None = None,
             trigger: str | None = "5 seconds") -> StreamingQuery:
     """Start the daily-active stream; see the module docstring."""
-    decoded = decode_startups(stream_topic(spark, tables_dir, STARTUP_TOPIC, max_files_per_trigger), zone)
+    messages = stream_topic(spark, tables_dir, STARTUP_TOPIC, max_files_per_trigger)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        batch = batch.persist()
+    def handle(raw: DataFrame, batch_id: int) -> None:
+        session = raw.sparkSession
+        batch = decode_startups(spread(raw), zone).persist()
         write_batch(startup_rejects(batch), tables.rejects, batch_id, [])
         firsts = first_launch_per_day(valid_launches(batch))
         earlier = earlier_rows(session, tables.dau, schemas.DAU_TABLE, batch_id)
@@ -102,7 +103,7 @@ def dau_job(spark: SparkSession, tables_dir: str, tables: DauTables, zone: str =
         overwrite_partitions(hourly, tables.hourly, ["log_date"], max_rows_per_file=None)
         batch.unpersist()
 
-    return start(decoded, handle, tables.checkpoint, trigger=trigger,
+    return start(messages, handle, tables.checkpoint, trigger=trigger,
                  available_now=available_now)
 
 
@@ -132,15 +133,15 @@ def enrich_job(spark: SparkSession, tables_dir: str, out: str, rejects: str, che
                max_files_per_trigger: int | None = None,
                trigger: str | None = "5 seconds") -> StreamingQuery:
     """Stateless stream: launch records with date, hour and minute; rejects quarantined."""
-    decoded = decode_startups(stream_topic(spark, tables_dir, STARTUP_TOPIC, max_files_per_trigger), zone)
+    messages = stream_topic(spark, tables_dir, STARTUP_TOPIC, max_files_per_trigger)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+    def handle(raw: DataFrame, batch_id: int) -> None:
+        batch = decode_startups(spread(raw), zone).persist()
         write_batch(startup_rejects(batch), rejects, batch_id, [])
         write_batch(valid_launches(batch).select(*ENRICH_COLUMNS), out, batch_id, ["log_date"])
         batch.unpersist()
 
-    return start(decoded, handle, checkpoint, trigger=trigger, available_now=available_now)
+    return start(messages, handle, checkpoint, trigger=trigger, available_now=available_now)
 
 
 def stream_startup_enrich(spark: SparkSession, tables_dir: str, zone: str = "UTC",

@@ -27,6 +27,7 @@ from shoplens.operators.orders import (
 )
 from shoplens.session import run_folder
 from shoplens.sinks.tables import overwrite_partitions, read_or_empty, write_batch
+from shoplens.sources.tables import spread
 from shoplens.sources.topics import ORDER_TOPIC, stream_topic
 from shoplens.streaming.common import earlier_rows, read_result, run_to_end, start, unseen, with_batch_id
 
@@ -79,11 +80,11 @@ def order_job(spark: SparkSession, tables_dir: str, tables: OrderTables,
               available_now: bool = False, max_files_per_trigger: int | None = None,
               trigger: str | None = "3 seconds") -> StreamingQuery:
     """Start the order stream; see the module docstring."""
-    decoded = decode_orders(stream_topic(spark, tables_dir, ORDER_TOPIC, max_files_per_trigger))
+    messages = stream_topic(spark, tables_dir, ORDER_TOPIC, max_files_per_trigger)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        batch = batch.persist()
+    def handle(raw: DataFrame, batch_id: int) -> None:
+        session = raw.sparkSession
+        batch = decode_orders(spread(raw)).persist()
         write_batch(order_rejects(batch), tables.rejects, batch_id, [])
         once = orders_once(valid_orders(batch))
         stored = order_table(once, keep=("amount",))
@@ -100,7 +101,7 @@ def order_job(spark: SparkSession, tables_dir: str, tables: OrderTables,
         overwrite_partitions(hourly, tables.hourly, ["create_date"], max_rows_per_file=None)
         batch.unpersist()
 
-    return start(decoded, handle, tables.checkpoint, trigger=trigger, available_now=available_now)
+    return start(messages, handle, tables.checkpoint, trigger=trigger, available_now=available_now)
 
 
 def _run(spark: SparkSession, tables_dir: str, root: str | None) -> OrderTables:
