@@ -34,6 +34,11 @@ def field_text(variant: Column, name: str) -> Column:
     return F.try_variant_get(variant, _path(name), "string")
 
 
+def json_text(*columns: Column | str) -> Column:
+    """Columns as one JSON object text (names as keys; null fields omitted)."""
+    return F.to_json(F.struct(*columns))
+
+
 def decode_once(df: DataFrame, keep: list[str], fields: dict[str, Column]) -> DataFrame:
     """Select ``keep`` plus ``fields`` computed once per row.
 

@@ -161,6 +161,30 @@ def corpus_stats(all_sales: DataFrame, keyword: str) -> DataFrame:
     return totals.crossJoin(df_map)
 
 
+def day_statistics(rows: DataFrame) -> DataFrame:
+    """Per ``dt``: rows and total token count of distinct rows with ``tokens``."""
+    return rows.groupBy("dt").agg(F.count("*").alias("rows"),
+                                  F.sum(F.size("tokens")).cast("bigint").alias("token_total"))
+
+
+def token_document_counts(rows: DataFrame) -> DataFrame:
+    """Per ``(dt, token)``: rows whose tokens hold the token (map-side combined)."""
+    return (rows.select("dt", F.explode(F.array_distinct("tokens")).alias("token"))
+            .groupBy("dt", "token").agg(F.count("*").alias("rows")))
+
+
+def corpus_stats_from_days(day_stats: DataFrame, token_counts: DataFrame, keyword: str) -> DataFrame:
+    """The one-row statistics of ``corpus_stats`` summed from stored per-day figures,
+    reading only the keyword's tokens."""
+    q = keyword_tokens(keyword)
+    totals = day_stats.agg(F.sum("rows").alias("N"),
+                           (F.sum("token_total") / F.sum("rows")).alias("avg_len"))
+    per_token = (token_counts.where(F.array_contains(q, F.col("token")))
+                 .groupBy(F.col("token").alias("t")).agg(F.sum("rows").alias("n")))
+    df_map = per_token.agg(F.map_from_entries(F.collect_list(F.struct("t", "n"))).alias("df_map"))
+    return totals.crossJoin(df_map)
+
+
 def bm25_scores(matches: DataFrame, stats: DataFrame, keyword: str) -> DataFrame:
     """Add ``score``: BM25 of the keyword's distinct tokens against ``tokens``,
     rounded to 6 decimals."""

@@ -150,11 +150,24 @@ def sale_detail_report(spark: SparkSession, tables_dir: str, day: str = d.REPORT
 def export_sales(sales: DataFrame, table: str,
                  max_rows_per_file: int = DEFAULT_MAX_ROWS_PER_FILE) -> None:
     """Write typed sale rows with search tokens to the searchable table at ``table``,
-    partitioned by ``dt``; each day written replaces that day only."""
+    partitioned by ``dt``; each day written replaces that day only.
+
+    Beside the rows (in ``_day_stats`` and ``_token_counts``, folders that
+    readers of the table skip) go each day's search statistics, so relevance
+    ranking never re-tokenizes the whole table.
+    """
     typed = search.with_tokens(sales.select(*[F.col(f.name).cast(f.dataType) for f in SALE_EXPORT.fields
                                               if f.name != "tokens"]))
     overwrite_partitions(typed.select(*[f.name for f in SALE_EXPORT.fields]), table, ["dt"],
                          max_rows_per_file=max_rows_per_file)
+    # Statistics come from the rows as written (tokens stored); only the days
+    # just written are recounted, reading the day list through the ``dt`` column.
+    written = read_exported(sales.sparkSession, table).join(
+        typed.select("dt").distinct(), "dt", "left_semi")
+    overwrite_partitions(search.day_statistics(written), f"{table}/_day_stats", ["dt"],
+                         max_rows_per_file=None)
+    overwrite_partitions(search.token_document_counts(written), f"{table}/_token_counts", ["dt"],
+                         max_rows_per_file=max_rows_per_file)
 
 
 def read_exported(spark: SparkSession, table: str) -> DataFrame:
@@ -162,6 +175,25 @@ def read_exported(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.schema(SALE_EXPORT).parquet(table).select(*[f.name for f in SALE_EXPORT.fields])
 
 
+def read_exported_stats(spark: SparkSession, table: str) -> tuple[DataFrame, DataFrame]:
+    """Per-day statistics and per-day token document counts stored by ``export_sales``."""
+    days = spark.read.schema("rows bigint, token_total bigint, dt string").parquet(f"{table}/_day_stats")
+    tokens = spark.read.schema("token string, rows bigint, dt string").parquet(f"{table}/_token_counts")
+    return days, tokens
+
+
+def served_relevance_rank(spark: SparkSession, table: str, day: str = d.REPORT_DAY,
+                          keyword: str = d.KEYWORD) -> DataFrame:
+    """Rank a day's matches on the searchable table: one ``dt`` partition of stored
+    tokens, corpus statistics summed from the stored per-day figures."""
+    rows = read_exported(spark, table).where(F.col("dt") == F.lit(day))
+    q = search.keyword_tokens(keyword)
+    matches = rows.where((F.size(q) > 0) & F.forall(q, lambda t: F.array_contains(F.col("tokens"), t)))
+    days, tokens = read_exported_stats(spark, table)
+    scored = search.bm25_scores(matches, search.corpus_stats_from_days(days, tokens, keyword), keyword)
+    return search.relevance_rank(scored).select("dt", "user_id", "sku_id", "sku_name", "score", "rank")
+
+
 def sale_export_day(spark: SparkSession, tables_dir: str, day: str = d.REPORT_DAY,
                     table: str | None = None,
                     max_rows_per_file: int = DEFAULT_MAX_ROWS_PER_FILE) -> DataFrame:
@@ -177,3 +209,12 @@ def sale_export_backfill(spark: SparkSession, tables_dir: str, table: str | None
     table = table or run_folder(spark, "sale_table")
     export_sales(read_sales(spark, tables_dir), table, max_rows_per_file)
     return read_exported(spark, table)
+
+
+def served_rank(spark: SparkSession, tables_dir: str, day: str = d.REPORT_DAY,
+                keyword: str = d.KEYWORD, table: str | None = None) -> DataFrame:
+    """Export every warehouse day, then rank a day's matches from the served table
+    and its stored statistics (equal to ``sale_relevance_rank``)."""
+    table = table or run_folder(spark, "sale_table")
+    export_sales(read_sales(spark, tables_dir), table)
+    return served_relevance_rank(spark, table, day, keyword)
