@@ -74,21 +74,27 @@ def valid_orders(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("reason").isNull()).drop("reason")
 
 
-def orders_once(order_rows: DataFrame) -> DataFrame:
+# Columns the revenue reports read; the dedup carries nothing else.
+REPORT_COLUMNS = ["create_date", "create_hour", "area", "amount"]
+
+
+def orders_once(order_rows: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per order id: the message with the smallest ``msg_id``.
 
     An aggregate over ``min(struct(msg_id, ...))``, combined map-side before
-    the shuffle on ``id``.
+    the shuffle on ``id``. Fields inside the struct cannot be pruned later,
+    so callers name the ``columns`` they need (default: all).
     """
-    carried = [c for c in order_rows.columns if c not in ("id", "msg_id")]
+    wanted = columns if columns is not None else order_rows.columns
+    carried = [c for c in wanted if c not in ("id", "msg_id")]
     return (order_rows.groupBy("id")
             .agg(F.min(F.struct("msg_id", *carried)).alias("_o"))
             .select("id", *[F.col(f"_o.{c}").alias(c) for c in ("msg_id", *carried)]))
 
 
-def orders(messages: DataFrame) -> DataFrame:
-    """Valid orders, each id once."""
-    return orders_once(valid_orders(decode_orders(messages)))
+def orders(messages: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Valid orders, each id once (with ``columns``, only those are kept)."""
+    return orders_once(valid_orders(decode_orders(messages)), columns)
 
 
 def order_table(order_rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

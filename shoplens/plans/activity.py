@@ -35,9 +35,15 @@ def startup_launches(spark: SparkSession, tables_dir: str, zone: str = d.ZONE) -
     return launches(read_topic(spark, tables_dir, STARTUP_TOPIC), zone)
 
 
-def first_launches(spark: SparkSession, tables_dir: str, zone: str = d.ZONE) -> DataFrame:
-    """The daily first-launch table computed from the whole topic."""
-    return first_launch_per_day(startup_launches(spark, tables_dir, zone))
+# First-launch columns the hourly reports read; the rest of a launch stays behind.
+HOUR_COLUMNS = ["log_date", "mid", "log_hour", "ts", "msg_id"]
+
+
+def first_launches(spark: SparkSession, tables_dir: str, zone: str = d.ZONE,
+                   columns: list[str] | None = None) -> DataFrame:
+    """The daily first-launch table computed from the whole topic (``columns``
+    narrows what the per-device aggregate carries)."""
+    return first_launch_per_day(startup_launches(spark, tables_dir, zone), columns=columns)
 
 
 def startup_decode(spark: SparkSession, tables_dir: str, zone: str = d.ZONE) -> DataFrame:
@@ -70,25 +76,25 @@ def dau_total(spark: SparkSession, tables_dir: str, day: str = d.REPORT_DAY,
 def dau_by_hour(spark: SparkSession, tables_dir: str, day: str = d.REPORT_DAY,
                 zone: str = d.ZONE) -> DataFrame:
     """Devices by hour of their first launch on a day."""
-    return activity.dau_by_hour(first_launches(spark, tables_dir, zone), day)
+    return activity.dau_by_hour(first_launches(spark, tables_dir, zone, HOUR_COLUMNS), day)
 
 
 def dau_top_hours(spark: SparkSession, tables_dir: str, day: str = d.REPORT_DAY,
                   k: int = d.TOP_HOURS, zone: str = d.ZONE) -> DataFrame:
     """The busiest first-launch hours of a day."""
-    return activity.dau_top_hours(first_launches(spark, tables_dir, zone), day, k)
+    return activity.dau_top_hours(first_launches(spark, tables_dir, zone, HOUR_COLUMNS), day, k)
 
 
 def dau_hour_series_filled(spark: SparkSession, tables_dir: str, day: str = d.REPORT_DAY,
                            zone: str = d.ZONE) -> DataFrame:
     """24-hour first-launch series of a day, zeros for empty hours."""
-    return activity.dau_hour_series_filled(spark, first_launches(spark, tables_dir, zone), day)
+    return activity.dau_hour_series_filled(spark, first_launches(spark, tables_dir, zone, HOUR_COLUMNS), day)
 
 
 def dau_cumulative(spark: SparkSession, tables_dir: str, day: str = d.REPORT_DAY,
                    zone: str = d.ZONE) -> DataFrame:
     """Running device count through a day, hour by hour."""
-    return activity.dau_cumulative(spark, first_launches(spark, tables_dir, zone), day)
+    return activity.dau_cumulative(spark, first_launches(spark, tables_dir, zone, HOUR_COLUMNS), day)
 
 
 def hourly_active(spark: SparkSession, tables_dir: str, day: str = d.REPORT_DAY,
@@ -132,12 +138,13 @@ def dau_new_in_batch(spark: SparkSession, tables_dir: str, cutoff: str = d.BATCH
 
 def dau_by_area(spark: SparkSession, tables_dir: str, zone: str = d.ZONE) -> DataFrame:
     """Devices per day and province of their first launch."""
-    return activity.dau_by_area(first_launches(spark, tables_dir, zone))
+    return activity.dau_by_area(first_launches(spark, tables_dir, zone, [*HOUR_COLUMNS, "area"]))
 
 
 def dau_by_channel_version(spark: SparkSession, tables_dir: str, zone: str = d.ZONE) -> DataFrame:
     """Devices per day, OS, channel and version of their first launch."""
-    return activity.dau_by_channel_version(first_launches(spark, tables_dir, zone))
+    return activity.dau_by_channel_version(
+        first_launches(spark, tables_dir, zone, [*HOUR_COLUMNS, "os", "ch", "vs"]))
 
 
 def dau_approx_by_day(spark: SparkSession, tables_dir: str, zone: str = d.ZONE) -> DataFrame:

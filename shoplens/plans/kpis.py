@@ -23,18 +23,18 @@ def realtime_total(spark: SparkSession, tables_dir: str, day: str = d.REPORT_DAY
                    zone: str = d.ZONE) -> DataFrame:
     """Three rows in order: daily active devices, new devices, order amount."""
     devices = activity.dau_and_new(startup_launches(spark, tables_dir, zone), day)
-    dau = devices.select(F.col("dau").cast("double").alias("value"))
-    new = devices.select(F.col("new_mid").cast("double").alias("value"))
-    amount = revenue.order_amount_total(topic_orders(spark, tables_dir), day).select(
-        F.col("amount").alias("value"))
+    amount = revenue.order_amount_total(topic_orders(spark, tables_dir), day)
+    # Both inputs are one row; the three figures are unpivoted from their product.
+    figures = devices.crossJoin(amount)
+    def figure(ord_: int, id_: str, name: str, value: str) -> F.Column:
+        return F.struct(F.lit(ord_).alias("ord"), F.lit(id_).alias("id"), F.lit(name).alias("name"),
+                        F.col(value).cast("double").alias("value"))
 
-    def labelled(df: DataFrame, ord_: int, id_: str, name: str) -> DataFrame:
-        return df.select(F.lit(ord_).cast("int").alias("ord"), F.lit(id_).alias("id"),
-                         F.lit(name).alias("name"), "value")
-
-    return (labelled(dau, 1, "dau", "Daily active devices")
-            .unionByName(labelled(new, 2, "new_mid", "New devices"))
-            .unionByName(labelled(amount, 3, "order_amount", "Order amount")))
+    rows = F.array(figure(1, "dau", "Daily active devices", "dau"),
+                   figure(2, "new_mid", "New devices", "new_mid"),
+                   figure(3, "order_amount", "Order amount", "amount"))
+    return figures.select(F.inline(rows)).select(
+        F.col("ord").cast("int").alias("ord"), "id", "name", "value")
 
 
 def realtime_hour_dau(spark: SparkSession, tables_dir: str, day: str = d.REPORT_DAY,
@@ -44,7 +44,8 @@ def realtime_hour_dau(spark: SparkSession, tables_dir: str, day: str = d.REPORT_
     Both days come from one scan; only first launches of the two days reach
     the pivot.
     """
-    first = first_launch_per_day(startup_launches(spark, tables_dir, zone))
+    first = first_launch_per_day(startup_launches(spark, tables_dir, zone),
+                                 columns=["log_date", "mid", "log_hour", "ts", "msg_id"])
     target = F.to_date(F.lit(day))
     two_days = first.where(F.col("log_date").between(F.date_sub(target, 1), target))
     per_hour = (two_days.groupBy(F.col("log_date").alias("day"), F.col("log_hour").alias("hour"))

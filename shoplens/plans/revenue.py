@@ -9,14 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import revenue
-from shoplens.operators.orders import decode_orders, orders, order_rejects as reject_rows
+from shoplens.operators.orders import REPORT_COLUMNS, decode_orders, orders, order_rejects as reject_rows
 from shoplens.plans import defaults as d
 from shoplens.sources.topics import ORDER_TOPIC, read_topic
 
 
-def topic_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid orders of the order topic, each id once."""
-    return orders(read_topic(spark, tables_dir, ORDER_TOPIC))
+def topic_orders(spark: SparkSession, tables_dir: str,
+                 columns: list[str] | None = REPORT_COLUMNS) -> DataFrame:
+    """Valid orders of the order topic, each id once, with the report columns
+    (``columns=None`` keeps every field)."""
+    return orders(read_topic(spark, tables_dir, ORDER_TOPIC), columns)
 
 
 def order_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
