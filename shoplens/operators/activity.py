@@ -167,9 +167,10 @@ def drop_seen(first_rows: DataFrame, seen: DataFrame) -> DataFrame:
 
 
 def dau_new_in_batch(launch_rows: DataFrame, cutoff: str) -> DataFrame:
-    """Pairs ``(day, mid)`` of the batch read at or after ``cutoff`` (by arrival time
-    ``ktime``) that the earlier batch did not hold, with their earliest launch."""
-    at = F.to_timestamp(F.lit(cutoff))
+    """Pairs ``(day, mid)`` of the batch read at or after ``cutoff`` (UTC
+    ``yyyy-MM-dd HH:mm:ss``, compared with arrival time ``ktime``) that the earlier
+    batch did not hold, with their earliest launch."""
+    at = F.to_timestamp(F.lit(f"{cutoff} +00:00"), "yyyy-MM-dd HH:mm:ss XXX")
     earlier = launch_rows.where(F.col("ktime") < at)
     later = launch_rows.where(F.col("ktime") >= at)
     first_later = first_launch_per_day(later, columns=["log_date", "mid", "ts", "msg_id"])
