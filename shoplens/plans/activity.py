@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
+from shoplens import schemas
 from shoplens.operators import activity
 from shoplens.operators.launches import (
     DAU_COLUMNS,
@@ -19,6 +20,7 @@ from shoplens.operators.launches import (
     first_launch_per_day,
     launches,
     startup_rejects as reject_rows,
+    valid_launches,
 )
 from shoplens.operators.series import fill_days
 from shoplens.plans import defaults as d
@@ -51,14 +53,34 @@ def startup_decode(spark: SparkSession, tables_dir: str, zone: str = d.ZONE) ->
     return startup_launches(spark, tables_dir, zone).select(*LAUNCH_COLUMNS)
 
 
-def startup_rejects(spark: SparkSession, tables_dir: str, zone: str = d.ZONE) -> DataFrame:
-    """Startup messages that are not launches, with the reason."""
-    return reject_rows(decode_startups(read_topic(spark, tables_dir, STARTUP_TOPIC), zone))
-
-
-def dau_daily_table(spark: SparkSession, tables_dir: str, zone: str = d.ZONE) -> DataFrame:
-    """Each device once per day it launched, with its first launch of that day."""
-    return first_launches(spark, tables_dir, zone).select(*DAU_COLUMNS)
+def startup_rejects(spark: SparkSession, tables_dir: str, zone: str = d.ZONE,
+                    quarantine: str | None = None) -> DataFrame:
+    """Write startup messages that are not launches, with the reason, to the
+    quarantine table (a new folder under the work folder by default) and return it."""
+    quarantine = quarantine or run_folder(spark, "startup_rejects")
+    rows = reject_rows(decode_startups(read_topic(spark, tables_dir, STARTUP_TOPIC), zone))
+    rows.write.mode("overwrite").parquet(quarantine)
+    return spark.read.schema(schemas.REJECT).parquet(quarantine)
+
+
+def build_dau_table(spark: SparkSession, tables_dir: str, table: str, quarantine: str,
+                    zone: str = d.ZONE) -> None:
+    """Write the daily first-launch table partitioned by ``log_date`` and the
+    malformed launches to ``quarantine``. Each day present is replaced whole, so
+    rerunning leaves one row per device and day."""
+    decoded = decode_startups(read_topic(spark, tables_dir, STARTUP_TOPIC), zone)
+    reject_rows(decoded).write.mode("overwrite").parquet(quarantine)
+    firsts = first_launch_per_day(valid_launches(decoded)).select(*DAU_COLUMNS)
+    overwrite_partitions(firsts, table, ["log_date"])
+
+
+def dau_daily_table(spark: SparkSession, tables_dir: str, zone: str = d.ZONE,
+                    root: str | None = None) -> DataFrame:
+    """Build the daily first-launch table (under ``root``, by default a new work
+    folder) and return it: each device once per day it launched."""
+    root = root or run_folder(spark, "dau_table")
+    build_dau_table(spark, tables_dir, f"{root}/dau", f"{root}/startup_rejects", zone)
+    return spark.read.schema(schemas.DAU_TABLE).parquet(f"{root}/dau").select(*DAU_COLUMNS)
 
 
 def launch_count(spark: SparkSession, tables_dir: str, day: str = d.REPORT_DAY,

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from shoplens.operators import revenue
 from shoplens.operators.orders import REPORT_COLUMNS, decode_orders, orders, order_rejects as reject_rows
 from shoplens.plans import defaults as d
+from shoplens.schemas import REJECT
+from shoplens.session import run_folder
 from shoplens.sources.topics import ORDER_TOPIC, read_topic
 
 
@@ -21,9 +23,13 @@ def topic_orders(spark: SparkSession, tables_dir: str,
     return orders(read_topic(spark, tables_dir, ORDER_TOPIC), columns)
 
 
-def order_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Order messages that are not orders, with the reason."""
-    return reject_rows(decode_orders(read_topic(spark, tables_dir, ORDER_TOPIC)))
+def order_rejects(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Write order messages that are not orders, with the reason, to the quarantine
+    table (a new folder under the work folder by default) and return it."""
+    quarantine = quarantine or run_folder(spark, "order_rejects")
+    reject_rows(decode_orders(read_topic(spark, tables_dir, ORDER_TOPIC))).write.mode(
+        "overwrite").parquet(quarantine)
+    return spark.read.schema(REJECT).parquet(quarantine)
 
 
 def order_amount_total(spark: SparkSession, tables_dir: str, day: str = d.REPORT_DAY) -> DataFrame:

@@ -103,3 +103,15 @@ def test_kpi_tables_agree_with_reports(spark, sf001):
     assert len(hourly) == 24
     assert sum(r.first_launch_devices for r in hourly) == row.dau
     assert sum(r.orders for r in hourly) == row.orders
+
+
+def test_dau_table_rebuild_keeps_one_row_per_device_day(spark, sf0001, scratch):
+    from shoplens import schemas
+    table, quarantine = os.path.join(scratch, "dau"), os.path.join(scratch, "rejects")
+    activity.build_dau_table(spark, sf0001, table, quarantine)
+    first = spark.read.schema(schemas.DAU_TABLE).parquet(table).count()
+    activity.build_dau_table(spark, sf0001, table, quarantine)
+    again = spark.read.schema(schemas.DAU_TABLE).parquet(table)
+    assert again.count() == first == again.select("log_date", "mid").distinct().count()
+    rejects = spark.read.schema(schemas.REJECT).parquet(quarantine)
+    assert rejects.where("reason IS NULL").count() == 0
