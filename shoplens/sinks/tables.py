@@ -47,11 +47,15 @@ def append_rows(df: DataFrame, path: str, partition_cols: list[str] | None = Non
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType,
-                  fmt: str = "parquet") -> DataFrame:
+                  fmt: str = "parquet", base_path: str | None = None) -> DataFrame:
     """Read a table written by these writers, or an empty frame when it does not
-    exist yet. Partition columns come back with the types in ``schema``."""
+    exist yet. Partition columns come back with the types in ``schema``;
+    ``base_path`` is the table root when ``path`` names some of its partitions."""
+    reader = spark.read.schema(schema).format(fmt)
+    if base_path:
+        reader = reader.option("basePath", base_path)
     try:
-        return spark.read.schema(schema).format(fmt).load(path)
+        return reader.load(path)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
             return spark.createDataFrame([], schema)

@@ -31,12 +31,13 @@ from shoplens.sinks.tables import overwrite_partitions, read_or_empty, write_bat
 from shoplens.sources.tables import spread
 from shoplens.sources.topics import STARTUP_TOPIC, stream_topic
 from shoplens.streaming.common import (
+    batch_days,
     earlier_rows,
+    read_days,
     read_result,
     run_to_end,
     start,
     unseen,
-    with_batch_id,
 )
 
 HOURLY_SCHEMA = StructType.fromJson({"type": "struct", "fields": [
@@ -92,12 +93,11 @@ def dau_job(spark: SparkSession, tables_dir: str, tables: DauTables, zone: str =
         batch = decode_startups(spread(raw), zone).persist()
         write_batch(startup_rejects(batch), tables.rejects, batch_id, [])
         firsts = first_launch_per_day(valid_launches(batch))
-        earlier = earlier_rows(session, tables.dau, schemas.DAU_TABLE, batch_id)
-        fresh = unseen(firsts, earlier, ["log_date", "mid"], day="log_date").checkpoint()
+        days = batch_days(valid_launches(batch), "log_date")
+        earlier = earlier_rows(session, tables.dau, schemas.DAU_TABLE, batch_id, "log_date", days)
+        fresh = unseen(firsts, earlier, ["log_date", "mid"]).checkpoint()
         write_batch(fresh, tables.dau, batch_id, ["log_date"])
-        touched = fresh.select("log_date").distinct()
-        day_rows = read_or_empty(session, tables.dau, with_batch_id(schemas.DAU_TABLE)).join(
-            touched, "log_date", "left_semi")
+        day_rows = read_days(session, tables.dau, schemas.DAU_TABLE, "log_date", days)
         hourly = (day_rows.groupBy("log_date", F.col("log_hour").alias("hour"))
                   .agg(F.count("*").alias("devices")).select("hour", "devices", "log_date"))
         overwrite_partitions(hourly, tables.hourly, ["log_date"], max_rows_per_file=None)

@@ -29,7 +29,7 @@ from shoplens.session import run_folder
 from shoplens.sinks.tables import overwrite_partitions, read_or_empty, write_batch
 from shoplens.sources.tables import spread
 from shoplens.sources.topics import ORDER_TOPIC, stream_topic
-from shoplens.streaming.common import earlier_rows, read_result, run_to_end, start, unseen, with_batch_id
+from shoplens.streaming.common import batch_days, earlier_rows, read_days, read_result, run_to_end, start, unseen
 
 ORDER_STREAM_COLUMNS = [
     "id", "msg_id", "user_id", "area", "consignee", "consignee_tel", "delivery_address",
@@ -88,13 +88,12 @@ def order_job(spark: SparkSession, tables_dir: str, tables: OrderTables,
         write_batch(order_rejects(batch), tables.rejects, batch_id, [])
         once = orders_once(valid_orders(batch))
         stored = order_table(once, keep=("amount",))
-        earlier = earlier_rows(session, tables.orders, ORDER_STORE_SCHEMA, batch_id)
-        fresh = unseen(stored, earlier, ["create_date", "id"], day="create_date").checkpoint()
+        days = batch_days(valid_orders(batch), "create_date")
+        earlier = earlier_rows(session, tables.orders, ORDER_STORE_SCHEMA, batch_id, "create_date", days)
+        fresh = unseen(stored, earlier, ["create_date", "id"]).checkpoint()
         write_batch(fresh.select(*ORDER_STREAM_COLUMNS, "amount"), tables.orders, batch_id,
                     ["create_date"])
-        touched = fresh.select("create_date").distinct()
-        day_rows = read_or_empty(session, tables.orders, with_batch_id(ORDER_STORE_SCHEMA)).join(
-            touched, "create_date", "left_semi")
+        day_rows = read_days(session, tables.orders, ORDER_STORE_SCHEMA, "create_date", days)
         hourly = (day_rows.groupBy("create_date", F.col("create_hour").alias("hour"))
                   .agg(F.count("*").alias("orders"), round_money(F.sum("amount")).alias("amount"))
                   .select("hour", "orders", "amount", "create_date"))

@@ -33,10 +33,13 @@ def split_topic(src_dir: str, dst_dir: str, parts: int = PARTS) -> list[str]:
     os.makedirs(os.path.join(dst_dir, "staging"))
     size = -(-table.num_rows // parts)
     paths = []
+    start = time.time() - 3600
     for i in range(parts):
         path = os.path.join(folder, f"part-{i:03d}.parquet")
         paths.append(path)
         pq.write_table(table.slice(i * size, size), staged(path))
+        # The file source takes files in modification-time order: make it the part order.
+        os.utime(staged(path), (start + 10 * i, start + 10 * i))
     return paths
 
 
