@@ -34,7 +34,7 @@ def test_no_python_evaluation_in_any_report(spark, sf001):
 
 
 def test_first_launch_combines_before_the_shuffle(spark, sf001):
-    plan = plan_of(activity.dau_daily_table(spark, sf001))
+    plan = plan_of(activity.first_launches(spark, sf001))
     exchange = plan.index("Exchange hashpartitioning")
     assert "partial_min" in plan[exchange:]
 
