@@ -1,11 +1,14 @@
 """Streaming order job over the new-order topic.
 
 Each micro-batch decodes order messages, quarantines malformed ones, keeps
-each id once (smallest ``msg_id`` in the batch, and only if no earlier batch
-stored the id for the same creation day, where a resent copy must fall),
-masks the phone and writes the order table partitioned by ``create_date``.
-Hourly revenue of every creation day the batch touched is then recomputed
-from the order table and replaced in place, so counts are never added twice.
+each id once (smallest ``msg_id`` in the batch), masks the phone and writes
+the order table partitioned by ``create_date``. A resent copy carries the same
+creation time, so it falls in the same day; it is stored only when its
+``msg_id`` is smaller than the one stored by an earlier micro-batch (copies
+do not always arrive in ``msg_id`` order), and every reader of the table sees
+one row per id, the smallest ``msg_id`` (``current_orders``). Hourly revenue
+of every creation day the batch touched is then recomputed from that view and
+replaced in place, so counts are never added twice.
 """
 
 from __future__ import annotations
@@ -29,7 +32,7 @@ from shoplens.session import run_folder
 from shoplens.sinks.tables import overwrite_partitions, read_or_empty, write_batch
 from shoplens.sources.tables import spread
 from shoplens.sources.topics import ORDER_TOPIC, stream_topic
-from shoplens.streaming.common import batch_days, earlier_rows, read_days, read_result, run_to_end, start, unseen
+from shoplens.streaming.common import batch_days, earlier_rows, read_days, read_result, run_to_end, start
 
 ORDER_STREAM_COLUMNS = [
     "id", "msg_id", "user_id", "area", "consignee", "consignee_tel", "delivery_address",
@@ -89,11 +92,14 @@ def order_job(spark: SparkSession, tables_dir: str, tables: OrderTables,
         once = orders_once(valid_orders(batch))
         stored = order_table(once, keep=("amount",))
         days = batch_days(valid_orders(batch), "create_date")
-        earlier = earlier_rows(session, tables.orders, ORDER_STORE_SCHEMA, batch_id, "create_date", days)
-        fresh = unseen(stored, earlier, ["create_date", "id"]).checkpoint()
+        earlier = (earlier_rows(session, tables.orders, ORDER_STORE_SCHEMA, batch_id, "create_date", days)
+                   .groupBy("create_date", "id").agg(F.min("msg_id").alias("_stored")))
+        fresh = (stored.join(earlier, ["create_date", "id"], "left")
+                 .where(F.col("_stored").isNull() | (F.col("msg_id") < F.col("_stored")))
+                 .drop("_stored").checkpoint())
         write_batch(fresh.select(*ORDER_STREAM_COLUMNS, "amount"), tables.orders, batch_id,
                     ["create_date"])
-        day_rows = read_days(session, tables.orders, ORDER_STORE_SCHEMA, "create_date", days)
+        day_rows = current_orders(read_days(session, tables.orders, ORDER_STORE_SCHEMA, "create_date", days))
         hourly = (day_rows.groupBy("create_date", F.col("create_hour").alias("hour"))
                   .agg(F.count("*").alias("orders"), round_money(F.sum("amount")).alias("amount"))
                   .select("hour", "orders", "amount", "create_date"))
@@ -103,6 +109,13 @@ def order_job(spark: SparkSession, tables_dir: str, tables: OrderTables,
     return start(messages, handle, tables.checkpoint, trigger=trigger, available_now=available_now)
 
 
+def current_orders(rows: DataFrame) -> DataFrame:
+    """One row per order id and creation day: the stored copy with the smallest ``msg_id``."""
+    carried = [c for c in rows.columns if c not in ("create_date", "id", "msg_id")]
+    return (rows.groupBy("create_date", "id").agg(F.min(F.struct("msg_id", *carried)).alias("_o"))
+            .select("create_date", "id", *[F.col(f"_o.{c}").alias(c) for c in ("msg_id", *carried)]))
+
+
 def _run(spark: SparkSession, tables_dir: str, root: str | None) -> OrderTables:
     tables = OrderTables(root or run_folder(spark, "order_stream"))
     run_to_end(order_job(spark, tables_dir, tables, available_now=True))
@@ -112,7 +125,8 @@ def _run(spark: SparkSession, tables_dir: str, root: str | None) -> OrderTables:
 def order_stream(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Run the order stream over everything landed, then return the order table."""
     tables = _run(spark, tables_dir, root)
-    return read_result(spark, tables.orders, ORDER_STORE_SCHEMA).select(*ORDER_STREAM_COLUMNS)
+    return current_orders(read_result(spark, tables.orders, ORDER_STORE_SCHEMA)).select(
+        *ORDER_STREAM_COLUMNS)
 
 
 def stream_hourly_revenue(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:

@@ -8,10 +8,13 @@ earliest launch there), over launches decoded by the reference SQL.
 
 from __future__ import annotations
 
+import datetime
+import json
 import os
 import time
 
 import pandas as pd
+import pyarrow as pa
 import pyarrow.parquet as pq
 
 from shoplens.plans import reference_sql as ref
@@ -97,16 +100,19 @@ def test_dau_stream_batches_and_restart(spark, sf0001, scratch):
         (str(r.log_date), r.hour): int(r.devices) for r in hourly.itertuples()}
 
 
-def test_order_stream_batches_match_batch_rows(spark, sf0001, scratch):
+def test_order_stream_batches_match_batch_rows(spark, sf001, scratch):
+    # Eight arrival-ordered micro-batches: resent copies, whose smaller msg_id
+    # often arrives later, fall into different batches.
     tables_dir = os.path.join(scratch, "tables")
-    paths = split_topic(sf0001, tables_dir)
+    paths = split_topic(sf001, tables_dir, parts=8)
     for path in paths:
         publish(path)
     tables = order_streams.OrderTables(os.path.join(scratch, "orders"))
     run_to_end(order_streams.order_job(spark, tables_dir, tables, available_now=True,
                                        max_files_per_trigger=1))
-    got = read_result(spark, tables.orders, order_streams.ORDER_STORE_SCHEMA).toPandas()
-    con = duck(sf0001)
+    got = order_streams.current_orders(
+        read_result(spark, tables.orders, order_streams.ORDER_STORE_SCHEMA)).toPandas()
+    con = duck(sf001)
     want = con.sql(f"SELECT id, msg_id FROM ({ref.ORDERS}) o").df()
     assert sorted(zip(got.id, got.msg_id)) == sorted(zip(want.id, want.msg_id))
 
@@ -126,3 +132,35 @@ def test_daily_dedup_one_row_per_pair(spark, sf0001):
     con = duck(sf0001)
     pairs = con.sql(f"SELECT DISTINCT CAST(log_date AS VARCHAR) AS d, mid FROM ({ref.LAUNCHES}) l").df()
     assert {(str(r.log_date), r.mid) for r in rows.itertuples()} == set(zip(pairs.d, pairs.mid))
+
+
+def test_order_resent_with_smaller_id_in_a_later_batch(spark, scratch):
+    # Made-up order messages: order "A" first arrives as msg 20, and its copy with
+    # the smaller msg 10 arrives in the next micro-batch.
+    def message(msg_id, order_id, amount):
+        value = json.dumps({"id": order_id, "totalAmount": amount, "createTime": "2025-03-10 09:15:00",
+                            "consigneeTel": "13800001234"})
+        return {"msg_id": msg_id, "topic": "order_new", "kpart": 0, "koffset": msg_id,
+                "ktime": datetime.datetime(2025, 3, 10, 9, 16), "value": value}
+
+    tables_dir = os.path.join(scratch, "tables")
+    folder = os.path.join(tables_dir, "topic_msgs.parquet")
+    os.makedirs(folder)
+    os.makedirs(os.path.join(tables_dir, "staging"))
+    batches = [[message(20, "A", "10.00"), message(5, "B", "2.50")],
+               [message(10, "A", "10.00"), message(30, "C", "1.25")]]
+    tables = order_streams.OrderTables(os.path.join(scratch, "orders"))
+    for i, rows in enumerate(batches):
+        path = os.path.join(folder, f"part-{i:03d}.parquet")
+        schema = pa.schema([("msg_id", pa.int64()), ("topic", pa.string()), ("kpart", pa.int32()),
+                            ("koffset", pa.int64()), ("ktime", pa.timestamp("us", tz="UTC")),
+                            ("value", pa.string())])
+        pq.write_table(pa.Table.from_pylist(rows, schema=schema), staged(path))
+        publish(path)
+        run_to_end(order_streams.order_job(spark, tables_dir, tables, available_now=True))
+    got = order_streams.current_orders(
+        read_result(spark, tables.orders, order_streams.ORDER_STORE_SCHEMA)).collect()
+    assert sorted((r.id, r.msg_id) for r in got) == [("A", 10), ("B", 5), ("C", 30)]
+    assert {r.consignee_tel for r in got} == {"*******1234"}
+    hourly = read_or_empty(spark, tables.hourly, order_streams.HOURLY_REVENUE_SCHEMA).collect()
+    assert [(r.hour, r.orders, r.amount) for r in hourly] == [("09", 3, 13.75)]
