@@ -1,14 +1,13 @@
-"""Money and percentage expressions."""
+"""Money and percentage expressions.
+
+Money is summed exactly as a decimal and reported as a double with 2 decimals.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Money is summed exactly as a decimal and reported as a double with 2 decimals.
-MONEY = "decimal(38,2)"
-
-
 def to_money(text: Column) -> Column:
     """Parse an amount sent as text; null when it is not a number."""
     return text.try_cast("decimal(30,4)")

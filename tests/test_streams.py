@@ -17,6 +17,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from shoplens.plans import activity
 from shoplens.plans import reference_sql as ref
 from shoplens.sinks.tables import read_or_empty, write_batch
 from shoplens.streaming import dau as dau_streams
@@ -164,3 +165,55 @@ def test_order_resent_with_smaller_id_in_a_later_batch(spark, scratch):
     assert {r.consignee_tel for r in got} == {"*******1234"}
     hourly = read_or_empty(spark, tables.hourly, order_streams.HOURLY_REVENUE_SCHEMA).collect()
     assert [(r.hour, r.orders, r.amount) for r in hourly] == [("09", 3, 13.75)]
+
+
+def write_startups(folder: str, index: int, rows: list[tuple[int, str, int]]) -> None:
+    """One landed file of startup messages ``(msg_id, mid, epoch ms)``; devices made up for the test."""
+    schema = pa.schema([("msg_id", pa.int64()), ("topic", pa.string()), ("kpart", pa.int32()),
+                        ("koffset", pa.int64()), ("ktime", pa.timestamp("us", tz="UTC")),
+                        ("value", pa.string())])
+    data = [{"msg_id": m, "topic": "startup_log", "kpart": 0, "koffset": m,
+             "ktime": datetime.datetime.fromtimestamp(ts / 1000, datetime.timezone.utc),
+             "value": json.dumps({"type": "startup", "mid": mid, "ts": ts})} for m, mid, ts in rows]
+    path = os.path.join(folder, "topic_msgs.parquet", f"part-{index:03d}.parquet")
+    pq.write_table(pa.Table.from_pylist(data, schema=schema), staged(path))
+    publish(path)
+
+
+def at(day: int, hour: int, minute: int = 0) -> int:
+    moment = datetime.datetime(2025, 3, day, hour, minute, tzinfo=datetime.timezone.utc)
+    return int(moment.timestamp() * 1000)
+
+
+def test_watermark_dedup_across_batches(spark, scratch):
+    tables_dir = os.path.join(scratch, "tables")
+    os.makedirs(os.path.join(tables_dir, "topic_msgs.parquet"))
+    os.makedirs(os.path.join(tables_dir, "staging"))
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+
+    def run():
+        run_to_end(dau_streams.dedup_job(spark, tables_dir, out, ckpt, available_now=True))
+
+    write_startups(tables_dir, 0, [(1, "d1", at(10, 0, 5)), (2, "d2", at(10, 8))])
+    run()
+    write_startups(tables_dir, 1, [(3, "d3", at(10, 20)), (4, "d1", at(10, 23))])
+    run()
+    # Two days later: the watermark passes 2025-03-10 and its state is released;
+    # a launch of 2025-03-10 arriving now is behind the allowed lateness and dropped.
+    write_startups(tables_dir, 2, [(5, "d4", at(12, 12))])
+    run()
+    write_startups(tables_dir, 3, [(6, "d5", at(10, 9))])
+    run()
+    rows = spark.read.schema("log_date date, mid string, ts bigint").parquet(out).collect()
+    assert sorted((str(r.log_date), r.mid) for r in rows) == [
+        ("2025-03-10", "d1"), ("2025-03-10", "d2"), ("2025-03-10", "d3"), ("2025-03-12", "d4")]
+
+
+def test_seen_set_resumes_without_changing_the_report(spark, sf0001, scratch):
+    store = os.path.join(scratch, "seen")
+    first = activity.seen_set_rollforward(spark, sf0001, store=store).collect()
+    again = activity.seen_set_rollforward(spark, sf0001, store=store).collect()
+    assert first == again
+    totals = [r.seen_total for r in first]
+    assert totals == sorted(totals)
+    assert all(b.seen_total - a.seen_total == b.new_mid for a, b in zip(first, first[1:]))
