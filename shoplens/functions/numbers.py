@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+
 def to_money(text: Column) -> Column:
     """Parse an amount sent as text; null when it is not a number."""
     return text.try_cast("decimal(30,4)")
