@@ -160,10 +160,12 @@ def seen_set_union(seen: DataFrame, additions: DataFrame) -> DataFrame:
 def drop_seen(first_rows: DataFrame, seen: DataFrame) -> DataFrame:
     """Rows whose ``(log_date, mid)`` is not yet in the seen set (left anti join).
 
-    The join strategy is left to adaptive execution: a day's seen set can be
-    far too large to broadcast.
+    The seen side is reduced to distinct pairs first (combined map-side), so a
+    device with many launches is one row on the join's build side, not a hot
+    partition. The join strategy is left to adaptive execution: a day's seen
+    set can be far too large to broadcast.
     """
-    return first_rows.join(seen.select("log_date", "mid"), ["log_date", "mid"], "left_anti")
+    return first_rows.join(seen.select("log_date", "mid").distinct(), ["log_date", "mid"], "left_anti")
 
 
 def dau_new_in_batch(launch_rows: DataFrame, cutoff: str) -> DataFrame:
