@@ -5,8 +5,8 @@ earliest launch of the first micro-batch in which the (day, device) pair
 appears. The daily-active table itself is the seen-device set: a batch is
 anti-joined against the rows earlier batches wrote for the same days, so
 state never has to be evicted and a launch arriving days late still lands
-under its own day. The hourly first-launch counts of every day a batch
-touched are recomputed from the table and replaced in place.
+under its own day. The hourly counts of the first launches a batch
+gained are added to running totals, exactly once per micro-batch.
 """
 
 from __future__ import annotations
@@ -27,13 +27,13 @@ from shoplens.operators.launches import (
     valid_launches,
 )
 from shoplens.session import run_folder
-from shoplens.sinks.tables import overwrite_partitions, read_or_empty, write_batch
+from shoplens.sinks.tables import read_or_empty, write_batch
 from shoplens.sources.tables import spread
 from shoplens.sources.topics import STARTUP_TOPIC, stream_topic
 from shoplens.streaming.common import (
+    add_to_totals,
     batch_days,
     earlier_rows,
-    read_days,
     read_result,
     run_to_end,
     start,
@@ -43,6 +43,7 @@ from shoplens.streaming.common import (
 HOURLY_SCHEMA = StructType.fromJson({"type": "struct", "fields": [
     {"name": "hour", "type": "string", "nullable": True, "metadata": {}},
     {"name": "devices", "type": "long", "nullable": True, "metadata": {}},
+    {"name": "as_of_batch", "type": "long", "nullable": True, "metadata": {}},
     {"name": "log_date", "type": "date", "nullable": True, "metadata": {}},
 ]})
 
@@ -97,10 +98,10 @@ def dau_job(spark: SparkSession, tables_dir: str, tables: DauTables, zone: str =
         earlier = earlier_rows(session, tables.dau, schemas.DAU_TABLE, batch_id, "log_date", days)
         fresh = unseen(firsts, earlier, ["log_date", "mid"]).checkpoint()
         write_batch(fresh, tables.dau, batch_id, ["log_date"])
-        day_rows = read_days(session, tables.dau, schemas.DAU_TABLE, "log_date", days)
-        hourly = (day_rows.groupBy("log_date", F.col("log_hour").alias("hour"))
-                  .agg(F.count("*").alias("devices")).select("hour", "devices", "log_date"))
-        overwrite_partitions(hourly, tables.hourly, ["log_date"], max_rows_per_file=None)
+        increments = (fresh.groupBy("log_date", F.col("log_hour").alias("hour"))
+                      .agg(F.count("*").alias("devices")))
+        add_to_totals(increments, tables.hourly, HOURLY_SCHEMA, "log_date", ["hour"], ["devices"],
+                      batch_id)
         batch.unpersist()
 
     return start(messages, handle, tables.checkpoint, trigger=trigger,

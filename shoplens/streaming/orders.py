@@ -7,8 +7,7 @@ creation time, so it falls in the same day; it is stored only when its
 ``msg_id`` is smaller than the one stored by an earlier micro-batch (copies
 do not always arrive in ``msg_id`` order), and every reader of the table sees
 one row per id, the smallest ``msg_id`` (``current_orders``). Hourly revenue
-of every creation day the batch touched is then recomputed from that view and
-replaced in place, so counts are never added twice.
+is kept as running totals that each micro-batch updates exactly once.
 """
 
 from __future__ import annotations
@@ -29,10 +28,17 @@ from shoplens.operators.orders import (
     valid_orders,
 )
 from shoplens.session import run_folder
-from shoplens.sinks.tables import overwrite_partitions, read_or_empty, write_batch
+from shoplens.sinks.tables import read_or_empty, write_batch
 from shoplens.sources.tables import spread
 from shoplens.sources.topics import ORDER_TOPIC, stream_topic
-from shoplens.streaming.common import batch_days, earlier_rows, read_days, read_result, run_to_end, start
+from shoplens.streaming.common import (
+    add_to_totals,
+    batch_days,
+    earlier_rows,
+    read_result,
+    run_to_end,
+    start,
+)
 
 ORDER_STREAM_COLUMNS = [
     "id", "msg_id", "user_id", "area", "consignee", "consignee_tel", "delivery_address",
@@ -48,10 +54,12 @@ ORDER_STORE_SCHEMA = StructType.fromJson({"type": "struct", "fields": [
     {"name": n, "type": _TYPES.get(n, "string"), "nullable": True, "metadata": {}}
     for n in [*ORDER_STREAM_COLUMNS, "amount"]]})
 
+# Running hourly totals; the amount is an exact decimal sum, rounded when read.
 HOURLY_REVENUE_SCHEMA = StructType.fromJson({"type": "struct", "fields": [
     {"name": "hour", "type": "string", "nullable": True, "metadata": {}},
     {"name": "orders", "type": "long", "nullable": True, "metadata": {}},
-    {"name": "amount", "type": "double", "nullable": True, "metadata": {}},
+    {"name": "amount", "type": "decimal(38,4)", "nullable": True, "metadata": {}},
+    {"name": "as_of_batch", "type": "long", "nullable": True, "metadata": {}},
     {"name": "create_date", "type": "date", "nullable": True, "metadata": {}},
 ]})
 
@@ -96,14 +104,17 @@ def order_job(spark: SparkSession, tables_dir: str, tables: OrderTables,
                    .groupBy("create_date", "id").agg(F.min("msg_id").alias("_stored")))
         fresh = (stored.join(earlier, ["create_date", "id"], "left")
                  .where(F.col("_stored").isNull() | (F.col("msg_id") < F.col("_stored")))
-                 .drop("_stored").checkpoint())
+                 .checkpoint())
         write_batch(fresh.select(*ORDER_STREAM_COLUMNS, "amount"), tables.orders, batch_id,
                     ["create_date"])
-        day_rows = current_orders(read_days(session, tables.orders, ORDER_STORE_SCHEMA, "create_date", days))
-        hourly = (day_rows.groupBy("create_date", F.col("create_hour").alias("hour"))
-                  .agg(F.count("*").alias("orders"), round_money(F.sum("amount")).alias("amount"))
-                  .select("hour", "orders", "amount", "create_date"))
-        overwrite_partitions(hourly, tables.hourly, ["create_date"], max_rows_per_file=None)
+        # Only ids new to their day add to the totals; a better copy of a stored
+        # order replaces nothing in them (copies share hour and amount).
+        increments = (fresh.where(F.col("_stored").isNull())
+                      .groupBy("create_date", F.col("create_hour").alias("hour"))
+                      .agg(F.count("*").alias("orders"),
+                           F.sum("amount").cast("decimal(38,4)").alias("amount")))
+        add_to_totals(increments, tables.hourly, HOURLY_REVENUE_SCHEMA, "create_date", ["hour"],
+                      ["orders", "amount"], batch_id)
         batch.unpersist()
 
     return start(messages, handle, tables.checkpoint, trigger=trigger, available_now=available_now)
@@ -133,4 +144,4 @@ def stream_hourly_revenue(spark: SparkSession, tables_dir: str, root: str | None
     """Run the order stream, then return orders and amount per creation day and hour."""
     tables = _run(spark, tables_dir, root)
     return read_or_empty(spark, tables.hourly, HOURLY_REVENUE_SCHEMA).select(
-        "create_date", "hour", "orders", "amount")
+        "create_date", "hour", "orders", round_money(F.col("amount")).alias("amount"))

@@ -22,7 +22,7 @@ from shoplens.plans import reference_sql as ref
 from shoplens.sinks.tables import read_or_empty, write_batch
 from shoplens.streaming import dau as dau_streams
 from shoplens.streaming import orders as order_streams
-from shoplens.streaming.common import read_result, run_to_end
+from shoplens.streaming.common import add_to_totals, read_result, run_to_end
 from tests.compare import duck
 
 PARTS = 4
@@ -164,7 +164,7 @@ def test_order_resent_with_smaller_id_in_a_later_batch(spark, scratch):
     assert sorted((r.id, r.msg_id) for r in got) == [("A", 10), ("B", 5), ("C", 30)]
     assert {r.consignee_tel for r in got} == {"*******1234"}
     hourly = read_or_empty(spark, tables.hourly, order_streams.HOURLY_REVENUE_SCHEMA).collect()
-    assert [(r.hour, r.orders, r.amount) for r in hourly] == [("09", 3, 13.75)]
+    assert [(r.hour, r.orders, float(r.amount)) for r in hourly] == [("09", 3, 13.75)]
 
 
 def write_startups(folder: str, index: int, rows: list[tuple[int, str, int]]) -> None:
@@ -217,3 +217,14 @@ def test_seen_set_resumes_without_changing_the_report(spark, sf0001, scratch):
     totals = [r.seen_total for r in first]
     assert totals == sorted(totals)
     assert all(b.seen_total - a.seen_total == b.new_mid for a, b in zip(first, first[1:]))
+
+
+def test_running_totals_ignore_a_replayed_batch(spark, scratch):
+    table = os.path.join(scratch, "totals")
+    schema = dau_streams.HOURLY_SCHEMA
+    inc = spark.createDataFrame([(datetime.date(2025, 3, 10), "09", 2)], "log_date date, hour string, devices bigint")
+    add_to_totals(inc, table, schema, "log_date", ["hour"], ["devices"], 0)
+    add_to_totals(inc, table, schema, "log_date", ["hour"], ["devices"], 1)
+    add_to_totals(inc, table, schema, "log_date", ["hour"], ["devices"], 1)
+    rows = read_or_empty(spark, table, schema).collect()
+    assert [(r.hour, r.devices, r.as_of_batch) for r in rows] == [("09", 4, 1)]
