@@ -115,10 +115,23 @@ def daily_new(launch_rows: DataFrame) -> DataFrame:
             .agg(F.count("*").alias("new_mid")))
 
 
+def device_day_summary(launch_rows: DataFrame) -> DataFrame:
+    """One row per device and day: ``launches`` (distinct messages that day) and
+    ``is_new`` (the day is the device's first).
+
+    A single lineage: per-(day, device) aggregate, then a window over each
+    device's days (one row per day, bounded by the calendar even for the
+    busiest device). Reports built on it decode the messages once.
+    """
+    per_day = launch_rows.groupBy("log_date", "mid").agg(F.count_distinct("value").alias("launches"))
+    first_day = F.min("log_date").over(Window.partitionBy("mid"))
+    return per_day.withColumn("is_new", F.col("log_date") == first_day)
+
+
 def new_devices_daily(launch_rows: DataFrame) -> DataFrame:
     """Per day with launches: active devices and devices seen for the first time."""
-    joined = daily_active(launch_rows).join(daily_new(launch_rows), "day", "left")
-    return joined.select("day", "dau", F.coalesce("new_mid", F.lit(0)).cast("bigint").alias("new_mid"))
+    return (device_day_summary(launch_rows).groupBy(F.col("log_date").alias("day"))
+            .agg(F.count("*").alias("dau"), F.count_if("is_new").alias("new_mid")))
 
 
 def dau_daily_series(launch_rows: DataFrame) -> DataFrame:
@@ -130,21 +143,18 @@ def dau_daily_series(launch_rows: DataFrame) -> DataFrame:
 def device_first_seen(launch_rows: DataFrame) -> DataFrame:
     """Per device: first day, first ``ts``, active days, distinct launches, last day.
 
-    The two distinct counts are taken over pre-deduplicated ``(mid, day)`` and
-    ``(mid, value)`` rows, each combined map-side, and the results joined on
-    ``mid``.
+    One lineage: a per-(device, day) aggregate (identical messages fall on the
+    same day, so distinct launches add up across days), then a per-device one.
     """
-    per_day = launch_rows.groupBy("mid", "log_date").agg(F.min("ts").alias("_ts"))
-    days = per_day.groupBy("mid").agg(
+    per_day = launch_rows.groupBy("mid", "log_date").agg(
+        F.min("ts").alias("_ts"), F.count_distinct("value").alias("_launches"))
+    return per_day.groupBy("mid").agg(
         F.min("log_date").alias("first_day"),
         F.min("_ts").alias("first_ts"),
         F.count("*").alias("active_days"),
+        F.sum("_launches").cast("bigint").alias("launches"),
         F.max("log_date").alias("last_day"),
-    )
-    launches_per_mid = (launch_rows.select("mid", "value").distinct()
-                        .groupBy("mid").agg(F.count("*").alias("launches")))
-    return days.join(launches_per_mid, "mid").select(
-        "mid", "first_day", "first_ts", "active_days", "launches", "last_day")
+    ).select("mid", "first_day", "first_ts", "active_days", "launches", "last_day")
 
 
 def seen_set_members(launch_rows: DataFrame, day: str) -> DataFrame:

@@ -7,13 +7,13 @@ alignment uses gap-free grids bounded by the calendar.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.numbers import round_money
 from shoplens.operators import activity, revenue
 from shoplens.operators.launches import first_launch_per_day
-from shoplens.operators.series import day_range, hours, yesterday_today
+from shoplens.operators.series import fill_day_hours, fill_days, yesterday_today
 from shoplens.plans import defaults as d
 from shoplens.plans.activity import startup_launches
 from shoplens.plans.revenue import topic_orders
@@ -67,24 +67,16 @@ def realtime_hour_order_amount(spark: SparkSession, tables_dir: str,
 def daily_kpi_table(spark: SparkSession, tables_dir: str, zone: str = d.ZONE) -> DataFrame:
     """One row per calendar day between the first and last launch day or order date:
     dau, new devices, launches, orders and order amount (0 for empty days)."""
-    launch_rows = startup_launches(spark, tables_dir, zone)
-    order_rows = topic_orders(spark, tables_dir)
-    devices = activity.new_devices_daily(launch_rows)
-    launches = (launch_rows.groupBy(F.col("log_date").alias("day"))
-                .agg(F.count_distinct("value").alias("launches")))
-    orders = (order_rows.groupBy(F.col("create_date").alias("day"))
+    summary = activity.device_day_summary(startup_launches(spark, tables_dir, zone))
+    devices = summary.groupBy(F.col("log_date").alias("day")).agg(
+        F.count("*").alias("dau"), F.count_if("is_new").alias("new_mid"),
+        F.sum("launches").cast("bigint").alias("launches"))
+    orders = (topic_orders(spark, tables_dir).groupBy(F.col("create_date").alias("day"))
               .agg(F.count("*").alias("orders"), round_money(F.sum("amount")).alias("order_amount")))
-    grid = day_range(devices.select("day").unionByName(orders.select("day")))
-    table = grid.join(devices, "day", "left").join(launches, "day", "left").join(orders, "day", "left")
     zero = F.lit(0).cast("bigint")
-    return table.select(
-        "day",
-        F.coalesce("dau", zero).alias("dau"),
-        F.coalesce("new_mid", zero).alias("new_mid"),
-        F.coalesce("launches", zero).alias("launches"),
-        F.coalesce("orders", zero).alias("orders"),
-        F.coalesce("order_amount", F.lit(0.0)).cast("double").alias("order_amount"),
-    )
+    table = devices.join(orders, "day", "full")
+    return fill_days(table, {"dau": zero, "new_mid": zero, "launches": zero, "orders": zero,
+                             "order_amount": F.lit(0.0).cast("double")})
 
 
 def hourly_kpi_table(spark: SparkSession, tables_dir: str, zone: str = d.ZONE) -> DataFrame:
@@ -93,27 +85,18 @@ def hourly_kpi_table(spark: SparkSession, tables_dir: str, zone: str = d.ZONE) -
     launch_rows = startup_launches(spark, tables_dir, zone)
     order_rows = topic_orders(spark, tables_dir)
     # One aggregate per (day, device, hour) serves both device figures: the
-    # hour holding a device's smallest launch is its first-launch hour.
+    # hour holding a device's smallest launch is its first-launch hour, found
+    # by a window over the device's hours of the day (at most 24 rows).
     per_hour = (launch_rows.groupBy("log_date", "mid", "log_hour")
                 .agg(F.min(F.struct("ts", "msg_id")).alias("_first")))
-    active = (per_hour.groupBy(F.col("log_date").alias("day"), F.col("log_hour").alias("hour"))
-              .agg(F.count("*").alias("active_devices")))
-    first = (per_hour.groupBy("log_date", "mid")
-             .agg(F.min(F.struct("_first", "log_hour")).alias("_m"))
-             .groupBy(F.col("log_date").alias("day"), F.col("_m.log_hour").alias("hour"))
-             .agg(F.count("*").alias("first_launch_devices")))
+    first_of_day = F.min("_first").over(Window.partitionBy("log_date", "mid"))
+    devices = (per_hour.withColumn("_is_first", F.col("_first") == first_of_day)
+               .groupBy(F.col("log_date").alias("day"), F.col("log_hour").alias("hour"))
+               .agg(F.count("*").alias("active_devices"),
+                    F.count_if("_is_first").alias("first_launch_devices")))
     orders = (order_rows.groupBy(F.col("create_date").alias("day"), F.col("create_hour").alias("hour"))
               .agg(F.count("*").alias("orders"), round_money(F.sum("amount")).alias("amount")))
-    all_days = active.select("day").unionByName(orders.select("day"))
-    # Days x 24 hours: bounded by the calendar, so a broadcast of the hours is safe.
-    grid = day_range(all_days).crossJoin(F.broadcast(hours(spark)))
-    keys = ["day", "hour"]
-    table = grid.join(first, keys, "left").join(active, keys, "left").join(orders, keys, "left")
     zero = F.lit(0).cast("bigint")
-    return table.select(
-        "day", "hour",
-        F.coalesce("first_launch_devices", zero).alias("first_launch_devices"),
-        F.coalesce("active_devices", zero).alias("active_devices"),
-        F.coalesce("orders", zero).alias("orders"),
-        F.coalesce("amount", F.lit(0.0)).cast("double").alias("amount"),
-    )
+    table = devices.join(orders, ["day", "hour"], "full")
+    return fill_day_hours(table, {"first_launch_devices": zero, "active_devices": zero,
+                                  "orders": zero, "amount": F.lit(0.0).cast("double")})
