@@ -3,7 +3,7 @@ no Python runs per row, and the JSON parse is not repeated inside filters."""
 
 from __future__ import annotations
 
-from shoplens.plans import activity, kpis, search
+from shoplens.plans import activity, kpis, revenue, search
 
 
 def plan_of(df) -> str:
@@ -42,3 +42,10 @@ def test_first_launch_combines_before_the_shuffle(spark, sf001):
 def test_day_filter_does_not_reparse_json(spark, sf001):
     plan = plan_of(activity.dau_by_hour(spark, sf001))
     assert plan.count("parseJson") <= 2, plan
+
+
+def test_multi_figure_reports_scan_each_topic_once(spark, sf001):
+    for job, topics in [(kpis.daily_kpi_table, 2), (kpis.hourly_kpi_table, 2), (kpis.realtime_total, 2),
+                        (activity.device_first_seen, 1), (activity.new_devices_daily, 1),
+                        (activity.dau_daily_series, 1), (revenue.order_daily_series, 1)]:
+        assert plan_of(job(spark, sf001)).count("FileScan parquet") == topics, job.__name__
