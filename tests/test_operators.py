@@ -100,3 +100,17 @@ def test_pages_beyond_the_last_are_empty(spark):
     assert search.page(scored, 4, 10).count() == 0
     ranks = [r.rank for r in search.relevance_rank(scored).orderBy("rank").collect()]
     assert ranks == list(range(1, 26))
+
+
+def test_deep_pages_use_the_global_rank(spark):
+    df = search.matches_keyword(sales(spark, [(f"u{i:02d}", "M", 30) for i in range(25)]), "red")
+    scored = search.bm25_scores(df, search.corpus_stats(df.select("dt", "user_id", "sku_id", "sku_name"), "red"),
+                                "red")
+    shallow = [(r.user_id, r.rank) for r in search.page(scored, 2, 10).collect()]
+    depth = search.TOP_K_DEPTH
+    try:
+        search.TOP_K_DEPTH = 5
+        deep = [(r.user_id, r.rank) for r in search.page(scored, 2, 10).collect()]
+    finally:
+        search.TOP_K_DEPTH = depth
+    assert sorted(shallow) == sorted(deep) and len(deep) == 10
