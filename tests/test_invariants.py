@@ -115,3 +115,12 @@ def test_dau_table_rebuild_keeps_one_row_per_device_day(spark, sf0001, scratch):
     assert again.count() == first == again.select("log_date", "mid").distinct().count()
     rejects = spark.read.schema(schemas.REJECT).parquet(quarantine)
     assert rejects.where("reason IS NULL").count() == 0
+
+
+def test_area_estimates_within_five_percent(spark, sf001):
+    launches = activity.startup_launches(spark, sf001)
+    exact = {(r.day, r.area): r.n for r in launches.groupBy(F.col("log_date").alias("day"), "area")
+             .agg(F.count_distinct("mid").alias("n")).collect()}
+    approx = {(r.day, r.area): r.devices_estimate for r in activity.dau_by_area_approx(spark, sf001).collect()}
+    assert set(approx) == set(exact)
+    assert all(abs(approx[k] - n) <= 0.05 * n for k, n in exact.items())
