@@ -6,7 +6,9 @@ import datetime
 
 from pyspark.sql import functions as F
 
+from shoplens.functions.text import snake_to_camel_name
 from shoplens.operators import activity, search
+from shoplens.operators.cdc import image_map
 from shoplens.operators.launches import first_launch_per_day, launches
 from shoplens.operators.series import hour_fill
 
@@ -114,3 +116,13 @@ def test_deep_pages_use_the_global_rank(spark):
     finally:
         search.TOP_K_DEPTH = depth
     assert sorted(shallow) == sorted(deep) and len(deep) == 10
+
+
+def test_repeated_column_names_keep_the_last_value(spark):
+    # A made-up row image naming one column twice, and two names that meet in camelCase.
+    image = [("id", "1", False), ("user_id", "7", False), ("id", "2", False), ("userId", "9", False)]
+    df = spark.createDataFrame([(image,)], "img array<struct<name:string,value:string,is_null:boolean>>")
+    plain = df.select(image_map(F.col("img")).alias("m")).first().m
+    assert plain == {"id": "2", "user_id": "7", "userId": "9"}
+    camel = df.select(image_map(F.col("img"), rename=snake_to_camel_name).alias("m")).first().m
+    assert camel == {"id": "2", "userId": "9"}
