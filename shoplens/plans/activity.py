@@ -184,29 +184,48 @@ def dau_by_area_approx(spark: SparkSession, tables_dir: str, zone: str = d.ZONE)
     return activity.dau_by_area_approx(startup_launches(spark, tables_dir, zone))
 
 
+def roll_seen_set(launch_rows: DataFrame, store: str) -> None:
+    """Bring the persisted all-time seen set at ``store`` up to date with ``launch_rows``.
+
+    The store holds ``(mid, first_day)`` partitioned by ``first_day``. Devices
+    not yet stored, and stored devices whose first day moves earlier (a launch
+    that arrived late), are merged into the partitions of their first days;
+    those partitions are replaced whole, so a rerun changes nothing. A moved
+    device also stays in its old partition; ``seen_devices`` reads each
+    device's earliest day.
+    """
+    spark = launch_rows.sparkSession
+    seen = seen_devices(spark, store)
+    firsts = activity.device_first_days(launch_rows)
+    changes = (firsts.join(seen.withColumnRenamed("first_day", "_stored"), "mid", "left")
+               .where(F.col("_stored").isNull() | (F.col("first_day") < F.col("_stored")))
+               .select("mid", "first_day"))
+    stored = read_or_empty(spark, store, SEEN_SET_SCHEMA)
+    merged = (stored.join(changes.select("first_day").distinct(), "first_day", "left_semi")
+              .select("mid", "first_day").unionByName(changes).checkpoint())
+    overwrite_partitions(merged, store, ["first_day"], max_rows_per_file=None)
+
+
+def seen_devices(spark: SparkSession, store: str) -> DataFrame:
+    """The persisted seen set: each device once, with the earliest day stored for it."""
+    return (read_or_empty(spark, store, SEEN_SET_SCHEMA).groupBy("mid")
+            .agg(F.min("first_day").alias("first_day")))
+
+
 def seen_set_rollforward(spark: SparkSession, tables_dir: str, zone: str = d.ZONE,
                          store: str | None = None) -> DataFrame:
     """Roll the all-time seen-device set forward day by day and report per day.
 
-    The seen set is persisted at ``store`` as ``(mid, first_day)`` rows
-    partitioned by ``first_day``: the partition of day d holds the devices
-    added on d, so seen(d) is every partition up to d. A run adds the days
-    after the last stored one (each day's partition replaced whole, so a
-    rerun is harmless) and then reports active, new and cumulative devices.
+    The seen set is persisted at ``store`` (by default a new work folder) as
+    ``(mid, first_day)`` partitioned by ``first_day``: the partition of day d
+    holds the devices added on d, so seen(d) is every partition up to d. A run
+    brings the store up to date (``roll_seen_set``) and reports active, new and
+    cumulative devices per day from it.
     """
     store = store or run_folder(spark, "seen_set")
     launch_rows = startup_launches(spark, tables_dir, zone)
-    seen = read_or_empty(spark, store, SEEN_SET_SCHEMA)
-    last_done = seen.agg(F.max("first_day").alias("_last"))
-    pending = (launch_rows.select("mid", "log_date").crossJoin(F.broadcast(last_done))
-               .where(F.col("_last").isNull() | (F.col("log_date") > F.col("_last")))
-               .drop("_last"))
-    added = (activity.device_first_days(pending)
-             .join(seen.select("mid"), "mid", "left_anti")
-             .select("mid", "first_day")
-             .checkpoint())
-    overwrite_partitions(added, store, ["first_day"], max_rows_per_file=None)
-    seen = read_or_empty(spark, store, SEEN_SET_SCHEMA)
+    roll_seen_set(launch_rows, store)
+    seen = seen_devices(spark, store)
     active = activity.daily_active(launch_rows).withColumnRenamed("dau", "active")
     new = seen.groupBy(F.col("first_day").alias("day")).agg(F.count("*").alias("new_mid"))
     per_day = active.join(new, "day", "full")

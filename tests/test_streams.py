@@ -16,6 +16,7 @@ import time
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from shoplens.plans import activity
 from shoplens.plans import reference_sql as ref
@@ -228,3 +229,14 @@ def test_running_totals_ignore_a_replayed_batch(spark, scratch):
     add_to_totals(inc, table, schema, "log_date", ["hour"], ["devices"], 1)
     rows = read_or_empty(spark, table, schema).collect()
     assert [(r.hour, r.devices, r.as_of_batch) for r in rows] == [("09", 4, 1)]
+
+
+def test_seen_set_takes_late_launches_of_stored_days(spark, sf0001, scratch):
+    launches = activity.startup_launches(spark, sf0001)
+    store = os.path.join(scratch, "seen")
+    # First run without any launch of 2025-03-08; those arrive "late" in the second.
+    activity.roll_seen_set(launches.where(F.col("log_date") != datetime.date(2025, 3, 8)), store)
+    activity.roll_seen_set(launches, store)
+    stored = activity.seen_devices(spark, store)
+    want = launches.groupBy("mid").agg(F.min("log_date").alias("first_day"))
+    assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, want.collect()))
