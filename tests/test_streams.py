@@ -23,7 +23,7 @@ from shoplens.plans import reference_sql as ref
 from shoplens.sinks.tables import read_or_empty, write_batch
 from shoplens.streaming import dau as dau_streams
 from shoplens.streaming import orders as order_streams
-from shoplens.streaming.common import add_to_totals, read_result, run_to_end
+from shoplens.streaming.common import add_to_totals, compact_days, read_result, run_to_end
 from tests.compare import duck
 
 PARTS = 4
@@ -240,3 +240,15 @@ def test_seen_set_takes_late_launches_of_stored_days(spark, sf0001, scratch):
     stored = activity.seen_devices(spark, store)
     want = launches.groupBy("mid").agg(F.min("log_date").alias("first_day"))
     assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_compacted_days_equal_the_stream_table(spark, sf0001, scratch):
+    root = os.path.join(scratch, "dau")
+    rows = dau_streams.dau_stream(spark, sf0001, root=root)
+    days = [r.log_date for r in rows.select("log_date").distinct().collect()]
+    target = os.path.join(scratch, "compacted")
+    cols = ["log_date", "mid", "ts", "msg_id"]
+    compacted = compact_days(spark, f"{root}/dau", dau_streams.schemas.DAU_TABLE, "log_date", days, target)
+    assert sorted(map(tuple, compacted.select(*cols).collect())) == sorted(map(tuple, rows.select(*cols).collect()))
+    again = compact_days(spark, f"{root}/dau", dau_streams.schemas.DAU_TABLE, "log_date", days, target)
+    assert again.count() == rows.count()
