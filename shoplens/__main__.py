@@ -58,6 +58,7 @@ def main(argv: list[str] | None = None) -> None:
     rep.add_argument("name", choices=sorted(reports()))
     rep.add_argument("--tables", required=True, help="folder holding the input tables")
     rep.add_argument("--out", help="write the result as Parquet here instead of printing it")
+    rep.add_argument("--replace", action="store_true", help="replace what is already at --out")
     for name, kind in PARAMETERS.items():
         rep.add_argument(f"--{name}", type=kind)
     stream = sub.add_parser("stream", help="start one streaming job")
@@ -75,7 +76,7 @@ def main(argv: list[str] | None = None) -> None:
         options = {k: getattr(args, k) for k in PARAMETERS if getattr(args, k) is not None and k in accepted}
         result = fn(spark, args.tables, **options)
         if args.out:
-            result.write.mode("overwrite").parquet(args.out)
+            result.write.mode("overwrite" if args.replace else "errorifexists").parquet(args.out)
         else:
             result.show(1000, truncate=False)
     else:

@@ -56,10 +56,11 @@ def startup_decode(spark: SparkSession, tables_dir: str, zone: str = d.ZONE) ->
 def startup_rejects(spark: SparkSession, tables_dir: str, zone: str = d.ZONE,
                     quarantine: str | None = None) -> DataFrame:
     """Write startup messages that are not launches, with the reason, to the
-    quarantine table (a new folder under the work folder by default) and return it."""
+    quarantine table (a new folder under the work folder by default; partitioned
+    by reason, each reason written replaced whole) and return it."""
     quarantine = quarantine or run_folder(spark, "startup_rejects")
     rows = reject_rows(decode_startups(read_topic(spark, tables_dir, STARTUP_TOPIC), zone))
-    rows.write.mode("overwrite").parquet(quarantine)
+    overwrite_partitions(rows, quarantine, ["reason"])
     return spark.read.schema(schemas.REJECT).parquet(quarantine)
 
 
@@ -69,7 +70,7 @@ def build_dau_table(spark: SparkSession, tables_dir: str, table: str, quarantine
     malformed launches to ``quarantine``. Each day present is replaced whole, so
     rerunning leaves one row per device and day."""
     decoded = decode_startups(read_topic(spark, tables_dir, STARTUP_TOPIC), zone)
-    reject_rows(decoded).write.mode("overwrite").parquet(quarantine)
+    overwrite_partitions(reject_rows(decoded), quarantine, ["reason"])
     firsts = first_launch_per_day(valid_launches(decoded)).select(*DAU_COLUMNS)
     overwrite_partitions(firsts, table, ["log_date"])
 

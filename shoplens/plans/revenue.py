@@ -13,6 +13,7 @@ from shoplens.operators.orders import REPORT_COLUMNS, decode_orders, orders, ord
 from shoplens.plans import defaults as d
 from shoplens.schemas import REJECT
 from shoplens.session import run_folder
+from shoplens.sinks.tables import overwrite_partitions
 from shoplens.sources.topics import ORDER_TOPIC, read_topic
 
 
@@ -27,8 +28,8 @@ def order_rejects(spark: SparkSession, tables_dir: str, quarantine: str | None =
     """Write order messages that are not orders, with the reason, to the quarantine
     table (a new folder under the work folder by default) and return it."""
     quarantine = quarantine or run_folder(spark, "order_rejects")
-    reject_rows(decode_orders(read_topic(spark, tables_dir, ORDER_TOPIC))).write.mode(
-        "overwrite").parquet(quarantine)
+    overwrite_partitions(reject_rows(decode_orders(read_topic(spark, tables_dir, ORDER_TOPIC))),
+                         quarantine, ["reason"])
     return spark.read.schema(REJECT).parquet(quarantine)
 
 
