@@ -3,19 +3,23 @@
     python -m shoplens report realtime_total --tables /data/shop --day 2025-03-10
     python -m shoplens report sale_page --tables /data/shop --keyword "防水 pro" --page 2 --out /data/out/page
     python -m shoplens stream dau --tables /data/shop --root hdfs:///serving/dau
+    python -m shoplens compact dau --root hdfs:///serving/dau --target hdfs:///serving/dau_days --days 2025-03-10
 
 A report is printed, or written as Parquet with ``--out``. A stream runs until
-stopped (``--once`` reads what has landed and stops).
+stopped (``--once`` reads what has landed and stops). ``compact`` copies
+finished days of a stream table into a serving copy with few files per day.
 """
 
 from __future__ import annotations
 
 import argparse
+import datetime
 import inspect
 
 from shoplens.plans import activity, feeds, kpis, revenue, search
 from shoplens.session import build_session
 from shoplens.streaming import dau as dau_streams
+from shoplens.streaming.common import compact_days
 from shoplens.streaming import feeds as feed_streams
 from shoplens.streaming import orders as order_streams
 
@@ -35,6 +39,12 @@ STREAMS = {
         spark, a.tables, f"{a.root}/out", f"{a.root}/_checkpoint", a.zone, available_now=a.once),
 }
 
+# Stream tables that can be compacted: (folder under --root, row schema, day column).
+COMPACTABLE = {
+    "dau": ("dau", dau_streams.schemas.DAU_TABLE, "log_date"),
+    "orders": ("orders", order_streams.ORDER_STORE_SCHEMA, "create_date"),
+}
+
 # Optional report parameters and their command-line types.
 PARAMETERS = {"day": str, "zone": str, "keyword": str, "page": int, "size": int, "k": int,
               "column": str, "level": str, "width": int, "cutoff": str}
@@ -67,6 +77,11 @@ def main(argv: list[str] | None = None) -> None:
     stream.add_argument("--root", required=True, help="shared folder for output and checkpoint")
     stream.add_argument("--zone", default="UTC")
     stream.add_argument("--once", action="store_true", help="read what has landed, then stop")
+    compact = sub.add_parser("compact", help="copy finished days of a stream table into a serving copy")
+    compact.add_argument("name", choices=sorted(COMPACTABLE))
+    compact.add_argument("--root", required=True, help="the stream job's --root")
+    compact.add_argument("--target", required=True, help="serving copy, partitioned by day")
+    compact.add_argument("--days", required=True, help="comma-separated yyyy-MM-dd days")
     args = parser.parse_args(argv)
 
     spark = build_session(f"shoplens-{args.command}-{args.name}")
@@ -79,6 +94,10 @@ def main(argv: list[str] | None = None) -> None:
             result.write.mode("overwrite" if args.replace else "errorifexists").parquet(args.out)
         else:
             result.show(1000, truncate=False)
+    elif args.command == "compact":
+        folder, schema, day = COMPACTABLE[args.name]
+        days = [datetime.date.fromisoformat(d) for d in args.days.split(",")]
+        compact_days(spark, f"{args.root}/{folder}", schema, day, days, args.target)
     else:
         STREAMS[args.name](spark, args).awaitTermination()
 

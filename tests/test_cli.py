@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from shoplens.__main__ import STREAMS, main, reports
+from shoplens.streaming import dau as dau_streams
 
 
 def test_every_report_is_listed():
@@ -15,3 +16,11 @@ def test_report_writes_parquet(spark, sf0001, scratch):
     out = f"{scratch}/hourly"
     main(["report", "dau_hour_series_filled", "--tables", sf0001, "--day", "2025-03-10", "--out", out])
     assert spark.read.parquet(out).count() == 24
+
+
+def test_compact_command(spark, sf0001, scratch):
+    root = f"{scratch}/dau"
+    rows = dau_streams.dau_stream(spark, sf0001, root=root)
+    main(["compact", "dau", "--root", root, "--target", f"{scratch}/days", "--days", "2025-03-10,2025-03-11"])
+    copied = spark.read.parquet(f"{scratch}/days").count()
+    assert copied == rows.where("log_date IN ('2025-03-10', '2025-03-11')").count() > 0
