@@ -26,7 +26,8 @@ def topic_orders(spark: SparkSession, tables_dir: str,
 
 def order_rejects(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
     """Write order messages that are not orders, with the reason, to the quarantine
-    table (a new folder under the work folder by default) and return it."""
+    table (a new folder under the work folder by default; partitioned by reason,
+    each reason written replaced whole) and return it."""
     quarantine = quarantine or run_folder(spark, "order_rejects")
     overwrite_partitions(reject_rows(decode_orders(read_topic(spark, tables_dir, ORDER_TOPIC))),
                          quarantine, ["reason"])
