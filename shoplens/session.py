@@ -15,9 +15,12 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins and
 # partition counts at runtime and splits skewed shuffle partitions; all day
-# and hour parts are computed in explicit zones, so the session zone is UTC.
+# and hour parts are computed in explicit zones, so the session zone is UTC;
+# a JSON object that repeats a key keeps the key's last value, as common JSON
+# parsers do, instead of the message being rejected as unparsable.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",

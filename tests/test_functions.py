@@ -130,3 +130,11 @@ def test_order_decode_amount_and_reasons(spark):
     assert got[1] == (None, pytest.approx(12.5))
     assert got[2][0] is None and float(got[2][1]) == 0.0
     assert got[3][0] == "no_id" and got[4][0] == "bad_time" and got[5][0] == "unparsable"
+
+
+def test_repeated_json_key_keeps_the_last_value(spark):
+    # A made-up message naming "mid" twice.
+    df = spark.createDataFrame([(1, None, '{"mid":"a","ts":1741824697485,"mid":"b"}')],
+                               "msg_id bigint, ktime timestamp, value string")
+    row = decode_startups(df).first()
+    assert (row.reason, row.mid) == (None, "b")
