@@ -127,6 +127,12 @@ def sale_detail_report(spark: SparkSession, tables_dir: str, day: str = d.REPORT
     """The search response in one row: ``total``; ``stat``, the gender and age-band
     option groups; ``detail``, one relevance-ranked page of whole rows."""
     summary = search.search_summary(_matches(spark, tables_dir, day, keyword))
+    rows = search.page(_scored(spark, tables_dir, day, keyword), page, size)
+    return _detail_report(summary, rows)
+
+
+def _detail_report(summary: DataFrame, rows: DataFrame) -> DataFrame:
+    """One row: ``total``, the gender and age-band option groups, and the page."""
 
     def option(name: str, column: str) -> F.Column:
         return F.struct(F.lit(name).alias("name"), F.col(column).alias("value"))
@@ -139,8 +145,7 @@ def sale_detail_report(spark: SparkSession, tables_dir: str, day: str = d.REPORT
                          option("30_plus", "age_30_plus_pct")).alias("options")),
     )
     head = summary.select("total", stat.alias("stat"))
-    rows = search.page(_scored(spark, tables_dir, day, keyword), page, size)
-    # At most ``size`` rows are gathered into the page array.
+    # At most one page of rows is gathered into the page array.
     detail = rows.agg(F.array_sort(F.collect_list(F.struct(
         F.col("rank"), *[F.col(c) for c in SALE_COLUMNS], F.col("score")))).alias("detail"))
     return head.crossJoin(detail).select(
@@ -182,18 +187,32 @@ def read_exported_stats(spark: SparkSession, table: str) -> tuple[DataFrame, Dat
     return days, tokens
 
 
-def served_relevance_rank(spark: SparkSession, table: str, day: str = d.REPORT_DAY,
-                          keyword: str = d.KEYWORD) -> DataFrame:
-    """Rank a day's matches on the searchable table: one ``dt`` partition of stored
-    tokens, corpus statistics summed from the stored per-day figures."""
+def _served_scored(spark: SparkSession, table: str, day: str, keyword: str) -> tuple[DataFrame, DataFrame]:
+    """A day's matches on the searchable table (stored tokens) and their BM25 scores
+    from the stored per-day statistics."""
     rows = read_exported(spark, table).where(F.col("dt") == F.lit(day))
     q = search.keyword_tokens(keyword)
     matches = rows.where((F.size(q) > 0) & F.forall(q, lambda t: F.array_contains(F.col("tokens"), t)))
     days, tokens = read_exported_stats(spark, table)
-    scored = search.bm25_scores(matches, search.corpus_stats_from_days(days, tokens, keyword), keyword)
+    return matches, search.bm25_scores(matches, search.corpus_stats_from_days(days, tokens, keyword), keyword)
+
+
+def served_relevance_rank(spark: SparkSession, table: str, day: str = d.REPORT_DAY,
+                          keyword: str = d.KEYWORD) -> DataFrame:
+    """Rank a day's matches on the searchable table: one ``dt`` partition of stored
+    tokens, corpus statistics summed from the stored per-day figures."""
+    _, scored = _served_scored(spark, table, day, keyword)
     return search.relevance_rank(scored).select("dt", "user_id", "sku_id", "sku_name", "score", "rank")
 
 
+def served_detail_report(spark: SparkSession, table: str, day: str = d.REPORT_DAY,
+                         keyword: str = d.KEYWORD, page: int = d.PAGE,
+                         size: int = d.PAGE_SIZE) -> DataFrame:
+    """``sale_detail_report`` answered from the searchable table and its statistics."""
+    matches, scored = _served_scored(spark, table, day, keyword)
+    return _detail_report(search.search_summary(matches), search.page(scored, page, size))
+
+
 def sale_export_day(spark: SparkSession, tables_dir: str, day: str = d.REPORT_DAY,
                     table: str | None = None,
                     max_rows_per_file: int = DEFAULT_MAX_ROWS_PER_FILE) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from shoplens.plans import activity, kpis, revenue, serving
+from shoplens.plans import activity, kpis, revenue, search, serving
 from shoplens.streaming import dau as dau_streams
 from shoplens.streaming import orders as order_streams
 
@@ -41,3 +41,13 @@ def test_served_report_reads_one_partition(spark, sf001, scratch):
     activity.build_dau_table(spark, sf001, table, os.path.join(scratch, "rejects"))
     plan = serving.served_dau_total(spark, table, DAY)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(log_date" in plan and "2025-03-10" in plan
+
+
+def test_served_search_report_equals_the_warehouse_one(spark, sf001, scratch):
+    table = os.path.join(scratch, "sales")
+    search.sale_export_backfill(spark, sf001, table=table)
+    served = search.served_detail_report(spark, table, DAY, page=2, size=7).first()
+    direct = search.sale_detail_report(spark, sf001, DAY, page=2, size=7).first()
+    assert served.total == direct.total and served.stat == direct.stat
+    assert [(r.rank, r.user_id, r.sku_id, r.score) for r in served.detail] == [
+        (r.rank, r.user_id, r.sku_id, r.score) for r in direct.detail]
