@@ -1,11 +1,12 @@
 """Repeated and nearly repeated lines, kept once in the whole corpus.
 
-Lines are normalised (lower case, punctuation and white space reduced to
-single spaces). Each distinct line gets a 64-bit SimHash of its words. Two
-hashes that differ in at most two bits agree in at least two of four 16-bit
-blocks, so lines meet in buckets named by two blocks. Those that meet are
-compared by edit distance, and of each group that the matches connect, the
-first occurrence stays.
+Lines are normalised (lower case, no white space around them). Each distinct
+line gets a 64-bit SimHash of its word pairs; single words would not do, since
+the most frequent ones make all lines alike. Two hashes that differ in at most
+two bits agree in at least two of four 16-bit blocks, so lines meet in buckets
+named by two blocks. If their hashes are close, they are compared by edit
+distance, and of each group that the matches connect, the first occurrence
+stays.
 
 All of it is column expressions. Lines travel as hashes; their text is only
 shuffled to compute SimHashes and to compare lines that met.
@@ -19,37 +20,32 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.corpus import let, row_key, stored, whole_text, words
+from shoplens.llm.corpus import let, row_key, stored, whole_text
 from shoplens.llm.linking import groups_of, link_buckets
 
-LEAST_WORDS = 5  # shorter lines always stay
+LEAST_LENGTH = 25  # characters; shorter lines always stay
+MOST_BITS = 14  # by which the hashes of similar lines differ
 MOST_EDITS = 0.1  # of the longer line's characters
 EDIT_LIMIT = 200  # and never more than this, which also bounds the work on very long lines
 
 
-def normalised(line: Column) -> Column:
-    return F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}]+", " "))
-
-
 def placed_lines(docs: DataFrame) -> DataFrame:
-    """doc_id, key, at, line (normalised) and line_key of every line with enough words."""
+    """doc_id, key, at, line (normalised) and line_key of every line that is long enough."""
     lines = docs.select("doc_id", row_key().alias("key"), F.posexplode(F.split(whole_text(), "\n")).alias("at", "raw"))
-    return (lines.select("doc_id", "key", "at", normalised(F.col("raw")).alias("line"))
-            .where(F.regexp_count("line", F.lit(" ")) >= LEAST_WORDS - 1)
-            .withColumn("line_key", F.xxhash64("line")))
+    return (lines.select("doc_id", "key", "at", F.lower(F.trim("raw")).alias("line"))
+            .where(F.length("line") >= LEAST_LENGTH).withColumn("line_key", F.xxhash64("line")))
 
 
 def simhashes(lines: DataFrame) -> DataFrame:
-    """node (line_key), size (characters) and simhash of each distinct line.
+    """node (line_key) and mark (SimHash) of each distinct line.
 
-    A bit is set when it is set in more than half of the word hashes. Each sum
+    A bit is set when it is set in more than half of the pair hashes. Each sum
     counts two bits, one in either half of a 64-bit number.
     """
     halves = F.lit((1 << 32) + 1)
-    word = lines.dropDuplicates(["line_key"]).select(
-        "line_key", F.length("line").alias("size"), F.explode(words(F.col("line"))).alias("word")).withColumn(
-        "hash", F.xxhash64("word"))
-    counted = word.groupBy("line_key").agg(F.max("size").alias("size"), F.count("*").alias("n"), *[
+    pairs = let(F.split("line", " "), lambda x: F.transform(x, lambda word, i: F.xxhash64(word, F.get(x, i + 1))))
+    word = lines.dropDuplicates(["line_key"]).select("line_key", F.explode(pairs).alias("hash"))
+    counted = word.groupBy("line_key").agg(F.count("*").alias("n"), *[
         F.sum(F.shiftrightunsigned("hash", i).bitwiseAND(halves)).alias(f"bits_{i}") for i in range(32)])
 
     def bit(count: Column, place: int) -> Column:
@@ -58,28 +54,28 @@ def simhashes(lines: DataFrame) -> DataFrame:
 
     bits = [bit(F.col(f"bits_{i}").bitwiseAND(F.lit((1 << 32) - 1)), i) for i in range(32)] + [
         bit(F.shiftrightunsigned(f"bits_{i}", 32), i + 32) for i in range(32)]
-    return counted.select(F.col("line_key").alias("node"), "size", reduce(Column.bitwiseOR, bits).alias("simhash"))
+    return counted.select(F.col("line_key").alias("node"), reduce(Column.bitwiseOR, bits).alias("mark"))
 
 
 def line_groups(docs: DataFrame) -> DataFrame:
     """node (line_key) and root for lines that have near copies."""
-    blocks = [F.shiftrightunsigned("simhash", 16 * i).bitwiseAND(F.lit(0xFFFF)) for i in range(4)]
+    blocks = [F.shiftrightunsigned("mark", 16 * i).bitwiseAND(F.lit(0xFFFF)) for i in range(4)]
     buckets = [F.xxhash64(F.lit(n), *pair) for n, pair in enumerate(combinations(blocks, 2))]
-    members = simhashes(placed_lines(docs)).select(F.explode(F.array(*buckets)).alias("bucket"), "node", "size")
+    members = simhashes(placed_lines(docs)).select(F.explode(F.array(*buckets)).alias("bucket"), "node", "mark")
 
     def confirm(pairs: DataFrame) -> DataFrame:
-        pairs = stored(pairs, "line-pairs")
-        needed = pairs.select(F.explode(F.array("a", "b")).alias("line_key")).distinct()
+        needed = stored(pairs.select(F.explode(F.array("a", "b")).alias("line_key")).distinct(), "needed-lines")
         texts = placed_lines(docs).join(needed, "line_key").groupBy("line_key").agg(F.any_value("line").alias("line"))
         a, b = (texts.select(F.col("line_key").alias(x), F.col("line").alias(f"line_{x}")) for x in "ab")
-        # Levenshtein distance gives up, with -1, beyond the limit.
-        longest = F.greatest(F.length("line_a"), F.length("line_b"))
-        edits = F.expr(f"levenshtein(line_a, line_b, {EDIT_LIMIT})")
+        # The edit distance is -1 beyond the limit, which also ends the comparison early.
+        allowed = f"cast(least({EDIT_LIMIT}, {MOST_EDITS} * greatest(length(line_a), length(line_b))) as int)"
         return pairs.join(a, "a").join(b, "b").where(
-            (F.abs(F.length("line_a") - F.length("line_b")) <= MOST_EDITS * longest)
-            & edits.between(F.lit(0), MOST_EDITS * longest)).select("a", "b")
+            f"levenshtein(line_a, line_b, {allowed}) >= 0").select("a", "b")
+
+    def could_match(a: Column, b: Column) -> Column:
+        return F.bit_count(a.bitwiseXOR(b)) <= MOST_BITS
 
-    return groups_of(link_buckets(members, confirm, 1 - MOST_EDITS))
+    return groups_of(link_buckets(members, confirm, could_match))
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -87,7 +83,7 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
 
     Of lines that are equal or nearly equal after normalising, only the
     occurrence in the smallest doc_id (there, the first) stays. Lines with
-    fewer than five words always stay. A document may end up with an empty
+    fewer than 25 characters always stay. A document may end up with an empty
     text, but keeps its row. A null text stays null. Equal rows (same doc_id,
     text and source) count as one document and lose the same lines. An empty
     table gives no rows.

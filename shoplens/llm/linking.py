@@ -1,22 +1,24 @@
 """Linking rows that share a bucket, and the groups that links form.
 
 Locality-sensitive hashing puts similar items into a common bucket. Comparing
-all pairs of a bucket would take time with the square of its size, so each
-item is first compared with one central item only; in a bucket of near copies
-that already joins nearly all of them. Pairs are then formed only between
-items of a bucket that are still in different groups, and no such pair is
-left out. Everything stays in tables; nothing is collected.
+all pairs of a bucket would take time with the square of its size, so in a few
+rounds each group (at first, each item) is compared with one central item of
+its buckets only; that joins nearly all near copies. Pairs are then formed
+between items of a bucket that are still in different groups, and no such pair
+is left out. Everything stays in tables; nothing is collected.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.corpus import stored
 
+ROUNDS = 3  # of comparisons with central items, before all remaining pairs are compared
+
 
 def groups_of(links: DataFrame) -> DataFrame:
     """node and root (the smallest node reachable) for every node of ``links`` (a, b).
@@ -44,28 +46,47 @@ def groups_of(links: DataFrame) -> DataFrame:
         now.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())
 
 
-def link_buckets(members: DataFrame, confirm: Callable[[DataFrame], DataFrame], least_ratio: float) -> DataFrame:
+def link_buckets(members: DataFrame, confirm: Callable[[DataFrame], DataFrame],
+                 could_match: Callable[[Column, Column], Column]) -> DataFrame:
     """Confirmed links (a, b) that join every group of similar items.
 
-    ``members`` has bucket, node and size; pairs whose sizes have a ratio
-    under ``least_ratio`` cannot be similar and aren't formed. ``confirm``
-    takes pairs (a, b) and returns those that are links. Any two items that
-    share a bucket and would be confirmed end in one group.
+    ``members`` has bucket, node and mark. ``could_match`` tells from two marks
+    whether their items can be similar at all; ``confirm`` takes pairs (a, b)
+    and returns those that are links. Any two items that share a bucket and
+    would be confirmed end in one group.
     """
-    central = members.groupBy("bucket").agg(F.min("node").alias("hub"), F.max("node").alias("other"))
-    shared = stored(members.join(central.where("hub != other"), "bucket").select("bucket", "node", "size", "hub"),
-                    "buckets")
-    # The smallest central item over all of a node's buckets: one pair for each node.
-    first = (shared.where("node != hub").groupBy("node").agg(F.min("hub").alias("b"))
-             .select(F.col("node").alias("a"), "b"))
-    links = stored(confirm(first), "links")
-    placed = shared.select("bucket", "node", "size").join(groups_of(links), "node", "left").withColumn(
-        "root", F.coalesce("root", "node"))
+    busy = members.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high")
+    shared = stored(members.join(busy.select("bucket"), "bucket"), "buckets")
+    placed, tested, links = shared.withColumn("root", F.col("node")), None, None
+    for _ in range(ROUNDS):
+        central = placed.groupBy("bucket").agg(F.min(F.struct("root", "node", "mark")).alias("hub"))
+        near = (placed.join(central, "bucket")
+                .where((F.col("root") != F.col("hub.root")) & could_match(F.col("mark"), F.col("hub.mark")))
+                .groupBy("root", F.col("node").alias("a"), F.col("hub.node").alias("b")).agg(F.count("*").alias("common")))
+        if tested is not None:
+            near = near.join(tested, ["a", "b"], "left_anti")
+        # The more buckets two items share, the more similar they are: each group tries its best pair.
+        best = stored(near.groupBy("root").agg(F.max(F.struct("common", "a", "b")).alias("pair")).select("pair.a", "pair.b"),
+                      "pairs")
+        if best.isEmpty():  # nothing is left to compare
+            break
+        tested = best if tested is None else tested.unionByName(best)
+        found = stored(confirm(best), "links")
+        links = found if links is None else links.unionByName(found)
+        placed = shared.join(groups_of(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    else:
+        return links.unionByName(remaining_links(placed, confirm, could_match))
+    return links if links is not None else members.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
+
+
+def remaining_links(placed: DataFrame, confirm: Callable[[DataFrame], DataFrame],
+                    could_match: Callable[[Column, Column], Column]) -> DataFrame:
+    """Links among all items that share a bucket but are still in different groups (root)."""
     mixed = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-    open_buckets = stored(placed.join(mixed.select("bucket"), "bucket"), "buckets")
-    left, right = (open_buckets.select("bucket", *[F.col(x).alias(f"{x}_{side}") for x in ("node", "size", "root")])
+    rest = stored(placed.join(mixed.select("bucket"), "bucket"), "buckets")
+    left, right = (rest.select("bucket", *[F.col(x).alias(f"{x}_{side}") for x in ("node", "mark", "root")])
                    for side in ("a", "b"))
-    alike = F.least("size_a", "size_b") >= least_ratio * F.greatest("size_a", "size_b")
-    rest = left.join(right, "bucket").where((F.col("root_a") < F.col("root_b")) & alike).select(
-        F.greatest("node_a", "node_b").alias("a"), F.least("node_a", "node_b").alias("b")).distinct()
-    return links.unionByName(stored(confirm(rest), "links"))
+    pairs = left.join(right, (left["bucket"] == right["bucket"]) & (F.col("root_a") < F.col("root_b"))
+                      & could_match(F.col("mark_a"), F.col("mark_b"))).select(
+        F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
+    return stored(confirm(stored(pairs, "pairs")), "links")

@@ -21,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.corpus import lower_ascii, stored, whole_text, words
@@ -91,7 +91,7 @@ def word_hashes():
 
 
 def sketches(docs: DataFrame) -> DataFrame:
-    """doc_id, text_key (of the lower-cased text), n_shingles, set_id (of the set) and bands."""
+    """doc_id, text_key (of the text), n_shingles, set_id (of the set) and bands."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts, ids, bands = [], [], []
@@ -107,7 +107,7 @@ def sketches(docs: DataFrame) -> DataFrame:
                  pa.array(ids, pa.int64()), pa.array(bands, pa.list_(pa.int64()))],
                 names=["doc_id", "text_key", "n_shingles", "set_id", "bands"])
 
-    own = docs.select(F.col("doc_id").cast("bigint"), F.xxhash64(lower_ascii(whole_text())).alias("text_key"),
+    own = docs.select(F.col("doc_id").cast("bigint"), F.xxhash64(whole_text()).alias("text_key"),
                       word_hashes().alias("words"))
     return own.mapInArrow(sketch, "doc_id bigint, text_key bigint, n_shingles bigint, set_id bigint, bands array<bigint>")
 
@@ -148,19 +148,22 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     classes = rows.where("n_shingles > 0").groupBy("set_id").agg(
         F.min("text_key").alias("text_key"), F.min("n_shingles").alias("size"))
     chosen = rows.where("n_shingles > 0").join(classes, ["set_id", "text_key"]).dropDuplicates(["set_id"])
-    members = chosen.select(F.explode("bands").alias("bucket"), F.col("set_id").alias("node"), "size")
+    members = chosen.select(F.explode("bands").alias("bucket"), F.col("set_id").alias("node"), F.col("size").alias("mark"))
 
     def confirm(pairs: DataFrame) -> DataFrame:
-        pairs = stored(pairs, "pairs")
-        needed = (pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-                  .join(classes, "set_id").select("set_id", "text_key"))
-        texts = docs.select(whole_text().alias("text")).withColumn("text_key", F.xxhash64(lower_ascii(F.col("text"))))
+        # Stored, so that Spark knows its size and can send a short list to the documents instead of moving them.
+        needed = stored(pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+                        .join(classes, "set_id").select("set_id", "text_key"), "needed-sets")
         # Copies of a text are merged before the shuffle.
-        sets = texts.join(needed, "text_key").groupBy("set_id").agg(F.any_value("text").alias("text")).select(
+        sets = docs.select(whole_text().alias("text")).withColumn("text_key", F.xxhash64("text")).join(
+            needed, "text_key").groupBy("set_id").agg(F.any_value("text").alias("text")).select(
             "set_id", word_hashes().alias("words"))
         return similar_pairs(pairs, sets)
 
-    groups = groups_of(link_buckets(members, confirm, SIMILARITY / 100))
+    def could_match(a: Column, b: Column) -> Column:
+        return 100 * F.least(a, b) >= SIMILARITY * F.greatest(a, b)
+
+    groups = groups_of(link_buckets(members, confirm, could_match))
     linked = rows.select("doc_id", "n_shingles", "set_id", "text_key").join(
         groups, (F.col("set_id") == F.col("node")) & (F.col("n_shingles") > 0), "left").withColumn(
         "root", F.coalesce("root", "set_id"))
@@ -181,7 +184,7 @@ def one_of_each_group(docs: DataFrame) -> DataFrame:
     chosen = kept.where("group_id is not null").groupBy("group_id").agg(
         F.min(F.struct("doc_id", "text_key")).alias("first")).select("first.*").unionByName(
         kept.where("group_id is null").select("doc_id", "text_key"))
-    text_key = F.xxhash64(lower_ascii(whole_text()))
+    text_key = F.xxhash64(whole_text())
     chosen = chosen.distinct().withColumnsRenamed({"doc_id": "_id", "text_key": "_text"})
     return docs.withColumn("_key", text_key).join(
         chosen, (F.col("_key") == F.col("_text")) & F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi").dropDuplicates(
