@@ -30,6 +30,9 @@ from shoplens.llm.linking import groups_of, link_buckets
 SHINGLE = 5
 SIMILARITY = 75  # percent of the union that two sets share
 BANDS, ROWS = 80, 7
+# One bit of each of 512 coordinates makes a fingerprint. At the threshold 64 bits differ on average; more than 100 do
+# with a probability of 1 in 700,000. Below a similarity of 0.5, fewer than 1 in 500 pairs differ in so few.
+PRINT_BITS, MOST_BITS = 512, 100
 AT_ONCE = 1 << 16  # hash values in work at a time, so they stay in the processor's cache
 
 FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F,
@@ -91,25 +94,30 @@ def word_hashes():
 
 
 def sketches(docs: DataFrame) -> DataFrame:
-    """doc_id, text_key (of the text), n_shingles, set_id (of the set) and bands."""
+    """doc_id, text_key (of the text), n_shingles, set_id (of the set), bands and print (a fingerprint)."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts, ids, bands = [], [], []
+            counts, ids, bands, prints = [], [], [], []
             for row in batch.column("words"):
                 own = shingles(row.values.to_numpy(zero_copy_only=False))
                 counts.append(len(own))
                 # Order doesn't matter to a sum, and each member is scrambled on its own.
                 total = mixed(own ^ FACTORS[5]).sum(dtype=np.uint64) + np.uint64(len(own))
                 ids.append(int(total.astype(np.int64)))
-                bands.append(band_hashes(signature(own)) if len(own) else [])
+                coordinates = signature(own) if len(own) else None
+                bands.append([] if coordinates is None else band_hashes(coordinates))
+                prints.append([] if coordinates is None else np.packbits(
+                    (coordinates[:PRINT_BITS] >> np.uint32(16)).astype(np.uint8) & 1).view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("text_key"), pa.array(counts, pa.int64()),
-                 pa.array(ids, pa.int64()), pa.array(bands, pa.list_(pa.int64()))],
-                names=["doc_id", "text_key", "n_shingles", "set_id", "bands"])
+                 pa.array(ids, pa.int64()), pa.array(bands, pa.list_(pa.int64())),
+                 pa.array(prints, pa.list_(pa.int64()))],
+                names=["doc_id", "text_key", "n_shingles", "set_id", "bands", "print"])
 
     own = docs.select(F.col("doc_id").cast("bigint"), F.xxhash64(whole_text()).alias("text_key"),
                       word_hashes().alias("words"))
-    return own.mapInArrow(sketch, "doc_id bigint, text_key bigint, n_shingles bigint, set_id bigint, bands array<bigint>")
+    return own.mapInArrow(sketch, "doc_id bigint, text_key bigint, n_shingles bigint, set_id bigint, bands array<bigint>, "
+                          "print array<bigint>")
 
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -163,7 +171,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     def could_match(a: Column, b: Column) -> Column:
         return 100 * F.least(a, b) >= SIMILARITY * F.greatest(a, b)
 
-    groups = groups_of(link_buckets(members, confirm, could_match))
+    def look_alike(a: Column, b: Column) -> Column:
+        return sum(F.bit_count(F.get(a, i).bitwiseXOR(F.get(b, i))) for i in range(PRINT_BITS // 64)) <= MOST_BITS
+
+    prints = chosen.select(F.col("set_id").alias("node"), "print")
+    groups = groups_of(link_buckets(members, confirm, could_match, prints, look_alike))
     linked = rows.select("doc_id", "n_shingles", "set_id", "text_key").join(
         groups, (F.col("set_id") == F.col("node")) & (F.col("n_shingles") > 0), "left").withColumn(
         "root", F.coalesce("root", "set_id"))
