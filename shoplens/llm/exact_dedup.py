@@ -44,8 +44,9 @@ def text_names(docs: DataFrame, block: int = BLOCK) -> DataFrame:
     after lower-casing A-Z.
     """
     text = docs.select("doc_id", lower_ascii(whole_text()).alias("text"))
-    pieces = text.select(
-        F.monotonically_increasing_id().alias("row"), "doc_id", F.sha2("text", 256).alias("text_sha256"),
+    # Rows are numbered before they are cut, so all pieces of a text carry its number.
+    pieces = text.withColumn("row", F.monotonically_increasing_id()).select(
+        "row", "doc_id", F.sha2("text", 256).alias("text_sha256"),
         F.posexplode(blocks_of(F.col("text"), block)).alias("at", "piece"),
         F.greatest(F.ceil(F.length("text") / block), F.lit(1)).cast("int").alias("blocks"))
     names = named(text.select(F.explode(blocks_of(F.col("text"), block)).alias("piece")), ["piece"])

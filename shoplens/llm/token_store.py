@@ -23,6 +23,7 @@ import os
 import zlib
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -38,6 +39,7 @@ PIECE_IDS = 1024  # ids in a training piece
 PIECES = 4000  # training pieces, those with the smallest hash
 SAMPLED_DOCUMENTS = 1000  # documents that training pieces come from, those with the smallest hash
 CACHED_WORDS = 1_000_000
+MARKS = ".,;:!?"  # tokenizers of words split these from a letter or digit before them
 
 BLOCKS = ("shard int, block int, dictionary string, doc_ids array<bigint>, counts array<bigint>, "
           "offsets array<bigint>, frames binary, n_tokens bigint")
@@ -46,8 +48,9 @@ BLOCKS = ("shard int, block int, dictionary string, doc_ids array<bigint>, count
 class WordEncoder:
     """Serialized token ids of texts, with a bounded cache of words.
 
-    For tokenizers that drop white space: no token then spans two words, so
-    the ids of a text are those of its words in order.
+    For tokenizers that ignore case and white space and part letters from
+    marks: no token then spans two words, so the ids of a text are those of its
+    words in order.
     """
 
     loaded: dict[str, "WordEncoder"] = {}
@@ -69,15 +72,28 @@ class WordEncoder:
 
     def encode(self, text: str) -> bytes:
         own = text.replace("\n", " ").split(" ")
+        if new := {word for word in own if word not in self.cache}:
+            if len(self.cache) + 2 * len(new) > CACHED_WORDS:
+                self.cache = {"": b""}
+                new = {word for word in own if word}
+            self.learn(new)
         cache = self.cache
-        if new := [word for word in set(own) if word not in cache]:
-            if len(cache) + len(new) > CACHED_WORDS:
-                self.cache = cache = {"": b""}
-                new = [word for word in set(own) if word]
-            for word, coded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                cache[word] = b"".join(i.to_bytes(4, "little") for i in coded.ids)
         return b"".join([cache[word] for word in own])
 
+    def learn(self, new: set[str]) -> None:
+        """Add words to the cache. Words that differ in case or in a mark at their end are encoded once."""
+        parts = {}
+        for word in new:
+            bare = word.rstrip(MARKS)
+            mark = word[len(bare):] if bare and bare[-1].isalnum() else ""
+            bare = word[:len(word) - len(mark)]
+            parts[word] = (bare.lower() if bare.isascii() else bare, mark)
+        missing = list({part for pair in parts.values() for part in pair if part not in self.cache})
+        for part, coded in zip(missing, self.tokenizer.encode_batch_fast(missing, add_special_tokens=False)):
+            self.cache[part] = np.array(coded.ids, dtype="<u4").tobytes()
+        for word, (bare, mark) in parts.items():
+            self.cache[word] = self.cache[bare] + self.cache[mark]
+
 
 def train_dictionary(docs: DataFrame, definition: str, end_id: int) -> bytes:
     """A dictionary from a bounded sample: at most PIECES pieces of PIECE_IDS ids."""
@@ -104,7 +120,7 @@ def train_dictionary(docs: DataFrame, definition: str, end_id: int) -> bytes:
 def write_store(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_ID) -> None:
     """Tokenize ``docs`` and write them as a store to ``path``.
 
-    ``tokenizer`` is the file of a tokenizer that drops white space. ``end_id``
+    ``tokenizer`` is the file of a tokenizer that ignores case and white space. ``end_id``
     is appended to each document. A null text is empty. Rows that repeat a
     doc_id are all written, ordered by text; null doc_ids come first. An empty
     table gives a store without blocks. Other columns are ignored.
@@ -152,8 +168,8 @@ def write_store(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_ID
 def write_index(spark: SparkSession, path: str) -> None:
     """Number the ids before each block: within its shard, then over the shards (one row each)."""
     blocks = spark.read.schema(BLOCKS).parquet(f"{path}/blocks").select(
-        "shard", "block", "n_tokens", F.element_at("doc_ids", 1).alias("first_id"),
-        F.element_at("doc_ids", -1).alias("last_id"))
+        "shard", "block", "n_tokens", F.array_min("doc_ids").alias("first_id"),
+        F.array_max("doc_ids").alias("last_id"))
     shards = blocks.groupBy("shard").agg(F.min("first_id").alias("first"), F.sum("n_tokens").alias("tokens"))
 
     def before(column: str, window) -> F.Column:
