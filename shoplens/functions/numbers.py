@@ -8,10 +8,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+MONEY = "decimal(38,10)"
+
 
 def to_money(text: Column) -> Column:
-    """Parse an amount sent as text; null when it is not a number."""
-    return text.try_cast("decimal(30,4)")
+    """Parse an amount sent as text, with up to 10 decimals; null when it is not a number."""
+    return text.try_cast(MONEY)
 
 
 def round_money(amount: Column) -> Column:

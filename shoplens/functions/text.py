@@ -20,14 +20,14 @@ def tokens(text: Column) -> Column:
 
 def mask_phone(phone: Column) -> Column:
     """Seven asterisks, then the text after the seventh character; null stays null."""
-    return F.when(phone.isNotNull(), F.concat(F.lit(PHONE_MASK), F.substring(phone, 8, 1 << 30)))
+    return F.when(phone.isNotNull(), F.concat(F.lit(PHONE_MASK), F.substr(phone, F.lit(8))))
 
 
 def snake_to_camel_name(name: Column) -> Column:
     """``consignee_tel`` -> ``consigneeTel``; a name without underscores is unchanged."""
     parts = F.split(name, "_")
     head = F.get(parts, 0)
-    tail = F.slice(parts, 2, 1 << 20)
+    tail = F.slice(parts, F.lit(2), F.size(parts))
     return F.concat(head, F.array_join(F.transform(tail, lambda p: F.initcap(p)), ""))
 
 

@@ -6,17 +6,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Form of a creation time sent as text, with no zone.
-DATETIME_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+DATETIME_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 
 
 def local_wall_clock(epoch_ms: Column, zone: str) -> Column:
     """Wall-clock time (timestamp without zone) of epoch milliseconds in ``zone``.
 
-    The cast to ``timestamp_ntz`` gives the session zone's wall clock and
-    ``convert_timezone`` moves it from the session zone to ``zone``, so the
-    result does not depend on the session's zone.
+    The time is built in UTC and moved from there, so the session's zone, and
+    hours that its clock changes repeat, have no part in it.
     """
-    return F.convert_timezone(None, F.lit(zone), F.timestamp_millis(epoch_ms).cast("timestamp_ntz"))
+    start = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    utc = start + F.make_dt_interval(secs=epoch_ms.cast("decimal(18,3)") / 1000)
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
 
 
 def epoch_time_parts(epoch_ms: Column, zone: str = "UTC") -> dict[str, Column]:

@@ -17,13 +17,8 @@ from pyspark.sql import functions as F
 from shoplens.operators.launches import first_launch_per_day
 from shoplens.operators.series import fill_days, hour_fill, with_change_pct
 
-# Relative standard deviation asked of approximate distinct counts: large
-# groups then lie within 5% of the exact count with a wide margin.
-APPROX_RSD = 0.01
-
-# Groups estimated below this many devices are counted exactly instead; at this
-# size a few register collisions could exceed 5% of the count.
-EXACT_BELOW = 2000
+# Size of the distinct-count sketches, as a power of two: exact for small groups, within about 1% for large ones.
+SKETCH_BITS = 14
 
 
 def _on(rows: DataFrame, day: str, column: str = "log_date") -> DataFrame:
@@ -206,44 +201,27 @@ def dau_by_channel_version(first_rows: DataFrame) -> DataFrame:
             .agg(F.count("*").alias("devices")))
 
 
-def approx_devices(launch_rows: DataFrame, keys: list[str], name: str, rsd: float = APPROX_RSD,
-                   exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Estimated distinct devices per ``keys``, within 5% of the exact count.
+def approx_devices(launch_rows: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """Estimated distinct devices per ``keys``, from sketches that tasks merge, so devices
+    are never shuffled. Null keys are groups of their own."""
+    sketch = F.hll_sketch_agg("mid", F.lit(SKETCH_BITS))
+    return launch_rows.groupBy(*keys).agg(F.hll_sketch_estimate(sketch).cast("double").alias(name))
 
-    Every group gets a HyperLogLog++ sketch, merged map-side, so large groups
-    never shuffle their devices. A sketch can be off by whole devices when
-    two of a few devices share a register, which is more than 5% of a small
-    count; groups whose estimate is below ``exact_below`` are therefore
-    counted exactly in a second pass that touches only those small groups.
-    Null keys are groups of their own.
-    """
-    sketched = launch_rows.groupBy(*keys).agg(F.approx_count_distinct("mid", rsd).alias("_est"))
-    small = sketched.where(F.col("_est") < exact_below).select(*keys)
-    in_small = launch_rows.alias("l").join(
-        small.alias("s"), [F.col(f"l.{k}").eqNullSafe(F.col(f"s.{k}")) for k in keys], "left_semi")
-    exact = in_small.groupBy(*keys).agg(F.count_distinct("mid").alias("_exact"))
-    joined = sketched.alias("e").join(
-        exact.alias("x"), [F.col(f"e.{k}").eqNullSafe(F.col(f"x.{k}")) for k in keys], "left")
-    return joined.select(*[F.col(f"e.{k}").alias(k) for k in keys],
-                         F.coalesce(F.col("x._exact"), F.col("e._est")).cast("double").alias(name))
-
-
-def dau_approx_by_day(launch_rows: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
+
+def dau_approx_by_day(launch_rows: DataFrame) -> DataFrame:
     """Estimated distinct devices per day."""
-    rows = launch_rows.select(F.col("log_date").alias("day"), "mid")
-    return approx_devices(rows, ["day"], "dau_estimate", rsd)
+    return approx_devices(launch_rows.withColumnRenamed("log_date", "day"), ["day"], "dau_estimate")
 
 
-def hourly_active_approx(launch_rows: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
+def hourly_active_approx(launch_rows: DataFrame) -> DataFrame:
     """Estimated distinct devices per day and hour."""
-    rows = launch_rows.select(F.col("log_date").alias("day"), F.col("log_hour").alias("hour"), "mid")
-    return approx_devices(rows, ["day", "hour"], "devices_estimate", rsd)
+    rows = launch_rows.withColumnsRenamed({"log_date": "day", "log_hour": "hour"})
+    return approx_devices(rows, ["day", "hour"], "devices_estimate")
 
 
-def dau_by_area_approx(launch_rows: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
+def dau_by_area_approx(launch_rows: DataFrame) -> DataFrame:
     """Estimated distinct devices per day and reported province."""
-    rows = launch_rows.select(F.col("log_date").alias("day"), "area", "mid")
-    return approx_devices(rows, ["day", "area"], "devices_estimate", rsd)
+    return approx_devices(launch_rows.withColumnRenamed("log_date", "day"), ["day", "area"], "devices_estimate")
 
 
 def seen_set_rollforward(launch_rows: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 A message is a valid launch when its value is a JSON object with a non-empty
 string ``mid`` and a ``ts`` (epoch milliseconds) that is a JSON integer or a
-digit-only string. Every other startup message is a reject with a reason.
+digit-only string, up to the year 9999. Every other startup message is a reject with a reason.
 """
 
 from __future__ import annotations
@@ -19,6 +19,9 @@ UNPARSABLE = "unparsable"
 NO_MID = "no_mid"
 BAD_TS = "bad_ts"
 
+# The last millisecond of year 9999; a larger ts (in nanoseconds, say) is no time.
+LAST_MS = 253_402_300_799_999
+
 LAUNCH_COLUMNS = [
     "msg_id", "log_type", "mid", *LAUNCH_TEXT_FIELDS, "ts", "event_time",
     "log_date", "log_hour", "log_hour_minute",
@@ -34,8 +37,9 @@ def _epoch_ms(variant: Column) -> Column:
     """``ts`` as bigint when it is a JSON integer or a digit-only string, else null."""
     kind = field_kind(variant, "ts")
     text = field_text(variant, "ts")
-    return (F.when(kind == "BIGINT", F.try_variant_get(variant, "$.ts", "bigint"))
-            .when((kind == "STRING") & text.rlike(r"^[0-9]+$"), text.try_cast("bigint")))
+    value = (F.when(kind == "BIGINT", F.try_variant_get(variant, "$.ts", "bigint"))
+             .when((kind == "STRING") & text.rlike(r"^[0-9]+\z"), text.try_cast("bigint")))
+    return F.when(value.between(0, LAST_MS), value)
 
 
 def decode_startups(messages: DataFrame, zone: str = "UTC") -> DataFrame:

@@ -1,7 +1,7 @@
 """New-order messages -> order records.
 
 A message is a valid order when its value is a JSON object with a non-empty
-``id`` and a ``createTime`` of form ``yyyy-MM-dd HH:mm:ss``. The amount is
+``id`` and a ``createTime`` of form ``yyyy-MM-dd HH:mm:ss`` whose date exists. The amount is
 ``totalAmount`` as a number; a non-numeric amount is not a reject.
 """
 
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.json import decode_once, field_text, parse_json_object
-from shoplens.functions.numbers import to_money
+from shoplens.functions.numbers import MONEY, to_money
 from shoplens.functions.text import mask_phone
 from shoplens.functions.time import DATETIME_TEXT, text_time_parts
 from shoplens.schemas import ORDER_FIELDS
@@ -50,14 +50,14 @@ def decode_orders(messages: DataFrame) -> DataFrame:
         "_object": v.isNotNull(),
         **{snake_name(name): field_text(v, name) for name in ORDER_FIELDS},
     })
+    parts = text_time_parts(F.col("create_time"))
     reason = (F.when(~F.col("_object"), F.lit(UNPARSABLE))
               .when(F.coalesce(F.col("id"), F.lit("")) == "", F.lit(NO_ID))
-              .when(~F.coalesce(F.col("create_time").rlike(DATETIME_TEXT), F.lit(False)),
-                    F.lit(BAD_TIME)))
-    parts = text_time_parts(F.col("create_time"))
+              .when(~F.coalesce(F.col("create_time").rlike(DATETIME_TEXT), F.lit(False))
+                    | parts["date"].isNull(), F.lit(BAD_TIME)))
     return typed.select(
         "msg_id", "ktime", "value", reason.alias("reason"), *ORDER_COLUMNS,
-        F.coalesce(to_money(F.col("total_amount")), F.lit(0).cast("decimal(30,4)")).alias("amount"),
+        F.coalesce(to_money(F.col("total_amount")), F.lit(0).cast(MONEY)).alias("amount"),
         parts["date"].alias("create_date"),
         parts["hour"].alias("create_hour"),
         parts["hour_minute"].alias("create_hour_minute"),

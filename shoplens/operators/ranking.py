@@ -31,5 +31,5 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank",
     offsets = sizes.select("_range", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
     # One row per range: a broadcast whose size is bounded by the partition count.
     ranked = local.join(F.broadcast(offsets), "_range")
-    return ranked.withColumn(name, (F.col("_offset") + F.col("_local")).cast("int")).drop(
+    return ranked.withColumn(name, F.col("_offset") + F.col("_local")).drop(
         "_range", "_local", "_offset")

@@ -212,29 +212,19 @@ def relevance_order() -> list[Column]:
 
 def relevance_rank(scored: DataFrame) -> DataFrame:
     """Add ``rank`` over all scored matches (distributed; see ``ranking``)."""
-    return global_rank(scored, relevance_order())
-
-
-# Largest offset served by a top-k; deeper pages filter the global rank instead.
-TOP_K_DEPTH = 10_000
+    return global_rank(scored, relevance_order()).withColumn("rank", F.col("rank").cast("int"))
 
 
 def page(scored: DataFrame, page_no: int, size: int) -> DataFrame:
     """Matches ranked ``(page_no - 1) * size + 1`` to ``page_no * size``, with ``rank``.
 
-    Shallow pages are a top-k with offset: each task keeps at most
-    ``page_no * size`` rows. Deeper pages filter the distributed global rank,
-    so no task holds more than its own range of matches.
+    Every page filters the distributed rank, so no task holds more than its
+    own range of matches, however deep the page.
     """
     if page_no < 1 or size < 1:
         raise ValueError("page and size start at 1")
     offset = (page_no - 1) * size
-    if offset + size > TOP_K_DEPTH:
-        ranked = relevance_rank(scored)
-        return ranked.where((F.col("rank") > offset) & (F.col("rank") <= offset + size))
-    rows = scored.orderBy(*relevance_order()).offset(offset).limit(size)
-    within = F.row_number().over(Window.orderBy(*relevance_order()))
-    return rows.withColumn("rank", (F.lit(offset) + within).cast("int"))
+    return relevance_rank(scored).where((F.col("rank") > offset) & (F.col("rank") <= offset + size))
 
 
 def page_columns() -> list[str]:

@@ -28,7 +28,6 @@ from shoplens.operators.launches import (
 )
 from shoplens.session import run_folder
 from shoplens.sinks.tables import read_or_empty, write_batch
-from shoplens.sources.tables import spread
 from shoplens.sources.topics import STARTUP_TOPIC, stream_topic
 from shoplens.streaming.common import (
     add_to_totals,
@@ -91,7 +90,7 @@ def dau_job(spark: SparkSession, tables_dir: str, tables: DauTables, zone: str =
 
     def handle(raw: DataFrame, batch_id: int) -> None:
         session = raw.sparkSession
-        batch = decode_startups(spread(raw), zone).persist()
+        batch = decode_startups(raw, zone).persist()
         write_batch(startup_rejects(batch), tables.rejects, batch_id, [])
         firsts = first_launch_per_day(valid_launches(batch))
         days = batch_days(valid_launches(batch), "log_date")
@@ -137,7 +136,7 @@ def enrich_job(spark: SparkSession, tables_dir: str, out: str, rejects: str, che
     messages = stream_topic(spark, tables_dir, STARTUP_TOPIC, max_files_per_trigger)
 
     def handle(raw: DataFrame, batch_id: int) -> None:
-        batch = decode_startups(spread(raw), zone).persist()
+        batch = decode_startups(raw, zone).persist()
         write_batch(startup_rejects(batch), rejects, batch_id, [])
         write_batch(valid_launches(batch).select(*ENRICH_COLUMNS), out, batch_id, ["log_date"])
         batch.unpersist()

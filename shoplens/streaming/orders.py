@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from shoplens.functions.numbers import round_money
+from shoplens.functions.numbers import MONEY, round_money
 from shoplens.operators.orders import (
     decode_orders,
     order_rejects,
@@ -29,7 +29,6 @@ from shoplens.operators.orders import (
 )
 from shoplens.session import run_folder
 from shoplens.sinks.tables import read_or_empty, write_batch
-from shoplens.sources.tables import spread
 from shoplens.sources.topics import ORDER_TOPIC, stream_topic
 from shoplens.streaming.common import (
     add_to_totals,
@@ -47,7 +46,7 @@ ORDER_STREAM_COLUMNS = [
     "create_date", "create_hour", "create_hour_minute",
 ]
 
-_TYPES = {"msg_id": "long", "total_amount": "double", "create_date": "date", "amount": "decimal(30,4)"}
+_TYPES = {"msg_id": "long", "total_amount": "double", "create_date": "date", "amount": MONEY}
 
 # The stored order table: the serving columns plus the exact amount used by revenue.
 ORDER_STORE_SCHEMA = StructType.fromJson({"type": "struct", "fields": [
@@ -95,7 +94,7 @@ def order_job(spark: SparkSession, tables_dir: str, tables: OrderTables,
 
     def handle(raw: DataFrame, batch_id: int) -> None:
         session = raw.sparkSession
-        batch = decode_orders(spread(raw)).persist()
+        batch = decode_orders(raw).persist()
         write_batch(order_rejects(batch), tables.rejects, batch_id, [])
         once = orders_once(valid_orders(batch))
         stored = order_table(once, keep=("amount",))

@@ -104,18 +104,12 @@ def test_pages_beyond_the_last_are_empty(spark):
     assert ranks == list(range(1, 26))
 
 
-def test_deep_pages_use_the_global_rank(spark):
+def test_pages_together_are_the_whole_ranking(spark):
     df = search.matches_keyword(sales(spark, [(f"u{i:02d}", "M", 30) for i in range(25)]), "red")
     scored = search.bm25_scores(df, search.corpus_stats(df.select("dt", "user_id", "sku_id", "sku_name"), "red"),
                                 "red")
-    shallow = [(r.user_id, r.rank) for r in search.page(scored, 2, 10).collect()]
-    depth = search.TOP_K_DEPTH
-    try:
-        search.TOP_K_DEPTH = 5
-        deep = [(r.user_id, r.rank) for r in search.page(scored, 2, 10).collect()]
-    finally:
-        search.TOP_K_DEPTH = depth
-    assert sorted(shallow) == sorted(deep) and len(deep) == 10
+    pages = [(r.rank, r.user_id) for n in (1, 2, 3) for r in search.page(scored, n, 10).collect()]
+    assert sorted(pages) == sorted((r.rank, r.user_id) for r in search.relevance_rank(scored).collect())
 
 
 def test_repeated_column_names_keep_the_last_value(spark):
@@ -126,3 +120,48 @@ def test_repeated_column_names_keep_the_last_value(spark):
     assert plain == {"id": "2", "user_id": "7", "userId": "9"}
     camel = df.select(image_map(F.col("img"), rename=snake_to_camel_name).alias("m")).first().m
     assert camel == {"id": "2", "userId": "9"}
+
+
+def test_decoders_survive_broken_messages(spark):
+    # Made-up messages: each is a reject, and none stops the job.
+    from shoplens.operators.launches import decode_startups
+    from shoplens.operators.orders import decode_orders
+
+    good = '{"type":"startup","mid":"m","ts":%s}'
+    values = {1: good % "1741824697485", 2: good % "1741824697485000000", 3: good % '"1741824697485\\n"',
+              4: good % "1741824697485" + " xyz", 5: good % "1741824697485" + '{"b"'}
+    messages = spark.createDataFrame([(i, None, v) for i, v in values.items()], "msg_id bigint, ktime timestamp, value string")
+    assert {r.msg_id: r.reason for r in decode_startups(messages).collect()} == {
+        1: None, 2: "bad_ts", 3: "bad_ts", 4: "unparsable", 5: "unparsable"}
+    orders = {1: "2025-02-28 10:00:00", 2: "2025-02-30 10:00:00", 3: "2025-02-28 10:00:00\\n"}
+    messages = spark.createDataFrame([(i, None, f'{{"id":"{i}","createTime":"{t}","totalAmount":"1.23456"}}')
+                                      for i, t in orders.items()], "msg_id bigint, ktime timestamp, value string")
+    rows = {r.msg_id: r for r in decode_orders(messages).collect()}
+    assert [rows[i].reason for i in (1, 2, 3)] == [None, "bad_time", "bad_time"]
+    assert float(rows[1].amount) == 1.23456
+
+
+def test_estimates_hold_for_small_and_large_groups(spark):
+    from pyspark.sql import functions as F
+
+    from shoplens.operators.activity import approx_devices
+
+    rows = spark.range(60_000).select(F.when(F.col("id") < 50, 1).when(F.col("id") < 2000, 2).otherwise(3).alias("k"),
+                                      F.concat(F.lit("mid_"), "id").alias("mid"))
+    found = {r.k: r.n for r in approx_devices(rows, ["k"], "n").collect()}
+    assert all(abs(found[k] - n) <= 0.05 * n for k, n in {1: 50, 2: 1950, 3: 58_000}.items())
+
+
+def test_hours_do_not_depend_on_the_session_zone(spark):
+    from pyspark.sql import functions as F
+
+    from shoplens.functions.time import epoch_time_parts
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        # 06:30 UTC on a day when New York's clocks repeat an hour.
+        row = spark.range(1).select(epoch_time_parts(F.lit(1762065000000).cast("bigint"))["hour_minute"].alias("t")).first()
+        assert row.t == "06:30"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
