@@ -7,8 +7,6 @@ the cluster names in ``spark.checkpoint.dir``. It must be shared storage
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -40,21 +38,13 @@ def build_session(app_name: str = "shoplens", master: str | None = None,
 
 
 def work_dir(spark: SparkSession) -> str:
-    """Shared folder for checkpoints and intermediate tables.
+    """Shared folder for checkpoints and intermediate tables, from ``spark.checkpoint.dir``.
 
-    Read from ``spark.checkpoint.dir``. When it is unset and Spark runs in
-    local mode, a fresh local folder is used; on a cluster an unset folder is
-    an error, because a machine-local folder would not survive executor loss.
+    An unset folder is an error: a machine-local one would not survive the
+    loss of an executor.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
+    if configured := spark.conf.get("spark.checkpoint.dir", None):
         return configured.rstrip("/")
-    master = spark.sparkContext.master
-    if master.startswith("local"):
-        local = tempfile.mkdtemp(prefix="shoplens-")
-        spark.conf.set("spark.checkpoint.dir", local)
-        spark.sparkContext.setCheckpointDir(os.path.join(local, "rdd"))
-        return local
     raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
 
 
