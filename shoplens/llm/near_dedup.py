@@ -138,7 +138,10 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     def side(name: str) -> DataFrame:
         return sets.select(F.col("set_id").alias(name), F.col("words").alias(f"words_{name}"))
 
-    return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "words_a", "words_b").mapInArrow(
+    # Pairs are tiny but costly to verify: without this, few tasks would get them all.
+    tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = pairs.repartition(tasks, "a", "b").sortWithinPartitions("b")
+    return spread.join(side("a"), "a").join(side("b"), "b").select("a", "b", "words_a", "words_b").mapInArrow(
         verify, "a bigint, b bigint")
 
 
