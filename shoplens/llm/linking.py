@@ -47,16 +47,16 @@ def groups_of(links: DataFrame) -> DataFrame:
 
 
 def link_buckets(members: DataFrame, confirm: Callable[[DataFrame], DataFrame],
-                 could_match: Callable[[Column, Column], Column], prints: DataFrame | None = None,
-                 look_alike: Callable[[Column, Column], Column] | None = None) -> DataFrame:
+                 could_match: Callable[[Column, Column], Column],
+                 compare: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Confirmed links (a, b) that join every group of similar items.
 
     ``members`` has bucket, node and mark. ``could_match`` tells from two marks
     whether their items can be similar at all; ``confirm`` takes pairs (a, b)
     and returns those that are links. Any two items that share a bucket and
-    would be confirmed end in one group. ``prints`` (node, print) may hold
-    larger fingerprints; ``look_alike`` then judges the remaining pairs by
-    them, before they are formed.
+    would be confirmed end in one group. ``compare`` may replace the join that
+    forms the remaining pairs: it takes bucket, node, mark and root, and
+    returns pairs (a, b) with different roots.
     """
     busy = members.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high")
     shared = stored(members.join(busy.select("bucket"), "bucket"), "buckets")
@@ -65,12 +65,11 @@ def link_buckets(members: DataFrame, confirm: Callable[[DataFrame], DataFrame],
         central = placed.groupBy("bucket").agg(F.min(F.struct("root", "node", "mark")).alias("hub"))
         near = (placed.join(central, "bucket")
                 .where((F.col("root") != F.col("hub.root")) & could_match(F.col("mark"), F.col("hub.mark")))
-                .groupBy("root", F.col("node").alias("a"), F.col("hub.node").alias("b")).agg(F.count("*").alias("common")))
+                .groupBy(F.col("node").alias("a"), F.col("hub.node").alias("b")).agg(F.count("*").alias("common")))
         if tested is not None:
             near = near.join(tested, ["a", "b"], "left_anti")
-        # The more buckets two items share, the more similar they are: each group tries its best pair.
-        best = stored(near.groupBy("root").agg(F.max(F.struct("common", "a", "b")).alias("pair")).select("pair.a", "pair.b"),
-                      "pairs")
+        # The more buckets two items share, the more similar they are: each item tries its best pair.
+        best = stored(near.groupBy("a").agg(F.max(F.struct("common", "b")).alias("best")).select("a", "best.b"), "pairs")
         if best.isEmpty():  # nothing is left to compare
             break
         tested = best if tested is None else tested.unionByName(best)
@@ -78,22 +77,17 @@ def link_buckets(members: DataFrame, confirm: Callable[[DataFrame], DataFrame],
         links = found if links is None else links.unionByName(found)
         placed = shared.join(groups_of(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
     else:
-        return links.unionByName(remaining_links(placed, confirm, could_match, prints, look_alike))
+        mixed = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
+        rest = stored(placed.join(mixed.select("bucket"), "bucket"), "buckets")
+        pairs = compare(rest) if compare else pairs_in_buckets(rest, could_match)
+        return links.unionByName(stored(confirm(stored(pairs, "pairs")), "links"))
     return links if links is not None else members.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
 
 
-def remaining_links(placed: DataFrame, confirm: Callable[[DataFrame], DataFrame],
-                    could_match: Callable[[Column, Column], Column], prints: DataFrame | None,
-                    look_alike: Callable[[Column, Column], Column] | None) -> DataFrame:
-    """Links among all items that share a bucket but are still in different groups (root)."""
-    mixed = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-    rest = placed.join(mixed.select("bucket"), "bucket")
-    rest = stored(rest.withColumn("print", F.lit(0)) if prints is None else rest.join(prints, "node"), "buckets")
-    left, right = (rest.select("bucket", *[F.col(x).alias(f"{x}_{side}") for x in ("node", "mark", "root", "print")])
+def pairs_in_buckets(rest: DataFrame, could_match: Callable[[Column, Column], Column]) -> DataFrame:
+    """Pairs (a, b) of items that share a bucket, have different roots and could match."""
+    left, right = (rest.select("bucket", *[F.col(x).alias(f"{x}_{side}") for x in ("node", "mark", "root")])
                    for side in ("a", "b"))
     possible = (F.col("root_a") < F.col("root_b")) & could_match(F.col("mark_a"), F.col("mark_b"))
-    if look_alike:
-        possible &= look_alike(F.col("print_a"), F.col("print_b"))
-    pairs = left.join(right, (left["bucket"] == right["bucket"]) & possible).select(
+    return left.join(right, (left["bucket"] == right["bucket"]) & possible).select(
         F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
-    return stored(confirm(stored(pairs, "pairs")), "links")

@@ -30,9 +30,10 @@ from shoplens.llm.linking import groups_of, link_buckets
 SHINGLE = 5
 SIMILARITY = 75  # percent of the union that two sets share
 BANDS, ROWS = 80, 7
-# One bit of each of 512 coordinates makes a fingerprint. At the threshold 64 bits differ on average; more than 100 do
-# with a probability of 1 in 700,000. Below a similarity of 0.5, fewer than 1 in 500 pairs differ in so few.
-PRINT_BITS, MOST_BITS = 512, 100
+# Four bits of each coordinate make a fingerprint. At the threshold 131 of the 560 differ on average, with a standard
+# deviation of 10; more than 165 differ in about 1 of 3,000 such pairs, and in half of the pairs with a similarity of 0.69.
+MOST_DIFFERENT = 165
+BLOCK = 1024  # rows of a bucket that are compared at once with each other, or with another block
 AT_ONCE = 1 << 16  # hash values in work at a time, so they stay in the processor's cache
 
 FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F,
@@ -88,6 +89,20 @@ def band_hashes(coordinates: np.ndarray) -> np.ndarray:
     return total.view(np.int64)
 
 
+def fingerprint(coordinates: np.ndarray) -> np.ndarray:
+    """The lowest four bits of each coordinate, sixteen coordinates to a number."""
+    low = (coordinates & np.uint32(15)).astype(np.uint8)
+    return (low[::2] | low[1::2] << 4).view(np.int64)
+
+
+def differences(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """In how many coordinates the fingerprints in each row of ``a`` and ``b`` differ."""
+    differ = (a ^ b).view(np.uint64)
+    differ |= differ >> np.uint64(2)
+    differ |= differ >> np.uint64(1)
+    return np.bitwise_count(differ & np.uint64(0x1111111111111111)).sum(axis=1, dtype=np.int64)
+
+
 def word_hashes():
     """Hashes of a text's words after lower-casing A-Z."""
     return F.transform(words(lower_ascii(whole_text())), lambda word: F.xxhash64(word))
@@ -106,8 +121,7 @@ def sketches(docs: DataFrame) -> DataFrame:
                 ids.append(int(total.astype(np.int64)))
                 coordinates = signature(own) if len(own) else None
                 bands.append([] if coordinates is None else band_hashes(coordinates))
-                prints.append([] if coordinates is None else np.packbits(
-                    (coordinates[:PRINT_BITS] >> np.uint32(16)).astype(np.uint8) & 1).view(np.int64))
+                prints.append([] if coordinates is None else fingerprint(coordinates))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("text_key"), pa.array(counts, pa.int64()),
                  pa.array(ids, pa.int64()), pa.array(bands, pa.list_(pa.int64())),
@@ -120,6 +134,71 @@ def sketches(docs: DataFrame) -> DataFrame:
                           "print array<bigint>")
 
 
+def alike_in_unit(bucket: int, sizes: np.ndarray, roots: np.ndarray, blocks: np.ndarray, prints: np.ndarray,
+                  bands: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of the pairs of a unit that look alike and have no earlier bucket in common.
+
+    A unit holds one or two blocks of a bucket; with two, only pairs across them count.
+    """
+    possible = (roots[:, None] < roots) & (100 * sizes[:, None] >= SIMILARITY * sizes) & (
+        100 * sizes >= SIMILARITY * sizes[:, None])
+    if blocks.min() != blocks.max():
+        possible &= blocks[:, None] != blocks
+    found = []
+    a, b = np.nonzero(possible)
+    for start in range(0, len(a), AT_ONCE):
+        x, y = a[start:start + AT_ONCE], b[start:start + AT_ONCE]
+        alike = differences(prints[x], prints[y]) <= MOST_DIFFERENT
+        x, y = x[alike], y[alike]
+        first = (bands[x] == bands[y]).argmax(axis=1)
+        here = bands[x, first] == bucket
+        found.append((x[here], y[here]))
+    return tuple(np.concatenate(side) for side in zip(*found)) if found else (a, b)
+
+
+def alike_pairs(rest: DataFrame, prints: DataFrame) -> DataFrame:
+    """Pairs (a, b) of sets that share a bucket, have different roots and similar fingerprints.
+
+    Each pair comes once. A large bucket is cut into blocks, and each pair of
+    blocks is a unit of work of its own, so no task holds a whole bucket.
+    """
+    counts = rest.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("n_blocks"))
+    block = F.pmod(F.xxhash64("node"), F.col("n_blocks")).cast("int")
+    units = (rest.join(counts, "bucket").withColumn("block", block)
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+             .select("bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+                     "block", "node", "mark", "root").join(prints, "node"))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def pairs(table: pa.Table, starts: np.ndarray) -> pa.RecordBatch:
+            bucket, nodes, sizes, roots, blocks = (
+                table.column(x).to_numpy() for x in ("bucket", "node", "mark", "root", "block"))
+            prints, bands = (table.column(x).combine_chunks().flatten().to_numpy().reshape(len(table), -1)
+                             for x in ("print", "bands"))
+            found = [(nodes[:0], nodes[:0])]
+            for start, end in zip(starts, starts[1:]):
+                own = slice(start, end)
+                a, b = alike_in_unit(bucket[start], sizes[own], roots[own], blocks[own], prints[own], bands[own])
+                found.append((nodes[own][a], nodes[own][b]))
+            return pa.RecordBatch.from_arrays([pa.array(np.concatenate(side)) for side in zip(*found)], names=["a", "b"])
+
+        waiting = None  # rows of the last unit seen, which may go on in the next batch
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            table = table if waiting is None else pa.concat_tables([waiting, table])
+            keys = np.stack([table.column(x).to_numpy() for x in ("bucket", "low", "high")])
+            starts = np.concatenate([[0], 1 + np.nonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0))[0]])
+            if starts[-1]:
+                yield pairs(table.slice(0, starts[-1]), starts)
+            waiting = table.slice(starts[-1])
+        if waiting is not None and len(waiting):
+            yield pairs(waiting, np.array([0, len(waiting)]))
+
+    tasks = int(rest.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return units.repartition(tasks, "bucket", "low", "high").sortWithinPartitions("bucket", "low", "high").mapInArrow(
+        compare, "a bigint, b bigint")
+
+
 def similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) whose full sets are similar; ``sets`` has set_id and words (hashes)."""
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,11 +253,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     def could_match(a: Column, b: Column) -> Column:
         return 100 * F.least(a, b) >= SIMILARITY * F.greatest(a, b)
 
-    def look_alike(a: Column, b: Column) -> Column:
-        return sum(F.bit_count(F.get(a, i).bitwiseXOR(F.get(b, i))) for i in range(PRINT_BITS // 64)) <= MOST_BITS
-
-    prints = chosen.select(F.col("set_id").alias("node"), "print")
-    groups = groups_of(link_buckets(members, confirm, could_match, prints, look_alike))
+    prints = chosen.select(F.col("set_id").alias("node"), "print", "bands")
+    groups = groups_of(link_buckets(members, confirm, could_match, lambda rest: alike_pairs(rest, prints)))
     linked = rows.select("doc_id", "n_shingles", "set_id", "text_key").join(
         groups, (F.col("set_id") == F.col("node")) & (F.col("n_shingles") > 0), "left").withColumn(
         "root", F.coalesce("root", "set_id"))
