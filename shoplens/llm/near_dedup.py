@@ -31,8 +31,8 @@ SHINGLE = 5
 SIMILARITY = 75  # percent of the union that two sets share
 BANDS, ROWS = 80, 7
 # Four bits of each coordinate make a fingerprint. At the threshold 131 of the 560 differ on average, with a standard
-# deviation of 10; more than 165 differ in about 1 of 3,000 such pairs, and in half of the pairs with a similarity of 0.69.
-MOST_DIFFERENT = 165
+# deviation of 10; more than 180 differ in 1 of 900,000 such pairs, and in half of the pairs with a similarity of 0.66.
+MOST_DIFFERENT = 180
 BLOCK = 1024  # rows of a bucket that are compared at once with each other, or with another block
 AT_ONCE = 1 << 16  # hash values in work at a time, so they stay in the processor's cache
 
