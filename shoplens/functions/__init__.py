@@ -1,26 +1 @@
 """Column expressions shared by batch and streaming jobs (all JVM-side)."""
-
-from shoplens.functions.json import (
-    field_kind,
-    field_text,
-    is_json_object,
-    json_text,
-    parse_json_object,
-)
-from shoplens.functions.numbers import percent_change, percent_one_decimal, round_money, to_money
-from shoplens.functions.text import (
-    HAN_OR_WORD_PATTERN,
-    form_field,
-    mask_phone,
-    snake_to_camel,
-    snake_to_camel_name,
-    tokens,
-)
-from shoplens.functions.time import days_before, epoch_time_parts, text_time_parts
-
-__all__ = [
-    "HAN_OR_WORD_PATTERN", "days_before", "epoch_time_parts", "field_kind", "field_text",
-    "form_field", "is_json_object", "json_text", "mask_phone", "parse_json_object", "percent_change",
-    "percent_one_decimal", "round_money", "snake_to_camel", "snake_to_camel_name", "text_time_parts",
-    "to_money", "tokens",
-]

@@ -1,13 +1,2 @@
 """Readers for the raw inputs: bus topics, collector requests, the change feed,
 the warehouse sale table, and the serving tables the jobs write."""
-
-from shoplens.sources.tables import read_table, stream_table, table_path
-from shoplens.sources.topics import read_topic, stream_topic
-from shoplens.sources.changelog import read_change_log
-from shoplens.sources.collector import read_collector_requests
-from shoplens.sources.warehouse import read_sale_day, read_sales
-
-__all__ = [
-    "read_change_log", "read_collector_requests", "read_sale_day", "read_sales", "read_table",
-    "read_topic", "stream_table", "stream_topic", "table_path",
-]
