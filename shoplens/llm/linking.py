@@ -1,11 +1,11 @@
 """Linking rows that share a bucket, and the groups that links form.
 
 Locality-sensitive hashing puts similar items into a common bucket. Comparing
-all pairs of a bucket would take time with the square of its size, so in a few
-rounds each group (at first, each item) is compared with one central item of
-its buckets only; that joins nearly all near copies. Pairs are then formed
-between items of a bucket that are still in different groups, and no such pair
-is left out. Everything stays in tables; nothing is collected.
+all pairs of a bucket would take time with the square of its size, so each item
+is first compared with the central item of one of its buckets; that joins most
+near copies. Pairs are then formed between items of a bucket that are still in
+different groups, and no such pair is left out. Everything stays in tables;
+nothing is collected.
 """
 
 from __future__ import annotations
@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 
 from shoplens.llm.corpus import stored
 
-ROUNDS = 3  # of comparisons with central items, before all remaining pairs are compared
-
 
 def groups_of(links: DataFrame) -> DataFrame:
     """node and root (the smallest node reachable) for every node of ``links`` (a, b).
@@ -58,30 +56,32 @@ def link_buckets(members: DataFrame, confirm: Callable[[DataFrame], DataFrame],
     forms the remaining pairs: it takes bucket, node, mark and root, and
     returns pairs (a, b) with different roots.
     """
-    busy = members.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high")
-    shared = stored(members.join(busy.select("bucket"), "bucket"), "buckets")
-    placed, tested, links = shared.withColumn("root", F.col("node")), None, None
-    for _ in range(ROUNDS):
-        central = placed.groupBy("bucket").agg(F.min(F.struct("root", "node", "mark")).alias("hub"))
-        near = (placed.join(central, "bucket")
-                .where((F.col("root") != F.col("hub.root")) & could_match(F.col("mark"), F.col("hub.mark")))
-                .groupBy(F.col("node").alias("a"), F.col("hub.node").alias("b")).agg(F.count("*").alias("common")))
-        if tested is not None:
-            near = near.join(tested, ["a", "b"], "left_anti")
-        # The more buckets two items share, the more similar they are: each item tries its best pair.
-        best = stored(near.groupBy("a").agg(F.max(F.struct("common", "b")).alias("best")).select("a", "best.b"), "pairs")
-        if best.isEmpty():  # nothing is left to compare
-            break
-        tested = best if tested is None else tested.unionByName(best)
-        found = stored(confirm(best), "links")
-        links = found if links is None else links.unionByName(found)
-        placed = shared.join(groups_of(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
-    else:
-        mixed = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-        rest = stored(placed.join(mixed.select("bucket"), "bucket"), "buckets")
-        pairs = compare(rest) if compare else pairs_in_buckets(rest, could_match)
-        return links.unionByName(stored(confirm(stored(pairs, "pairs")), "links"))
-    return links if links is not None else members.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
+    central = members.groupBy("bucket").agg(
+        F.min(F.struct("node", "mark")).alias("hub"), F.max("node").alias("high")).where("hub.node != high")
+    shared = stored(members.join(central.select("bucket", "hub"), "bucket"), "buckets")
+    near = shared.where((F.col("node") != F.col("hub.node")) & could_match(F.col("mark"), F.col("hub.mark"))).groupBy(
+        F.col("node").alias("a"), F.col("hub.node").alias("b")).agg(F.count("*").alias("common"))
+    # The more buckets two items share, the more similar they are: each item tries its best pair.
+    best = near.groupBy("a").agg(F.max(F.struct("common", "b")).alias("best")).select("a", "best.b")
+    links = stored(confirm(stored(best, "pairs")), "links")
+    placed = shared.select("bucket", "node", "mark").join(
+        highest(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    mixed = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
+    rest = stored(placed.join(mixed.select("bucket"), "bucket"), "buckets")
+    pairs = compare(rest) if compare else pairs_in_buckets(rest, could_match)
+    return links.unionByName(stored(confirm(stored(pairs, "pairs")), "links"))
+
+
+def highest(links: DataFrame) -> DataFrame:
+    """node and root for links (a, b) that lead each a to one smaller b, followed up to eight links far.
+
+    A longer chain gets several roots, which costs comparisons but loses nothing.
+    """
+    now = links.select(F.col("a").alias("node"), F.col("b").alias("root"))
+    for _ in range(3):
+        onward = now.select(F.col("node").alias("root"), F.col("root").alias("next"))
+        now = stored(now.join(onward, "root", "left").select("node", F.coalesce("next", "root").alias("root")), "roots")
+    return now
 
 
 def pairs_in_buckets(rest: DataFrame, could_match: Callable[[Column, Column], Column]) -> DataFrame:

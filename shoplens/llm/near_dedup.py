@@ -33,6 +33,9 @@ BANDS, ROWS = 80, 7
 # Four bits of each coordinate make a fingerprint. At the threshold 131 of the 560 differ on average, with a standard
 # deviation of 10; more than 180 differ in 1 of 900,000 such pairs, and in half of the pairs with a similarity of 0.66.
 MOST_DIFFERENT = 180
+# The smallest members of each set are a sample of it, and the whole set if it has no more. Two samples tell how similar
+# the sets are up to SLACK standard deviations, so pairs just below the threshold needn't be compared on full sets.
+SAMPLE, SLACK = 512, 5
 BLOCK = 1024  # rows of a bucket that are compared at once with each other, or with another block
 AT_ONCE = 1 << 16  # hash values in work at a time, so they stay in the processor's cache
 
@@ -103,16 +106,45 @@ def differences(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.bitwise_count(differ & np.uint64(0x1111111111111111)).sum(axis=1, dtype=np.int64)
 
 
+def sample(own: np.ndarray) -> np.ndarray:
+    """The smallest members of a set after scrambling, in ascending order."""
+    return np.sort((mixed(own ^ FACTORS[6]) >> np.uint64(32)).astype(np.uint32))[:SAMPLE]
+
+
+def alike_samples(own: np.ndarray, others: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the sets sampled in ``others`` may reach the threshold with the one sampled in ``own``, and which surely do.
+
+    Both samples hold all members of their sets up to some value, and are
+    compared up to there. If both are whole, the answer is sure.
+    """
+    lengths = np.array([len(x) for x in others])
+    members = np.concatenate(others)
+    starts = np.concatenate([[0], np.cumsum(lengths)[:-1]])
+    cut = np.where(lengths == SAMPLE, members[starts + lengths - 1], np.uint32(0xFFFFFFFF))
+    if len(own) == SAMPLE:
+        cut = np.minimum(cut, own[-1])
+    inside = members <= np.repeat(cut, lengths)
+    place = np.searchsorted(own, members)
+    common = inside & (own[np.minimum(place, len(own) - 1)] == members)
+    n_common = np.add.reduceat(common, starts, dtype=np.int64)
+    union = np.searchsorted(own, cut, side="right") + np.add.reduceat(inside, starts, dtype=np.int64) - n_common
+    whole = (lengths < SAMPLE) & (len(own) < SAMPLE)
+    share = SIMILARITY / 100
+    slack = np.where(whole, 0, SLACK * np.sqrt(share * (1 - share) * union))
+    alike = n_common >= share * union - slack
+    return alike, alike & whole
+
+
 def word_hashes():
     """Hashes of a text's words after lower-casing A-Z."""
     return F.transform(words(lower_ascii(whole_text())), lambda word: F.xxhash64(word))
 
 
 def sketches(docs: DataFrame) -> DataFrame:
-    """doc_id, text_key (of the text), n_shingles, set_id (of the set), bands and print (a fingerprint)."""
+    """doc_id, text_key (of the text), n_shingles, set_id (of the set), bands, print (a fingerprint), sample."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts, ids, bands, prints = [], [], [], []
+            counts, ids, bands, prints, samples = [], [], [], [], []
             for row in batch.column("words"):
                 own = shingles(row.values.to_numpy(zero_copy_only=False))
                 counts.append(len(own))
@@ -122,29 +154,33 @@ def sketches(docs: DataFrame) -> DataFrame:
                 coordinates = signature(own) if len(own) else None
                 bands.append([] if coordinates is None else band_hashes(coordinates))
                 prints.append([] if coordinates is None else fingerprint(coordinates))
+                samples.append(sample(own).view(np.int32))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("text_key"), pa.array(counts, pa.int64()),
                  pa.array(ids, pa.int64()), pa.array(bands, pa.list_(pa.int64())),
-                 pa.array(prints, pa.list_(pa.int64()))],
-                names=["doc_id", "text_key", "n_shingles", "set_id", "bands", "print"])
+                 pa.array(prints, pa.list_(pa.int64())), pa.array(samples, pa.list_(pa.int32()))],
+                names=["doc_id", "text_key", "n_shingles", "set_id", "bands", "print", "sample"])
 
     own = docs.select(F.col("doc_id").cast("bigint"), F.xxhash64(whole_text()).alias("text_key"),
                       word_hashes().alias("words"))
     return own.mapInArrow(sketch, "doc_id bigint, text_key bigint, n_shingles bigint, set_id bigint, bands array<bigint>, "
-                          "print array<bigint>")
+                          "print array<bigint>, sample array<int>")
 
 
-def alike_in_unit(bucket: int, sizes: np.ndarray, roots: np.ndarray, blocks: np.ndarray, prints: np.ndarray,
-                  bands: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of the pairs of a unit that look alike and have no earlier bucket in common.
+def alike_in_unit(bucket: int, across: bool, sizes: np.ndarray, roots: np.ndarray, blocks: np.ndarray, prints: np.ndarray,
+                  bands: np.ndarray, samples: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of pairs that connect the sets of a unit that look alike.
 
-    A unit holds one or two blocks of a bucket; with two, only pairs across them count.
+    A unit holds one or two blocks of a bucket; with two, only pairs across
+    them count. Pairs with an earlier bucket in common are left to that. A pair
+    is not needed if sure pairs already connect its sets, so a unit of near
+    copies gives fewer pairs than it has sets.
     """
     possible = (roots[:, None] < roots) & (100 * sizes[:, None] >= SIMILARITY * sizes) & (
         100 * sizes >= SIMILARITY * sizes[:, None])
-    if blocks.min() != blocks.max():
+    if across:
         possible &= blocks[:, None] != blocks
-    found = []
+    found, groups = [], roots.copy()
     a, b = np.nonzero(possible)
     for start in range(0, len(a), AT_ONCE):
         x, y = a[start:start + AT_ONCE], b[start:start + AT_ONCE]
@@ -152,12 +188,22 @@ def alike_in_unit(bucket: int, sizes: np.ndarray, roots: np.ndarray, blocks: np.
         x, y = x[alike], y[alike]
         first = (bands[x] == bands[y]).argmax(axis=1)
         here = bands[x, first] == bucket
-        found.append((x[here], y[here]))
-    return tuple(np.concatenate(side) for side in zip(*found)) if found else (a, b)
+        x, y = x[here], y[here]
+        for one in np.unique(x):  # x ascends
+            others = y[slice(*np.searchsorted(x, [one, one + 1]))]
+            others = others[groups[others] != groups[one]]
+            if not len(others):
+                continue
+            alike, sure = alike_samples(samples[one], [samples[i] for i in others])
+            joined, at = np.unique(groups[others[sure]], return_index=True)
+            groups[np.isin(groups, joined)] = groups[one]
+            needed = np.concatenate([others[sure][at], others[alike & ~sure]])
+            found.append((np.full(len(needed), one), needed))
+    return tuple(np.concatenate(side) for side in zip(*found)) if found else (a[:0], b[:0])
 
 
 def alike_pairs(rest: DataFrame, prints: DataFrame) -> DataFrame:
-    """Pairs (a, b) of sets that share a bucket, have different roots and similar fingerprints.
+    """Pairs (a, b) that connect the sets which share a bucket, have different roots and look alike.
 
     Each pair comes once. A large bucket is cut into blocks, and each pair of
     blocks is a unit of work of its own, so no task holds a whole bucket.
@@ -171,14 +217,16 @@ def alike_pairs(rest: DataFrame, prints: DataFrame) -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def pairs(table: pa.Table, starts: np.ndarray) -> pa.RecordBatch:
-            bucket, nodes, sizes, roots, blocks = (
-                table.column(x).to_numpy() for x in ("bucket", "node", "mark", "root", "block"))
+            bucket, low, high, nodes, sizes, roots, blocks = (
+                table.column(x).to_numpy() for x in ("bucket", "low", "high", "node", "mark", "root", "block"))
             prints, bands = (table.column(x).combine_chunks().flatten().to_numpy().reshape(len(table), -1)
                              for x in ("print", "bands"))
+            samples = [x.values.to_numpy().view(np.uint32) for x in table.column("sample").combine_chunks()]
             found = [(nodes[:0], nodes[:0])]
             for start, end in zip(starts, starts[1:]):
                 own = slice(start, end)
-                a, b = alike_in_unit(bucket[start], sizes[own], roots[own], blocks[own], prints[own], bands[own])
+                a, b = alike_in_unit(bucket[start], low[start] != high[start], sizes[own], roots[own], blocks[own],
+                                     prints[own], bands[own], samples[own])
                 found.append((nodes[own][a], nodes[own][b]))
             return pa.RecordBatch.from_arrays([pa.array(np.concatenate(side)) for side in zip(*found)], names=["a", "b"])
 
@@ -235,10 +283,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     apart. An empty table gives no rows; other columns are ignored.
     """
     rows = stored(sketches(docs), "sketches")
-    classes = rows.where("n_shingles > 0").groupBy("set_id").agg(
-        F.min("text_key").alias("text_key"), F.min("n_shingles").alias("size"))
-    chosen = rows.where("n_shingles > 0").join(classes, ["set_id", "text_key"]).dropDuplicates(["set_id"])
-    members = chosen.select(F.explode("bands").alias("bucket"), F.col("set_id").alias("node"), F.col("size").alias("mark"))
+    filled = rows.where("n_shingles > 0")
+    classes = filled.groupBy("set_id").agg(F.min("text_key").alias("text_key"))
+    # Equal sets have equal sketches, so any row will do.
+    chosen = filled.groupBy(F.col("set_id").alias("node")).agg(
+        *[F.any_value(x).alias(x) for x in ("n_shingles", "bands", "print", "sample")])
+    members = chosen.select(F.explode("bands").alias("bucket"), "node", F.col("n_shingles").alias("mark"))
 
     def confirm(pairs: DataFrame) -> DataFrame:
         # Stored, so that Spark knows its size and can send a short list to the documents instead of moving them.
@@ -253,7 +303,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     def could_match(a: Column, b: Column) -> Column:
         return 100 * F.least(a, b) >= SIMILARITY * F.greatest(a, b)
 
-    prints = chosen.select(F.col("set_id").alias("node"), "print", "bands")
+    prints = chosen.select("node", "print", "bands", "sample")
     groups = groups_of(link_buckets(members, confirm, could_match, lambda rest: alike_pairs(rest, prints)))
     linked = rows.select("doc_id", "n_shingles", "set_id", "text_key").join(
         groups, (F.col("set_id") == F.col("node")) & (F.col("n_shingles") > 0), "left").withColumn(
