@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 def parse_json_object(text: Column | str) -> Column:
     """Variant of ``text`` when it is one JSON object and nothing else, else null.
 
-    The parser ignores what follows a complete value. Inside an array, with a
-    0 after it, only a lone object leaves the 0 in second place.
+    The parser ignores what follows a complete value. Inside an array, with the
+    text's own hash after it, only a lone object leaves the hash in second place.
     """
     text = F.col(text) if isinstance(text, str) else text
-    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
+    mark = F.xxhash64(text)
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
     first = F.try_variant_get(listed, "$[0]", "variant")
-    alone = F.schema_of_variant(F.try_variant_get(listed, "$[1]", "variant")) == "BIGINT"
+    alone = F.try_variant_get(listed, "$[1]", "bigint") == mark
     return F.when(text.rlike(r"^[ \t\r\n]*\{") & F.coalesce(alone, F.lit(False)), first)
 
 

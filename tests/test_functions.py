@@ -7,6 +7,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from shoplens.functions.json import parse_json_object
 from shoplens.functions.numbers import percent_change, percent_one_decimal
 from shoplens.functions.text import form_field, mask_phone, snake_to_camel_name, tokens
 from shoplens.functions.time import days_before, epoch_time_parts, text_time_parts
@@ -138,3 +139,11 @@ def test_repeated_json_key_keeps_the_last_value(spark):
                                "msg_id bigint, ktime timestamp, value string")
     row = decode_startups(df).first()
     assert (row.reason, row.mid) == (None, "b")
+
+
+def test_only_a_lone_json_object_parses(spark):
+    texts = {'{"a":1}': True, ' {"a":{"b":[1,2]}} \n': True, "{}": True, "{} xyz": False, '{}{"b': False,
+             "{},0] text": False, '{"a":1},{"b":2}': False, "[1]": False, "": False, None: False}
+    rows = spark.createDataFrame([(text,) for text in texts], "value string")
+    parsed = rows.select("value", parse_json_object("value").isNotNull().alias("is_object")).collect()
+    assert {row.value: row.is_object for row in parsed} == texts
