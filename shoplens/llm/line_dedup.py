@@ -27,12 +27,13 @@ LEAST_LENGTH = 25  # characters; shorter lines always stay
 MOST_BITS = 14  # by which the hashes of similar lines differ
 MOST_EDITS = 0.1  # of the longer line's characters
 EDIT_LIMIT = 200  # and never more than this, which also bounds the work on very long lines
+SPACES = "".join(x for x in map(chr, range(0x3001)) if x.isspace())
 
 
 def placed_lines(docs: DataFrame) -> DataFrame:
     """doc_id, key, at, line (normalised) and line_key of every line that is long enough."""
     lines = docs.select("doc_id", row_key().alias("key"), F.posexplode(F.split(whole_text(), "\n")).alias("at", "raw"))
-    return (lines.select("doc_id", "key", "at", F.lower(F.trim("raw")).alias("line"))
+    return (lines.select("doc_id", "key", "at", F.lower(F.trim("raw", F.lit(SPACES))).alias("line"))
             .where(F.length("line") >= LEAST_LENGTH).withColumn("line_key", F.xxhash64("line")))
 
 
