@@ -1,22 +1,21 @@
 """Repeated and nearly repeated lines, kept once in the whole corpus.
 
-Lines are normalised (lower case, no white space around them). Each distinct
-line gets a 64-bit SimHash of its word pairs; single words would not do, since
-the most frequent ones make all lines alike. Two hashes that differ in at most
-two bits agree in at least two of four 16-bit blocks, so lines meet in buckets
-named by two blocks. If their hashes are close, they are compared by edit
-distance, and of each group that the matches connect, the first occurrence
-stays.
+Lines are normalised (lower case, no white space around them). Two lines are
+near copies when at most a tenth of the longer one's characters has to be
+edited. Edits leave some runs of ten characters as they were, so
+each distinct line is put into buckets named by the twelve of its runs that
+have the smallest hashes. Near copies that differ by as many edits as allowed,
+at random places, share such a run in more than 90% of cases, and those with
+fewer edits more often. Lines that met at about the same place are compared by
+edit distance, and of each group that the matches connect, the first
+occurrence stays.
 
 All of it is column expressions. Lines travel as hashes; their text is only
-shuffled to compute SimHashes and to compare lines that met.
+shuffled to find their runs and to compare lines that met.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,9 +23,11 @@ from shoplens.llm.corpus import let, row_key, stored, whole_text
 from shoplens.llm.linking import groups_of, link_buckets
 
 LEAST_LENGTH = 25  # characters; shorter lines always stay
-MOST_BITS = 14  # by which the hashes of similar lines differ
 MOST_EDITS = 0.1  # of the longer line's characters
-EDIT_LIMIT = 200  # and never more than this, which also bounds the work on very long lines
+EDIT_LIMIT = 200  # and never more than this
+RUN = 10  # characters
+RUNS = 12  # of each line, by which it meets others
+PLACE_BITS = 24  # of a 64-bit number that holds a run's hash and, below it, its place
 SPACES = "".join(x for x in map(chr, range(0x3001)) if x.isspace())
 
 
@@ -37,46 +38,48 @@ def placed_lines(docs: DataFrame) -> DataFrame:
             .where(F.length("line") >= LEAST_LENGTH).withColumn("line_key", F.xxhash64("line")))
 
 
-def simhashes(lines: DataFrame) -> DataFrame:
-    """node (line_key) and mark (SimHash) of each distinct line.
+def chosen_runs(line: Column) -> Column:
+    """The runs of a line that have the smallest hashes, each as one number: its hash, then its place."""
+    def run_hash(x: Column) -> Column:
+        return F.shiftright(x, PLACE_BITS)
 
-    A bit is set when it is set in more than half of the pair hashes. Each sum
-    counts two bits, one in either half of a 64-bit number.
-    """
-    halves = F.lit((1 << 32) + 1)
-    pairs = let(F.split("line", " "), lambda x: F.transform(x, lambda word, i: F.xxhash64(word, F.get(x, i + 1))))
-    word = lines.dropDuplicates(["line_key"]).select("line_key", F.explode(pairs).alias("hash"))
-    counted = word.groupBy("line_key").agg(F.count("*").alias("n"), *[
-        F.sum(F.shiftrightunsigned("hash", i).bitwiseAND(halves)).alias(f"bits_{i}") for i in range(32)])
+    def first_of_each(x: Column) -> Column:
+        return F.filter(x, lambda value, i: (i == 0) | (run_hash(value) != run_hash(F.get(x, i - 1))))
 
-    def bit(count: Column, place: int) -> Column:
-        value = 1 << place
-        return F.when(2 * count > F.col("n"), F.lit(value - (1 << 64) if place == 63 else value)).otherwise(F.lit(0))
+    runs = F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{RUN}}}))"), F.lit(1))
+    numbers = F.sort_array(F.transform(runs, lambda run, i: F.shiftleft(
+        run_hash(F.xxhash64(run)), PLACE_BITS).bitwiseOR(i.cast("bigint"))))
+    # Only a line that repeats itself has to be searched further than its first few numbers.
+    return let(numbers, lambda x: let(first_of_each(F.slice(x, 1, RUNS)), lambda few: F.when(
+        F.size(few) == F.least(F.size(x), F.lit(RUNS)), few).otherwise(F.slice(first_of_each(x), 1, RUNS))))
 
-    bits = [bit(F.col(f"bits_{i}").bitwiseAND(F.lit((1 << 32) - 1)), i) for i in range(32)] + [
-        bit(F.shiftrightunsigned(f"bits_{i}", 32), i + 32) for i in range(32)]
-    return counted.select(F.col("line_key").alias("node"), reduce(Column.bitwiseOR, bits).alias("mark"))
+
+def line_buckets(docs: DataFrame) -> DataFrame:
+    """bucket, node (line_key) and mark (characters before and after the common run) of each distinct line."""
+    lines = placed_lines(docs).select("line_key", "line").dropDuplicates(["line_key"])
+    runs = lines.select("line_key", F.length("line").alias("n"), F.explode(chosen_runs(F.col("line"))).alias("run"))
+    before = F.col("run").bitwiseAND(F.lit((1 << PLACE_BITS) - 1)).cast("int")
+    return runs.select(F.shiftright("run", PLACE_BITS).alias("bucket"), F.col("line_key").alias("node"), F.struct(
+        before.alias("before"), (F.col("n") - before).alias("after")).alias("mark"))
 
 
 def line_groups(docs: DataFrame) -> DataFrame:
     """node (line_key) and root for lines that have near copies."""
-    blocks = [F.shiftrightunsigned("mark", 16 * i).bitwiseAND(F.lit(0xFFFF)) for i in range(4)]
-    buckets = [F.xxhash64(F.lit(n), *pair) for n, pair in enumerate(combinations(blocks, 2))]
-    members = simhashes(placed_lines(docs)).select(F.explode(F.array(*buckets)).alias("bucket"), "node", "mark")
-
     def confirm(pairs: DataFrame) -> DataFrame:
         needed = stored(pairs.select(F.explode(F.array("a", "b")).alias("line_key")).distinct(), "needed-lines")
         texts = placed_lines(docs).join(needed, "line_key").groupBy("line_key").agg(F.any_value("line").alias("line"))
         a, b = (texts.select(F.col("line_key").alias(x), F.col("line").alias(f"line_{x}")) for x in "ab")
-        # The edit distance is -1 beyond the limit, which also ends the comparison early.
+        # The edit distance is -1 beyond the limit, which also keeps the comparison near the diagonal.
         allowed = f"cast(least({EDIT_LIMIT}, {MOST_EDITS} * greatest(length(line_a), length(line_b))) as int)"
         return pairs.join(a, "a").join(b, "b").where(
             f"levenshtein(line_a, line_b, {allowed}) >= 0").select("a", "b")
 
     def could_match(a: Column, b: Column) -> Column:
-        return F.bit_count(a.bitwiseXOR(b)) <= MOST_BITS
+        """Bringing the common run to the same place takes no more edits than allowed."""
+        moved = F.abs(a["before"] - b["before"]) + F.abs(a["after"] - b["after"])
+        return moved <= MOST_EDITS * F.greatest(a["before"] + a["after"], b["before"] + b["after"])
 
-    return groups_of(link_buckets(members, confirm, could_match))
+    return groups_of(link_buckets(stored(line_buckets(docs), "line-runs"), confirm, could_match))
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
