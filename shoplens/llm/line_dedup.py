@@ -2,7 +2,7 @@
 
 Lines are normalised (lower case, no white space around them). Two lines are
 near copies when at most a tenth of the longer one's characters has to be
-edited. Edits leave some runs of ten characters as they were, so
+edited, at any length. Edits leave some runs of ten characters as they were, so
 each distinct line is put into buckets named by the twelve of its runs that
 have the smallest hashes. Near copies that differ by as many edits as allowed,
 at random places, share such a run in more than 90% of cases, and those with
@@ -24,7 +24,6 @@ from shoplens.llm.linking import groups_of, link_buckets
 
 LEAST_LENGTH = 25  # characters; shorter lines always stay
 MOST_EDITS = 0.1  # of the longer line's characters
-EDIT_LIMIT = 200  # and never more than this
 RUN = 10  # characters
 RUNS = 12  # of each line, by which it meets others
 PLACE_BITS = 24  # of a 64-bit number that holds a run's hash and, below it, its place
@@ -70,7 +69,7 @@ def line_groups(docs: DataFrame) -> DataFrame:
         texts = placed_lines(docs).join(needed, "line_key").groupBy("line_key").agg(F.any_value("line").alias("line"))
         a, b = (texts.select(F.col("line_key").alias(x), F.col("line").alias(f"line_{x}")) for x in "ab")
         # The edit distance is -1 beyond the limit, which also keeps the comparison near the diagonal.
-        allowed = f"cast(least({EDIT_LIMIT}, {MOST_EDITS} * greatest(length(line_a), length(line_b))) as int)"
+        allowed = f"cast({MOST_EDITS} * greatest(length(line_a), length(line_b)) as int)"
         return pairs.join(a, "a").join(b, "b").where(
             f"levenshtein(line_a, line_b, {allowed}) >= 0").select("a", "b")
 
