@@ -3,8 +3,10 @@
 Text statistics become signals. For each language and source a mergeable
 quantile sketch (KLL) of every signal is built, so the thresholds are right
 for that group's own style instead of being fixed for the whole corpus. A
-document is dropped when a signal lies far above what its group shows. All of
-it is column expressions: the documents are read once, and only their
+document is dropped when a signal lies far above what its group shows. How far
+is also bounded by the spread in its language and in the whole corpus, so a
+group with much junk doesn't widen its own limits, and small groups are judged
+by their language or the corpus. All of it is column expressions: the documents are read once, and only their
 statistics are shuffled.
 """
 
@@ -23,6 +25,7 @@ SIGNALS = {"symbol_share": 0.05, "capital_share": 0.30, "mark_share": 0.10, "rep
            "dup_line_share": 0.50}
 # How many times the distance between median and upper quartile a value may lie above the median.
 FAR_OUT = 8.0
+SMALL = 100  # documents; a smaller group has no thresholds of its own
 SKETCH_K = 400  # accuracy of the sketches: ranks within about 0.7%
 
 
@@ -73,16 +76,33 @@ def with_signals(statistics: DataFrame) -> DataFrame:
         "dup_line_share": share("n_dup_lines", "n_lines")})
 
 
+def spreads(signals: DataFrame, level: str, *by: str) -> DataFrame:
+    """``by`` with one struct, ``level``: n, and the median and spread (to the upper quartile) of each signal."""
+    sketches = signals.groupBy(*by).agg(
+        F.count("*").alias("n"), *[F.kll_sketch_agg_double(name, F.lit(SKETCH_K)).alias(name) for name in SIGNALS])
+
+    def middle(name: str) -> Column:
+        median, upper = (F.kll_sketch_get_quantile_double(name, F.lit(rank)) for rank in (0.5, 0.75))
+        return F.struct(median.alias("median"), (upper - median).alias("spread")).alias(name)
+
+    return sketches.select(*by, F.struct("n", *[middle(name) for name in SIGNALS]).alias(level))
+
+
 def thresholds(signals: DataFrame, far_out: float = FAR_OUT) -> DataFrame:
     """The highest value allowed of each signal (``most_<signal>``) for every lang and source."""
-    sketches = signals.groupBy("lang", "source").agg(
-        *[F.kll_sketch_agg_double(name, F.lit(SKETCH_K)).alias(name) for name in SIGNALS])
+    languages = spreads(signals, "language", "lang").withColumnRenamed("lang", "of_lang")
+    levels = spreads(signals, "own", "lang", "source").join(
+        F.broadcast(languages), F.col("lang").eqNullSafe(F.col("of_lang"))).crossJoin(F.broadcast(spreads(signals, "corpus")))
 
     def highest(name: str, least: float) -> Column:
-        median, upper = (F.kll_sketch_get_quantile_double(name, F.lit(rank)) for rank in (0.5, 0.75))
-        return median + F.greatest((upper - median) * far_out, F.lit(least))
-
-    return sketches.select("lang", "source", *[highest(*x).alias(f"most_{x[0]}") for x in SIGNALS.items()])
+        own, language, corpus = (F.col(f"{level}.{name}") for level in ("own", "language", "corpus"))
+        large, large_language = (F.col(f"{level}.n") >= SMALL for level in ("own", "language"))
+        median = F.when(large, own["median"]).when(large_language, language["median"]).otherwise(corpus["median"])
+        # least() skips nulls, so levels that are too small don't count.
+        spread = F.least(F.when(large, own["spread"]), F.when(large_language, language["spread"]), corpus["spread"])
+        return median + F.greatest(spread * far_out, F.lit(least))
+
+    return levels.select("lang", "source", *[highest(*x).alias(f"most_{x[0]}") for x in SIGNALS.items()])
 
 
 def judge(docs: DataFrame, far_out: float = FAR_OUT) -> DataFrame:
