@@ -87,7 +87,8 @@ class WordEncoder:
             bare = word.rstrip(MARKS)
             mark = word[len(bare):] if bare and bare[-1].isalnum() else ""
             bare = word[:len(word) - len(mark)]
-            parts[word] = (bare.lower() if bare.isascii() else bare, mark)
+            # Special tokens such as <|endoftext|> are only found in their own case.
+            parts[word] = (bare.lower() if bare.isascii() and "<|" not in bare else bare, mark)
         missing = list({part for pair in parts.values() for part in pair if part not in self.cache})
         for part, coded in zip(missing, self.tokenizer.encode_batch_fast(missing, add_special_tokens=False)):
             self.cache[part] = np.array(coded.ids, dtype="<u4").tobytes()
