@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.llm import (exact_dedup, line_dedup, mixing, near_dedup, page_text, piece_encoding, quality_ranking,
-                          quality_rules, secret_scan, token_store)
+                          quality_rules, secret_scan, token_store, toxicity)
 from shoplens.llm.corpus import read
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -61,3 +61,7 @@ def unique_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def main_texts(spark: SparkSession, folder: str) -> DataFrame:
     return page_text.page_report(read(spark, folder, "pages"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    return toxicity.toxicity_report(read(spark, folder, "documents"), read(spark, folder, "labels"))
