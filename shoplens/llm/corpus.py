@@ -53,3 +53,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def row_key() -> Column:
     """Tells documents apart whose doc_id repeats; equal rows share a key."""
     return F.xxhash64(F.col("doc_id"), F.col("text"), F.col("source"))
+
+
+def spare_name(df: DataFrame, name: str) -> str:
+    """``name``, or a longer one if ``df`` has such a column already."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

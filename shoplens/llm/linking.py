@@ -56,11 +56,13 @@ def link_buckets(members: DataFrame, confirm: Callable[[DataFrame], DataFrame],
     forms the remaining pairs: it takes bucket, node, mark and root, and
     returns pairs (a, b) with different roots.
     """
-    central = members.groupBy("bucket").agg(
-        F.min(F.struct("node", "mark")).alias("hub"), F.max("node").alias("high")).where("hub.node != high")
-    shared = stored(members.join(central.select("bucket", "hub"), "bucket"), "buckets")
-    near = shared.where((F.col("node") != F.col("hub.node")) & could_match(F.col("mark"), F.col("hub.mark"))).groupBy(
-        F.col("node").alias("a"), F.col("hub.node").alias("b")).agg(F.count("*").alias("common"))
+    # Most buckets have one member. The first shuffle carries numbers only, to find the others.
+    shared = stored(members.groupBy("bucket").agg(F.min("node").alias("hub"), F.max("node").alias("high"))
+                    .where("hub != high").select("bucket", "hub"), "shared-buckets")
+    shared = stored(members.join(shared, "bucket").select("bucket", "node", "mark", "hub"), "buckets")
+    hubs = shared.where("node = hub").groupBy("hub").agg(F.any_value("mark").alias("hub_mark"))
+    near = shared.where("node != hub").join(hubs, "hub").where(could_match(F.col("mark"), F.col("hub_mark"))).groupBy(
+        F.col("node").alias("a"), F.col("hub").alias("b")).agg(F.count("*").alias("common"))
     # The more buckets two items share, the more similar they are: each item tries its best pair.
     best = near.groupBy("a").agg(F.max(F.struct("common", "b")).alias("best")).select("a", "best.b")
     links = stored(confirm(stored(best, "pairs")), "links")

@@ -141,30 +141,44 @@ def word_hashes():
 
 
 def sketches(docs: DataFrame) -> DataFrame:
-    """doc_id, text_key (of the text), n_shingles, set_id (of the set), bands, print (a fingerprint), sample."""
+    """doc_id, text_key (of the text), n_shingles, set_id (of the set) and bands."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts, ids, bands, prints, samples = [], [], [], [], []
+            counts, ids, bands = [], [], []
             for row in batch.column("words"):
                 own = shingles(row.values.to_numpy(zero_copy_only=False))
                 counts.append(len(own))
                 # Order doesn't matter to a sum, and each member is scrambled on its own.
                 total = mixed(own ^ FACTORS[5]).sum(dtype=np.uint64) + np.uint64(len(own))
                 ids.append(int(total.astype(np.int64)))
-                coordinates = signature(own) if len(own) else None
-                bands.append([] if coordinates is None else band_hashes(coordinates))
-                prints.append([] if coordinates is None else fingerprint(coordinates))
-                samples.append(sample(own).view(np.int32))
+                bands.append(band_hashes(signature(own)) if len(own) else [])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("text_key"), pa.array(counts, pa.int64()),
-                 pa.array(ids, pa.int64()), pa.array(bands, pa.list_(pa.int64())),
-                 pa.array(prints, pa.list_(pa.int64())), pa.array(samples, pa.list_(pa.int32()))],
-                names=["doc_id", "text_key", "n_shingles", "set_id", "bands", "print", "sample"])
+                 pa.array(ids, pa.int64()), pa.array(bands, pa.list_(pa.int64()))],
+                names=["doc_id", "text_key", "n_shingles", "set_id", "bands"])
 
     own = docs.select(F.col("doc_id").cast("bigint"), F.xxhash64(whole_text()).alias("text_key"),
                       word_hashes().alias("words"))
-    return own.mapInArrow(sketch, "doc_id bigint, text_key bigint, n_shingles bigint, set_id bigint, bands array<bigint>, "
-                          "print array<bigint>, sample array<int>")
+    return own.mapInArrow(sketch, "doc_id bigint, text_key bigint, n_shingles bigint, set_id bigint, bands array<bigint>")
+
+
+def close_sketches(sets: DataFrame) -> DataFrame:
+    """node, print (a fingerprint), bands and sample of each set, to compare sets closely; ``sets`` has set_id and words."""
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            prints, bands, samples = [], [], []
+            for row in batch.column("words"):
+                own = shingles(row.values.to_numpy(zero_copy_only=False))
+                coordinates = signature(own)
+                prints.append(fingerprint(coordinates))
+                bands.append(band_hashes(coordinates))
+                samples.append(sample(own).view(np.int32))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("set_id"), pa.array(prints, pa.list_(pa.int64())), pa.array(bands, pa.list_(pa.int64())),
+                 pa.array(samples, pa.list_(pa.int32()))], names=["node", "print", "bands", "sample"])
+
+    return sets.select("set_id", "words").mapInArrow(
+        sketch, "node bigint, print array<bigint>, bands array<bigint>, sample array<int>")
 
 
 def alike_in_unit(bucket: int, across: bool, sizes: np.ndarray, roots: np.ndarray, blocks: np.ndarray, prints: np.ndarray,
@@ -287,24 +301,28 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     classes = filled.groupBy("set_id").agg(F.min("text_key").alias("text_key"))
     # Equal sets have equal sketches, so any row will do.
     chosen = filled.groupBy(F.col("set_id").alias("node")).agg(
-        *[F.any_value(x).alias(x) for x in ("n_shingles", "bands", "print", "sample")])
+        F.any_value("n_shingles").alias("n_shingles"), F.any_value("bands").alias("bands"))
     members = chosen.select(F.explode("bands").alias("bucket"), "node", F.col("n_shingles").alias("mark"))
 
-    def confirm(pairs: DataFrame) -> DataFrame:
+    def words_of(set_ids: DataFrame) -> DataFrame:
+        """set_id and words of the sets."""
         # Stored, so that Spark knows its size and can send a short list to the documents instead of moving them.
-        needed = stored(pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-                        .join(classes, "set_id").select("set_id", "text_key"), "needed-sets")
+        needed = stored(set_ids.distinct().join(classes, "set_id").select("set_id", "text_key"), "needed-sets")
         # Copies of a text are merged before the shuffle.
-        sets = docs.select(whole_text().alias("text")).withColumn("text_key", F.xxhash64("text")).join(
+        return docs.select(whole_text().alias("text")).withColumn("text_key", F.xxhash64("text")).join(
             needed, "text_key").groupBy("set_id").agg(F.any_value("text").alias("text")).select(
             "set_id", word_hashes().alias("words"))
-        return similar_pairs(pairs, sets)
+
+    def confirm(pairs: DataFrame) -> DataFrame:
+        return similar_pairs(pairs, words_of(pairs.select(F.explode(F.array("a", "b")).alias("set_id"))))
+
+    def compare(rest: DataFrame) -> DataFrame:
+        return alike_pairs(rest, stored(close_sketches(words_of(rest.select(F.col("node").alias("set_id")))), "sketches"))
 
     def could_match(a: Column, b: Column) -> Column:
         return 100 * F.least(a, b) >= SIMILARITY * F.greatest(a, b)
 
-    prints = chosen.select("node", "print", "bands", "sample")
-    groups = groups_of(link_buckets(members, confirm, could_match, lambda rest: alike_pairs(rest, prints)))
+    groups = groups_of(link_buckets(members, confirm, could_match, compare))
     linked = rows.select("doc_id", "n_shingles", "set_id", "text_key").join(
         groups, (F.col("set_id") == F.col("node")) & (F.col("n_shingles") > 0), "left").withColumn(
         "root", F.coalesce("root", "set_id"))

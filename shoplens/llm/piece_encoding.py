@@ -2,8 +2,8 @@
 
 A merge-type model joins the best-scored pair of adjacent pieces, over and
 over. The same result can be found from left to right: take the longest piece
-that matches (found with an Aho-Corasick automaton), and accept it if
-it is compatible with the piece before, that is, if merging the two strings
+that matches (an Aho-Corasick automaton finds those of all positions in one
+pass), and accept it if it is compatible with the piece before, that is, if merging the two strings
 afresh gives back exactly these two pieces. Otherwise try the next shorter
 match, and if none is left, go back one piece. Positions from which the rest
 cannot be encoded are kept in a bitfield, so none is tried twice.
@@ -27,7 +27,7 @@ from shoplens.llm.corpus import whole_text
 
 SPACE = "▁"  # stands for a space in pieces
 CHUNK = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-CACHED_CHUNKS, CACHED_PAIRS, LONGEST_CACHED = 600_000, 1_000_000, 64
+CACHED_CHUNKS, CACHED_PAIRS, LONGEST_CACHED = 400_000, 300_000, 64
 
 
 class PieceEncoder:
@@ -51,18 +51,14 @@ class PieceEncoder:
         self.score = {piece: self.library.get_score(i) for piece, i in self.ids.items()}
         self.alphabet = {piece for piece in self.ids if len(piece) == 1}
         self.histories: dict[str, list[tuple[float, str, str]]] = {}
-        # Pieces that merging can build, the longest of them within each prefix of one, and the next shorter.
+        # Pieces that merging can build, and for each the longest other that it begins with.
         usable = {piece for piece in self.ids if self.history(piece)}
-        self.width = max(map(len, usable))
         self.matcher = ahocorasick.Automaton()
-        self.within: dict[str, str] = {"": ""}
+        self.shorter: dict[str, str] = {}
         for piece in usable:
             self.matcher.add_word(piece, len(piece))
-            for end in range(1, len(piece) + 1):
-                self.within.setdefault(piece[:end], "")
-        for prefix in sorted(self.within, key=len):
-            self.within[prefix] = prefix if prefix in usable else self.within[prefix[:-1]]
-        self.shorter = {piece: self.within[piece[:-1]] for piece in usable}
+            self.shorter[piece] = next((piece[:end] for end in range(len(piece) - 1, 0, -1) if piece[:end] in usable), "")
+        self.matcher.make_automaton()
         self.pairs: dict[tuple[str, str], bool] = {}
         self.chunks: dict[str, tuple[int, ...]] = {}
 
@@ -123,15 +119,18 @@ class PieceEncoder:
             else:
                 j += 1
 
-    def longest(self, chunk: str, at: int) -> str:
-        """The longest piece that matches at a position."""
-        window = chunk[at:at + self.width]
-        return self.within[window[:self.matcher.longest_prefix(window)]]
+    def longest(self, chunk: str) -> list[str]:
+        """The longest piece that matches at each position, from one pass of the automaton."""
+        found = [""] * len(chunk)
+        for end, length in self.matcher.iter(chunk):  # of one start, longer matches end later
+            found[end + 1 - length] = chunk[end + 1 - length:end + 1]
+        return found
 
     def split(self, chunk: str) -> list[str]:
         """The pieces of a chunk whose characters are all in the vocabulary."""
         taken: list[str] = []
-        failed, at, before, piece = bytearray(len(chunk) + 1), 0, "", self.longest(chunk, 0)
+        longest = self.longest(chunk)
+        failed, at, before, piece = bytearray(len(chunk) + 1), 0, "", longest[0]
         pairs, shorter = self.pairs, self.shorter
         while True:
             while piece:
@@ -146,7 +145,7 @@ class PieceEncoder:
                 taken.append(piece)
                 if end == len(chunk):
                     return taken
-                at, before, piece = end, piece, self.longest(chunk, end)
+                at, before, piece = end, piece, longest[end]
             else:
                 failed[at] = 1
                 at -= len(before)
@@ -182,6 +181,11 @@ class PieceEncoder:
             out += ids
         return out
 
+    def forget(self) -> None:
+        """Give back the memory of chunks and pairs seen; a Python worker may stay idle for long."""
+        self.chunks.clear()
+        self.pairs.clear()
+
     def decode(self, ids: list[int]) -> str:
         return self.library.decode(ids)
 
@@ -202,6 +206,7 @@ def encode(docs: DataFrame, model: str) -> DataFrame:
             ids = [encoder.encode(text) for text in batch.text]
             yield pd.DataFrame({"doc_id": batch.doc_id.astype("Int64"), "ids": ids,
                                 "decoded": [encoder.decode(x) for x in ids]})
+        encoder.forget()
 
     return (docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
             .mapInPandas(run, "doc_id bigint, ids array<int>, decoded string"))

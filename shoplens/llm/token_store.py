@@ -20,10 +20,10 @@ from __future__ import annotations
 
 import hashlib
 import os
-import zlib
+import struct
+import unicodedata
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -38,7 +38,7 @@ DICTIONARY_BYTES = 1 << 16
 PIECE_IDS = 1024  # ids in a training piece
 PIECES = 4000  # training pieces, those with the smallest hash
 SAMPLED_DOCUMENTS = 1000  # documents that training pieces come from, those with the smallest hash
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 250_000  # about 50 MB; the words before them are kept as well
 MARKS = ".,;:!?"  # tokenizers of words split these from a letter or digit before them
 
 BLOCKS = ("shard int, block int, dictionary string, doc_ids array<bigint>, counts array<bigint>, "
@@ -59,7 +59,9 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
+        # Words seen lately; when there are enough of them, they become the older ones, and those are dropped.
         self.cache: dict[str, bytes] = {"": b""}
+        self.older: dict[str, bytes] = {}
 
     @classmethod
     def of(cls, definition: str) -> "WordEncoder":
@@ -73,29 +75,48 @@ class WordEncoder:
     def encode(self, text: str) -> bytes:
         own = text.replace("\n", " ").split(" ")
         if new := {word for word in own if word not in self.cache}:
-            if len(self.cache) + 2 * len(new) > CACHED_WORDS:
-                self.cache = {"": b""}
-                new = {word for word in own if word}
-            self.learn(new)
+            known = {word: self.older[word] for word in new if word in self.older}
+            self.cache.update(known)
+            self.learn(new - known.keys())
         cache = self.cache
-        return b"".join([cache[word] for word in own])
+        ids = b"".join([cache[word] for word in own])
+        if len(cache) > CACHED_WORDS:
+            self.cache, self.older = {"": b""}, cache
+        return ids
 
     def learn(self, new: set[str]) -> None:
         """Add words to the cache. Words that differ in case or in a mark at their end are encoded once."""
         parts = {}
         for word in new:
             bare = word.rstrip(MARKS)
-            mark = word[len(bare):] if bare and bare[-1].isalnum() else ""
+            mark = word[len(bare):] if ends_in_letter(bare) else ""
             bare = word[:len(word) - len(mark)]
             # Special tokens such as <|endoftext|> are only found in their own case.
             parts[word] = (bare.lower() if bare.isascii() and "<|" not in bare else bare, mark)
-        missing = list({part for pair in parts.values() for part in pair if part not in self.cache})
+        wanted = {part for pair in parts.values() for part in pair if part not in self.cache}
+        self.cache.update({part: self.older[part] for part in wanted if part in self.older})
+        missing = [part for part in wanted if part not in self.cache]
         for part, coded in zip(missing, self.tokenizer.encode_batch_fast(missing, add_special_tokens=False)):
-            self.cache[part] = np.array(coded.ids, dtype="<u4").tobytes()
+            self.cache[part] = pack_ids(coded.ids)
         for word, (bare, mark) in parts.items():
             self.cache[word] = self.cache[bare] + self.cache[mark]
 
 
+def pack_ids(ids: list[int]) -> bytes:
+    """The ids as little-endian 32-bit integers."""
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+def ends_in_letter(word: str) -> bool:
+    """Whether a letter or digit ends the word as the tokenizer sees it.
+
+    Tokenizers lower and compose letters first. That leaves some letters, such
+    as a dotted capital I, with a separate mark at their end, which joins the
+    marks that follow.
+    """
+    return word[-1:].isalnum() if word.isascii() else unicodedata.normalize("NFC", word).lower()[-1:].isalnum()
+
+
 def train_dictionary(docs: DataFrame, definition: str, end_id: int) -> bytes:
     """A dictionary from a bounded sample: at most PIECES pieces of PIECE_IDS ids."""
     import zstandard
@@ -230,10 +251,4 @@ def store_report(docs: DataFrame, tokenizer: str) -> DataFrame:
     path = run_folder(docs.sparkSession, "token-store")
     write_store(docs, path, tokenizer)
 
-    def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield batch.drop(columns="ids").astype({"doc_id": "Int64"}).assign(
-                ids_crc32=[zlib.crc32(ids) for ids in batch.ids])
-
-    return read_store(docs.sparkSession, path).mapInPandas(
-        check, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
+    return read_store(docs.sparkSession, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
