@@ -60,8 +60,8 @@ def link_buckets(members: DataFrame, confirm: Callable[[DataFrame], DataFrame],
     shared = stored(members.groupBy("bucket").agg(F.min("node").alias("hub"), F.max("node").alias("high"))
                     .where("hub != high").select("bucket", "hub"), "shared-buckets")
     shared = stored(members.join(shared, "bucket").select("bucket", "node", "mark", "hub"), "buckets")
-    hubs = shared.where("node = hub").groupBy("hub").agg(F.any_value("mark").alias("hub_mark"))
-    near = shared.where("node != hub").join(hubs, "hub").where(could_match(F.col("mark"), F.col("hub_mark"))).groupBy(
+    hubs = shared.where("node = hub").select("bucket", F.col("mark").alias("hub_mark"))
+    near = shared.where("node != hub").join(hubs, "bucket").where(could_match(F.col("mark"), F.col("hub_mark"))).groupBy(
         F.col("node").alias("a"), F.col("hub").alias("b")).agg(F.count("*").alias("common"))
     # The more buckets two items share, the more similar they are: each item tries its best pair.
     best = near.groupBy("a").agg(F.max(F.struct("common", "b")).alias("best")).select("a", "best.b")
