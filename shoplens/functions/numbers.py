@@ -16,6 +16,11 @@ def to_money(text: Column) -> Column:
     return text.try_cast(MONEY)
 
 
+def to_number(text: Column) -> Column:
+    """A number sent as text, as a double; null when it is anything else (``NaN`` or ``7d``, say)."""
+    return F.when(text.rlike(r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"), text.try_cast("double"))
+
+
 def round_money(amount: Column) -> Column:
     """Round a summed amount half away from zero to 2 decimals, as a double."""
     return F.round(amount, 2).cast("double")

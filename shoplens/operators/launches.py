@@ -2,11 +2,13 @@
 
 A message is a valid launch when its value is a JSON object with a non-empty
 string ``mid`` and a ``ts`` (epoch milliseconds) that is a JSON integer or a
-digit-only string, up to the year 9999. Every other startup message is a reject with a reason.
+digit-only string, from year 1 to 9999. Every other startup message is a reject with a reason.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,8 +21,8 @@ UNPARSABLE = "unparsable"
 NO_MID = "no_mid"
 BAD_TS = "bad_ts"
 
-# The last millisecond of year 9999; a larger ts (in nanoseconds, say) is no time.
-LAST_MS = 253_402_300_799_999
+# The first millisecond of year 1 and the last of year 9999; a ts beyond them (in nanoseconds, say) is no time.
+FIRST_MS, LAST_MS = -62_135_596_800_000, 253_402_300_799_999
 
 LAUNCH_COLUMNS = [
     "msg_id", "log_type", "mid", *LAUNCH_TEXT_FIELDS, "ts", "event_time",
@@ -39,13 +41,15 @@ def _epoch_ms(variant: Column) -> Column:
     text = field_text(variant, "ts")
     value = (F.when(kind == "BIGINT", F.try_variant_get(variant, "$.ts", "bigint"))
              .when((kind == "STRING") & text.rlike(r"^[0-9]+\z"), text.try_cast("bigint")))
-    return F.when(value.between(0, LAST_MS), value)
+    return F.when(value.between(FIRST_MS, LAST_MS), value)
 
 
-def decode_startups(messages: DataFrame, zone: str = "UTC") -> DataFrame:
+def decode_startups(messages: DataFrame, zone: str = "UTC", fields: Sequence[str] = LAUNCH_TEXT_FIELDS) -> DataFrame:
     """Decode startup messages; ``reason`` is null for a valid launch.
 
-    Keeps ``msg_id``, ``ktime`` and the raw ``value`` next to the decoded
+    Behaviour messages follow the same rule. ``fields`` names the text fields to
+    read besides ``mid``; each costs time for every message, so reports name
+    only those they need. Keeps ``msg_id``, ``ktime`` and the raw ``value`` next to the decoded
     fields, so one pass serves both the launch table and the rejects table.
     The JSON is parsed once per message.
     """
@@ -58,7 +62,7 @@ def decode_startups(messages: DataFrame, zone: str = "UTC") -> DataFrame:
         "mid": field_text(v, "mid"),
         "ts": _epoch_ms(v),
         "log_type": field_text(v, "type"),
-        **{name: field_text(v, name) for name in LAUNCH_TEXT_FIELDS},
+        **{name: field_text(v, name) for name in fields},
     })
     reason = (F.when(~F.col("_object"), F.lit(UNPARSABLE))
               .when(~F.coalesce(F.col("_mid_is_text"), F.lit(False)) | (F.col("mid") == ""),
@@ -67,7 +71,7 @@ def decode_startups(messages: DataFrame, zone: str = "UTC") -> DataFrame:
     parts = epoch_time_parts(F.col("ts"), zone)
     return typed.select(
         "msg_id", "ktime", "value", reason.alias("reason"),
-        "log_type", "mid", *LAUNCH_TEXT_FIELDS, "ts",
+        "log_type", "mid", *fields, "ts",
         F.timestamp_millis("ts").alias("event_time"),
         parts["date"].alias("log_date"),
         parts["hour"].alias("log_hour"),
@@ -80,9 +84,18 @@ def valid_launches(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("reason").isNull()).drop("reason")
 
 
-def launches(messages: DataFrame, zone: str = "UTC") -> DataFrame:
+def launches(messages: DataFrame, zone: str = "UTC", fields: Sequence[str] = LAUNCH_TEXT_FIELDS) -> DataFrame:
     """Valid launch records of startup messages."""
-    return valid_launches(decode_startups(messages, zone))
+    return valid_launches(decode_startups(messages, zone, fields))
+
+
+def first_launch_hours(launch_rows: DataFrame, zone: str = "UTC") -> DataFrame:
+    """log_date, mid, ts and log_hour of each device's first launch of a day.
+
+    Only numbers are aggregated, so this stays a hash aggregate.
+    """
+    first = launch_rows.groupBy("log_date", "mid").agg(F.min("ts").alias("ts"))
+    return first.withColumn("log_hour", epoch_time_parts(F.col("ts"), zone)["hour"])
 
 
 def startup_rejects(decoded: DataFrame) -> DataFrame:
@@ -104,8 +117,3 @@ def first_launch_per_day(launch_rows: DataFrame, keys: tuple[str, ...] = ("log_d
     return (launch_rows.groupBy(*keys).agg(best)
             .select(*keys, *[F.col(f"_first.{c}").alias(c) for c in ("ts", "msg_id", *carried)])
             .select(*columns))
-
-
-def daily_first_launches(messages: DataFrame, zone: str = "UTC") -> DataFrame:
-    """The daily first-launch table: each device once per day it launched."""
-    return first_launch_per_day(launches(messages, zone))

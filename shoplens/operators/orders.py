@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.json import decode_once, field_text, parse_json_object
-from shoplens.functions.numbers import MONEY, to_money
+from shoplens.functions.numbers import MONEY, to_money, to_number
 from shoplens.functions.text import mask_phone
 from shoplens.functions.time import DATETIME_TEXT, text_time_parts
 from shoplens.schemas import ORDER_FIELDS
@@ -104,7 +104,7 @@ def order_table(order_rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         "id", "msg_id", *ORDER_COLUMNS[1:4],
         mask_phone(F.col("consignee_tel")).alias("consignee_tel"),
         "delivery_address",
-        F.col("total_amount").try_cast("double").alias("total_amount"),
+        to_number(F.col("total_amount")).alias("total_amount"),
         *ORDER_COLUMNS[7:],
         "create_date", "create_hour", "create_hour_minute", *keep,
     )

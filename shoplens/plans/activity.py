@@ -7,6 +7,8 @@ to ``plans.defaults``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
@@ -17,6 +19,7 @@ from shoplens.operators.launches import (
     DAU_COLUMNS,
     LAUNCH_COLUMNS,
     decode_startups,
+    first_launch_hours,
     first_launch_per_day,
     launches,
     startup_rejects as reject_rows,
@@ -32,25 +35,30 @@ from shoplens.sources.topics import STARTUP_TOPIC, read_topic
 SEEN_SET_SCHEMA = StructType([StructField("mid", StringType()), StructField("first_day", DateType())])
 
 
-def startup_launches(spark: SparkSession, tables_dir: str, zone: str = d.ZONE) -> DataFrame:
-    """Valid launches of the startup topic (every message, resends included)."""
-    return launches(read_topic(spark, tables_dir, STARTUP_TOPIC), zone)
+def startup_launches(spark: SparkSession, tables_dir: str, zone: str = d.ZONE,
+                     fields: Sequence[str] = ()) -> DataFrame:
+    """Valid launches of the startup topic (every message, resends included), with the text ``fields`` named."""
+    return launches(read_topic(spark, tables_dir, STARTUP_TOPIC), zone, fields)
+
+
+def first_hours(spark: SparkSession, tables_dir: str, zone: str = d.ZONE) -> DataFrame:
+    """Hour of each device's first launch of a day, computed from the whole topic."""
+    return first_launch_hours(startup_launches(spark, tables_dir, zone), zone)
 
 
-# First-launch columns the hourly reports read; the rest of a launch stays behind.
-HOUR_COLUMNS = ["log_date", "mid", "log_hour", "ts", "msg_id"]
+# What a first launch is named and ordered by.
+FIRST_COLUMNS = ["log_date", "mid", "ts", "msg_id"]
 
 
 def first_launches(spark: SparkSession, tables_dir: str, zone: str = d.ZONE,
-                   columns: list[str] | None = None) -> DataFrame:
-    """The daily first-launch table computed from the whole topic (``columns``
-    narrows what the per-device aggregate carries)."""
-    return first_launch_per_day(startup_launches(spark, tables_dir, zone), columns=columns)
+                   fields: Sequence[str] = ()) -> DataFrame:
+    """Each device's first launch of a day with the text ``fields`` named, computed from the whole topic."""
+    return first_launch_per_day(startup_launches(spark, tables_dir, zone, fields), columns=[*FIRST_COLUMNS, *fields])
 
 
 def startup_decode(spark: SparkSession, tables_dir: str, zone: str = d.ZONE) -> DataFrame:
     """Typed launch records, one per valid startup message."""
-    return startup_launches(spark, tables_dir, zone).select(*LAUNCH_COLUMNS)
+    return startup_launches(spark, tables_dir, zone, schemas.LAUNCH_TEXT_FIELDS).select(*LAUNCH_COLUMNS)
 
 
 def startup_rejects(spark: SparkSession, tables_dir: str, zone: str = d.ZONE,
@@ -59,7 +67,7 @@ def startup_rejects(spark: SparkSession, tables_dir: str, zone: str = d.ZONE,
     quarantine table (a new folder under the work folder by default; partitioned
     by reason, each reason written replaced whole) and return it."""
     quarantine = quarantine or run_folder(spark, "startup_rejects")
-    rows = reject_rows(decode_startups(read_topic(spark, tables_dir, STARTUP_TOPIC), zone))
+    rows = reject_rows(decode_startups(read_topic(spark, tables_dir, STARTUP_TOPIC), zone, ()))
     overwrite_partitions(rows, quarantine, ["reason"])
     return spark.read.schema(schemas.REJECT).parquet(quarantine)
 
@@ -99,25 +107,25 @@ def dau_total(spark: SparkSession, tables_dir: str, day: str = d.REPORT_DAY,
 def dau_by_hour(spark: SparkSession, tables_dir: str, day: str = d.REPORT_DAY,
                 zone: str = d.ZONE) -> DataFrame:
     """Devices by hour of their first launch on a day."""
-    return activity.dau_by_hour(first_launches(spark, tables_dir, zone, HOUR_COLUMNS), day)
+    return activity.dau_by_hour(first_hours(spark, tables_dir, zone), day)
 
 
 def dau_top_hours(spark: SparkSession, tables_dir: str, day: str = d.REPORT_DAY,
                   k: int = d.TOP_HOURS, zone: str = d.ZONE) -> DataFrame:
     """The busiest first-launch hours of a day."""
-    return activity.dau_top_hours(first_launches(spark, tables_dir, zone, HOUR_COLUMNS), day, k)
+    return activity.dau_top_hours(first_hours(spark, tables_dir, zone), day, k)
 
 
 def dau_hour_series_filled(spark: SparkSession, tables_dir: str, day: str = d.REPORT_DAY,
                            zone: str = d.ZONE) -> DataFrame:
     """24-hour first-launch series of a day, zeros for empty hours."""
-    return activity.dau_hour_series_filled(spark, first_launches(spark, tables_dir, zone, HOUR_COLUMNS), day)
+    return activity.dau_hour_series_filled(spark, first_hours(spark, tables_dir, zone), day)
 
 
 def dau_cumulative(spark: SparkSession, tables_dir: str, day: str = d.REPORT_DAY,
                    zone: str = d.ZONE) -> DataFrame:
     """Running device count through a day, hour by hour."""
-    return activity.dau_cumulative(spark, first_launches(spark, tables_dir, zone, HOUR_COLUMNS), day)
+    return activity.dau_cumulative(spark, first_hours(spark, tables_dir, zone), day)
 
 
 def hourly_active(spark: SparkSession, tables_dir: str, day: str = d.REPORT_DAY,
@@ -161,13 +169,13 @@ def dau_new_in_batch(spark: SparkSession, tables_dir: str, cutoff: str = d.BATCH
 
 def dau_by_area(spark: SparkSession, tables_dir: str, zone: str = d.ZONE) -> DataFrame:
     """Devices per day and province of their first launch."""
-    return activity.dau_by_area(first_launches(spark, tables_dir, zone, [*HOUR_COLUMNS, "area"]))
+    return activity.dau_by_area(first_launches(spark, tables_dir, zone, ["area"]))
 
 
 def dau_by_channel_version(spark: SparkSession, tables_dir: str, zone: str = d.ZONE) -> DataFrame:
     """Devices per day, OS, channel and version of their first launch."""
     return activity.dau_by_channel_version(
-        first_launches(spark, tables_dir, zone, [*HOUR_COLUMNS, "os", "ch", "vs"]))
+        first_launches(spark, tables_dir, zone, ["os", "ch", "vs"]))
 
 
 def dau_approx_by_day(spark: SparkSession, tables_dir: str, zone: str = d.ZONE) -> DataFrame:
@@ -182,7 +190,7 @@ def hourly_active_approx(spark: SparkSession, tables_dir: str, zone: str = d.ZON
 
 def dau_by_area_approx(spark: SparkSession, tables_dir: str, zone: str = d.ZONE) -> DataFrame:
     """Estimated distinct devices per day and reported province."""
-    return activity.dau_by_area_approx(startup_launches(spark, tables_dir, zone))
+    return activity.dau_by_area_approx(startup_launches(spark, tables_dir, zone, ["area"]))
 
 
 def roll_seen_set(launch_rows: DataFrame, store: str) -> None:

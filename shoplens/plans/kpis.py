@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.numbers import round_money
 from shoplens.operators import activity, revenue
-from shoplens.operators.launches import first_launch_per_day
+from shoplens.operators.launches import first_launch_hours
 from shoplens.operators.series import fill_day_hours, fill_days, yesterday_today
 from shoplens.plans import defaults as d
 from shoplens.plans.activity import startup_launches
@@ -44,11 +44,10 @@ def realtime_hour_dau(spark: SparkSession, tables_dir: str, day: str = d.REPORT_
     Both days come from one scan; only first launches of the two days reach
     the pivot.
     """
-    first = first_launch_per_day(startup_launches(spark, tables_dir, zone),
-                                 columns=["log_date", "mid", "log_hour", "ts", "msg_id"])
     target = F.to_date(F.lit(day))
-    two_days = first.where(F.col("log_date").between(F.date_sub(target, 1), target))
-    per_hour = (two_days.groupBy(F.col("log_date").alias("day"), F.col("log_hour").alias("hour"))
+    two_days = startup_launches(spark, tables_dir, zone).where(
+        F.col("log_date").between(F.date_sub(target, 1), target))
+    per_hour = (first_launch_hours(two_days, zone).groupBy(F.col("log_date").alias("day"), F.col("log_hour").alias("hour"))
                 .agg(F.count("*").alias("devices")))
     return yesterday_today(per_hour, day, "devices", F.lit(0).cast("bigint"))
 
@@ -88,7 +87,7 @@ def hourly_kpi_table(spark: SparkSession, tables_dir: str, zone: str = d.ZONE) -
     # hour holding a device's smallest launch is its first-launch hour, found
     # by a window over the device's hours of the day (at most 24 rows).
     per_hour = (launch_rows.groupBy("log_date", "mid", "log_hour")
-                .agg(F.min(F.struct("ts", "msg_id")).alias("_first")))
+                .agg(F.min("ts").alias("_first")))
     first_of_day = F.min("_first").over(Window.partitionBy("log_date", "mid"))
     devices = (per_hour.withColumn("_is_first", F.col("_first") == first_of_day)
                .groupBy(F.col("log_date").alias("day"), F.col("log_hour").alias("hour"))

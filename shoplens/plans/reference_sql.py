@@ -484,3 +484,107 @@ SELECT log_date, log_hour AS hour, count(*) AS devices FROM ({FIRST_LAUNCHES}) f
 STREAM_STARTUP_ENRICH = f"""
 SELECT msg_id, mid, uid, ts, event_time, log_date, log_hour, log_hour_minute FROM ({LAUNCHES}) l
 """
+
+
+# --- Behaviour log, retention ------------------------------------------------
+
+# Valid behaviour records: the rules of launches, on the event topic.
+EVENTS = f"""
+SELECT *, json_extract_string(value, '$.itemid') AS itemid, json_extract_string(value, '$.evid') AS evid
+FROM ({LAUNCHES.replace("'startup_log'", "'event_log'")}) e
+"""
+
+LAUNCH_SESSIONS = f"""
+WITH starts AS (SELECT mid, ts AS start_ts, lead(ts) OVER (PARTITION BY mid ORDER BY ts) AS end_ts
+                FROM (SELECT DISTINCT mid, ts FROM ({LAUNCHES}) l) x),
+     events AS (SELECT DISTINCT mid, ts, itemid, value FROM ({EVENTS}) e)
+SELECT s.mid, s.start_ts, count(e.mid) AS events, count(DISTINCT e.itemid) AS items, coalesce(max(e.ts), s.start_ts) AS last_ts
+FROM starts s LEFT JOIN events e ON e.mid = s.mid AND e.ts >= s.start_ts AND (s.end_ts IS NULL OR e.ts < s.end_ts)
+GROUP BY s.mid, s.start_ts
+"""
+
+ITEM_ENGAGEMENT_DAILY = f"""
+SELECT log_date AS day, itemid, evid, count(DISTINCT value) AS events, count(DISTINCT mid) AS devices
+FROM ({EVENTS}) e GROUP BY ALL
+"""
+
+DEVICE_RETENTION = f"""
+WITH days AS (SELECT DISTINCT mid, log_date, min(log_date) OVER (PARTITION BY mid) AS first_day FROM ({LAUNCHES}) l),
+     counted AS (SELECT first_day, CAST(log_date - first_day AS INT) AS days_after, count(*) AS devices FROM days GROUP BY ALL)
+SELECT first_day, days_after, devices,
+       floor(devices * 1000.0 / max(devices) OVER (PARTITION BY first_day) + 0.5) / 10 AS retained_pct
+FROM counted
+"""
+
+
+# --- State behind the change feed --------------------------------------------
+
+def _image(image: str, name: str) -> str:
+    """A column's text in a row image; NULL if it is null or absent."""
+    return (f"(list_filter(list_transform({image}, lambda c: CASE WHEN c.name = '{name}' AND NOT coalesce(c.is_null, false) "
+            f"THEN c.value END), lambda v: v IS NOT NULL))[1]")
+
+
+def _changed(table: str, events: str) -> str:
+    return f"""(SELECT entry_id, exec_time, event_type, i, rows[i].before AS old, rows[i].after AS new
+FROM (SELECT *, unnest(range(1, len(rows) + 1)) AS i FROM (SELECT DISTINCT * FROM binlog_entries) d
+      WHERE entry_type = 'ROWDATA' AND db_name = 'shop' AND table_name = '{table}' AND event_type IN ({events})) x)"""
+
+
+_ORDER_TEXTS = ["user_id", "area", "consignee", "consignee_tel", "delivery_address", "total_amount", "order_status",
+                "payment_way", "order_comment", "out_trade_no", "trade_body", "tracking_no", "parent_order_id", "img_url",
+                "create_time", "operate_time", "expire_time"]
+
+ORDER_MIRROR = f"""
+WITH changes AS (SELECT * FROM {_changed("order_info", "'INSERT', 'UPDATE', 'DELETE'")} c),
+     actions AS (SELECT {_image("old", "id")} AS id, entry_id, i, 0 AS step, NULL AS new FROM changes
+                 UNION ALL SELECT {_image("new", "id")}, entry_id, i, 1, new FROM changes),
+     last AS (SELECT * FROM actions WHERE id != '' QUALIFY row_number() OVER (PARTITION BY id ORDER BY entry_id DESC, i DESC, step DESC) = 1),
+     texts AS (SELECT id, entry_id, {", ".join(f"coalesce({_image('new', x)}, '') AS {x}" for x in _ORDER_TEXTS)} FROM last WHERE step = 1)
+SELECT * REPLACE (TRY_CAST(total_amount AS DOUBLE) AS total_amount, '*******' || substr(consignee_tel, 8) AS consignee_tel) FROM texts
+"""
+
+ORDER_STATUS_CHANGES = f"""
+WITH moves AS (SELECT CAST(exec_time AT TIME ZONE 'UTC' AS DATE) AS day, entry_id, i, {_image("new", "id")} AS id,
+                      {_image("old", "order_status")} AS was, {_image("new", "order_status")} AS order_status,
+                      TRY_CAST({_image("new", "total_amount")} AS DECIMAL(28, 4)) AS amount
+               FROM {_changed("order_info", "'UPDATE'")} c)
+SELECT day, order_status, count(*) AS orders, CAST(round(sum(coalesce(amount, 0)), 2) AS DOUBLE) AS amount
+FROM (SELECT * FROM moves WHERE id != '' AND order_status != '' AND was IS DISTINCT FROM order_status
+      QUALIFY row_number() OVER (PARTITION BY day, order_status, id ORDER BY entry_id DESC, i DESC) = 1) m
+GROUP BY day, order_status
+"""
+
+SALE_DAYCOUNT_BUILD = f"""
+WITH lines AS (SELECT nullif({_image("new", "order_id")}, '') AS order_id, nullif({_image("new", "sku_id")}, '') AS sku_id,
+                      {_image("new", "sku_num")} AS num FROM {_changed("order_detail", "'INSERT'")} c),
+     orders AS (SELECT {_image("new", "id")} AS order_id, nullif({_image("new", "user_id")}, '') AS user_id, {_image("new", "create_time")} AS t
+                FROM {_changed("order_info", "'INSERT'")} c QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY entry_id, i) = 1),
+     users AS (SELECT {_image("new", "id")} AS user_id, {_image("new", "gender")} AS user_gender, {_image("new", "user_level")} AS user_level
+               FROM {_changed("user_info", "'INSERT', 'UPDATE'")} c QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY entry_id DESC, i DESC) = 1)
+SELECT substr(o.t, 1, 10) AS dt, o.user_id, l.sku_id, any_value(u.user_gender) AS user_gender, any_value(u.user_level) AS user_level,
+       CAST(sum(coalesce(CASE WHEN regexp_full_match(l.num, '[+-]?[0-9]+') THEN TRY_CAST(l.num AS BIGINT) END, 0)) AS BIGINT) AS sku_num,
+       count(DISTINCT l.order_id) AS order_count
+FROM lines l JOIN orders o ON l.order_id = o.order_id LEFT JOIN users u ON u.user_id = o.user_id
+WHERE l.sku_id IS NOT NULL AND o.user_id IS NOT NULL AND o.order_id != ''
+  AND o.t SIMILAR TO {_DATETIME} AND TRY_CAST(substr(o.t, 1, 10) AS DATE) IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+
+
+# --- Dashboard ---------------------------------------------------------------
+
+_FIRST_HOURS = f"SELECT log_date AS day, mid, strftime(make_timestamp(min(ts) * 1000), '%H') AS hour FROM ({LAUNCHES}) l GROUP BY ALL"
+
+DASHBOARD_FROM_TABLES = f"""
+WITH first AS ({_FIRST_HOURS}),
+     orders AS (SELECT create_date AS day, create_hour AS hour, amount FROM ({ORDERS}) o),
+     days AS (SELECT {_DAY} AS today, {_DAY} - 1 AS yesterday)
+SELECT 'total' AS report, 'dau' AS item, CAST(NULL AS DOUBLE) AS yesterday, CAST(count(*) AS DOUBLE) AS today FROM first, days WHERE day = today
+UNION ALL SELECT 'total', 'new_mid', NULL, count(*) FROM (SELECT mid, min(day) AS day FROM first GROUP BY mid) f, days WHERE day = today
+UNION ALL SELECT 'total', 'order_amount', NULL, CAST(round(coalesce(sum(amount), 0), 2) AS DOUBLE) FROM orders, days WHERE day = today
+UNION ALL SELECT 'dau', hour, count(*) FILTER (day = yesterday), count(*) FILTER (day = today) FROM first, days WHERE day IN (today, yesterday) GROUP BY hour
+UNION ALL SELECT 'order_amount', hour, CAST(round(coalesce(sum(amount) FILTER (day = yesterday), 0), 2) AS DOUBLE),
+                 CAST(round(coalesce(sum(amount) FILTER (day = today), 0), 2) AS DOUBLE)
+FROM orders, days WHERE day IN (today, yesterday) GROUP BY hour
+"""

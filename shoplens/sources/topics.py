@@ -23,6 +23,25 @@ def read_topic(spark: SparkSession, tables_dir: str, topic: str) -> DataFrame:
     return read_table(spark, tables_dir, "topic_msgs").where(F.col("topic") == topic)
 
 
+def read_topic_after(spark: SparkSession, tables_dir: str, topic: str,
+                     position: dict[str, int]) -> tuple[DataFrame | None, dict[str, int]]:
+    """Landed messages behind ``position`` (last offset read per topic partition), and the position behind them.
+
+    The messages end at the returned position, whatever lands meanwhile. There are none (``None``) if nothing is new.
+    """
+    unread = ~F.col("kpart").cast("string").isin(list(position))
+    for part, offset in position.items():
+        unread = unread | ((F.col("kpart") == int(part)) & (F.col("koffset") > offset))
+    messages = read_topic(spark, tables_dir, topic).where(unread)
+    last = {str(row.kpart): row.last for row in messages.groupBy("kpart").agg(F.max("koffset").alias("last")).collect()}
+    if not last:
+        return None, position
+    inside = F.lit(False)
+    for part, offset in last.items():
+        inside = inside | ((F.col("kpart") == int(part)) & (F.col("koffset") <= offset))
+    return messages.where(inside), {**position, **last}
+
+
 def stream_topic(spark: SparkSession, tables_dir: str, topic: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming read of one topic's landed messages, file by file."""
