@@ -31,6 +31,7 @@ SIMILAR_COUNT = 0.07  # by which the word counts of near copies may differ and s
 # Votes on 33 bits of a block are counted in 11 numbers with three counters each.
 COUNTERS, LANES = 11, 1 | 1 << 21 | 1 << 42
 MOST_WORDS = 1 << 20  # that a counter holds; a line with more different words is only compared for equality
+ROUNDS = 3  # in which lines are compared with a central line of a block, before pairs are formed
 SPACES = "".join(x for x in map(chr, range(0x3001)) if x.isspace())
 
 
@@ -94,7 +95,7 @@ def line_groups(docs: DataFrame) -> DataFrame:
     def could_match(a: Column, b: Column) -> Column:
         return F.abs(a - b) <= MOST_EDITS * F.greatest(a, b)
 
-    return groups_of(link_buckets(stored(line_buckets(docs), "line-blocks"), confirm, could_match))
+    return groups_of(link_buckets(stored(line_buckets(docs), "line-blocks"), confirm, could_match, rounds=ROUNDS))
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:

@@ -46,7 +46,7 @@ def groups_of(links: DataFrame) -> DataFrame:
 
 def link_buckets(members: DataFrame, confirm: Callable[[DataFrame], DataFrame],
                  could_match: Callable[[Column, Column], Column],
-                 compare: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+                 compare: Callable[[DataFrame], DataFrame] | None = None, rounds: int = 1) -> DataFrame:
     """Confirmed links (a, b) that join every group of similar items.
 
     ``members`` has bucket, node and mark. ``could_match`` tells from two marks
@@ -54,7 +54,9 @@ def link_buckets(members: DataFrame, confirm: Callable[[DataFrame], DataFrame],
     and returns those that are links. Any two items that share a bucket and
     would be confirmed end in one group. ``compare`` may replace the join that
     forms the remaining pairs: it takes bucket, node, mark and root, and
-    returns pairs (a, b) with different roots.
+    returns pairs (a, b) with different roots. More ``rounds`` compare items
+    with other central items first, which leaves fewer pairs in large groups
+    whose members differ more from each other.
     """
     # Most buckets have one member. The first shuffle carries numbers only, to find the others.
     shared = stored(members.groupBy("bucket").agg(F.min("node").alias("hub"), F.max("node").alias("high"))
@@ -66,14 +68,26 @@ def link_buckets(members: DataFrame, confirm: Callable[[DataFrame], DataFrame],
     # The more buckets two items share, the more similar they are: each item tries its best pair.
     best = near.groupBy("a").agg(F.max(F.struct("common", "b")).alias("best")).select("a", "best.b")
     links = stored(confirm(stored(best, "pairs")), "links")
-    placed = shared.select("bucket", "node", "mark").join(
-        highest(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
-    mixed = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-    rest = stored(placed.join(mixed.select("bucket"), "bucket"), "buckets")
+    rest = unconnected(shared, highest(links))
+    for number in range(1, rounds):
+        item = F.struct(F.xxhash64("node", F.lit(number)), "node", "mark", "root")
+        hubs = rest.groupBy("bucket").agg(F.min(item).alias("hub"))
+        near = rest.join(hubs, "bucket").where((F.col("root") != F.col("hub.root")) & could_match(F.col("mark"), F.col("hub.mark")))
+        best = near.groupBy(F.col("node").alias("a"), F.col("hub.node").alias("b")).agg(F.count("*").alias("common")).groupBy("a").agg(
+            F.max(F.struct("common", "b")).alias("best")).select("a", "best.b")
+        links = stored(links.unionByName(confirm(stored(best, "pairs"))), "links")
+        rest = unconnected(rest, groups_of(links))
     pairs = compare(rest) if compare else pairs_in_buckets(rest, could_match)
     return links.unionByName(stored(confirm(stored(pairs, "pairs")), "links"))
 
 
+def unconnected(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """bucket, node, mark and root of the members of buckets that hold more than one group."""
+    placed = members.select("bucket", "node", "mark").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    mixed = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
+    return stored(placed.join(mixed.select("bucket"), "bucket"), "buckets")
+
+
 def highest(links: DataFrame) -> DataFrame:
     """node and root for links (a, b) that lead each a to one smaller b, followed up to eight links far.
 

@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.llm.corpus import row_key, stored, whole_text
+from shoplens.llm.corpus import row_key, spare_name, stored, whole_text
 
 WEIGHTS = (3, 1, 2)  # dealt to the sources in order, over and over
 DRIFTS = (-0.5, 0.0, 0.5)  # how a source's weight changes: from 1 - drift times it at the start to 1 + drift at the end
@@ -110,11 +110,12 @@ def in_training_order(docs: DataFrame, **mix) -> DataFrame:
 
     Takes the arguments of ``plan_mix`` and returns the columns of ``docs``.
     """
+    same_key, same_id, times, time = (spare_name(docs, name) for name in ("key", "id", "positions", "position"))
     plan = plan_mix(docs, **mix).where("taken > 0").select(
-        F.col("key").alias("_key"), F.col("doc_id").alias("_id"), F.col("positions").alias("_positions")).distinct()
-    placed = docs.join(plan, (row_key() == F.col("_key")) & docs["doc_id"].eqNullSafe(F.col("_id"))).select(
-        *[docs[x] for x in docs.columns], F.explode("_positions").alias("_position"))
-    return placed.repartitionByRange("_position").sortWithinPartitions("_position").drop("_position")
+        F.col("key").alias(same_key), F.col("doc_id").alias(same_id), F.col("positions").alias(times)).distinct()
+    placed = docs.join(plan, (row_key() == F.col(same_key)) & docs["doc_id"].eqNullSafe(F.col(same_id))).select(
+        *[docs[x] for x in docs.columns], F.explode(times).alias(time))
+    return placed.repartitionByRange(time).sortWithinPartitions(time).drop(time)
 
 
 def mix_report(docs: DataFrame) -> DataFrame:

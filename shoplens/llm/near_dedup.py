@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.corpus import lower_ascii, stored, whole_text, words
+from shoplens.llm.corpus import lower_ascii, spare_name, stored, whole_text, words
 from shoplens.llm.linking import groups_of, link_buckets
 
 SHINGLE = 5
@@ -343,8 +343,8 @@ def one_of_each_group(docs: DataFrame) -> DataFrame:
     chosen = kept.where("group_id is not null").groupBy("group_id").agg(
         F.min(F.struct("doc_id", "text_key")).alias("first")).select("first.*").unionByName(
         kept.where("group_id is null").select("doc_id", "text_key"))
-    text_key = F.xxhash64(whole_text())
-    chosen = chosen.distinct().withColumnsRenamed({"doc_id": "_id", "text_key": "_text"})
-    return docs.withColumn("_key", text_key).join(
-        chosen, (F.col("_key") == F.col("_text")) & F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi").dropDuplicates(
-        ["doc_id", "_key"]).drop("_key")
+    same_id, same_text, key = (spare_name(docs, name) for name in ("id", "text_key", "key"))
+    chosen = chosen.distinct().withColumnsRenamed({"doc_id": same_id, "text_key": same_text})
+    return docs.withColumn(key, F.xxhash64(whole_text())).join(
+        chosen, (F.col(key) == F.col(same_text)) & F.col("doc_id").eqNullSafe(F.col(same_id)), "left_semi").dropDuplicates(
+        ["doc_id", key]).drop(key)

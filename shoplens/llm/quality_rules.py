@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.corpus import WHITE, let, row_key, stored, whole_text, words
+from shoplens.llm.corpus import WHITE, let, row_key, spare_name, stored, whole_text, words
 
 SHORTEST = 50  # words
 MOST_REPEATED = 50  # percent of the words
@@ -25,7 +25,9 @@ SIGNALS = {"symbol_share": 0.05, "capital_share": 0.30, "mark_share": 0.10, "rep
            "dup_line_share": 0.50}
 # How many times the distance between median and upper quartile a value may lie above the median.
 FAR_OUT = 8.0
-SMALL = 100  # documents; a smaller group has no thresholds of its own
+# A group's quantiles count as much as those of the next larger group when it has this many documents; with more
+# documents they count for more, with fewer for less.
+EVEN = 100
 SKETCH_K = 400  # accuracy of the sketches: ranks within about 0.7%
 
 
@@ -96,10 +98,15 @@ def thresholds(signals: DataFrame, far_out: float = FAR_OUT) -> DataFrame:
 
     def highest(name: str, least: float) -> Column:
         own, language, corpus = (F.col(f"{level}.{name}") for level in ("own", "language", "corpus"))
-        large, large_language = (F.col(f"{level}.n") >= SMALL for level in ("own", "language"))
-        median = F.when(large, own["median"]).when(large_language, language["median"]).otherwise(corpus["median"])
-        # least() skips nulls, so levels that are too small don't count.
-        spread = F.least(F.when(large, own["spread"]), F.when(large_language, language["spread"]), corpus["spread"])
+
+        def blended(level: str, figure: str, own: Column, larger: Column) -> Column:
+            weight = F.col(f"{level}.n") / (F.col(f"{level}.n") + EVEN)
+            return weight * own[figure] + (1 - weight) * larger
+
+        medians, spreads = ([corpus[figure], blended("language", figure, language, corpus[figure])] for figure in ("median", "spread"))
+        median = blended("own", "median", own, medians[1])
+        # Junk that is common in a group must not widen its own limits.
+        spread = F.least(blended("own", "spread", own, spreads[1]), *spreads)
         return median + F.greatest(spread * far_out, F.lit(least))
 
     return levels.select("lang", "source", *[highest(*x).alias(f"most_{x[0]}") for x in SIGNALS.items()])
@@ -129,6 +136,7 @@ def judge(docs: DataFrame, far_out: float = FAR_OUT) -> DataFrame:
 
 def good_documents(docs: DataFrame, far_out: float = FAR_OUT) -> DataFrame:
     """The rows of ``docs`` that the rules keep, unchanged."""
+    same_id, same_key = spare_name(docs, "id"), spare_name(docs, "key")
     rejected = judge(docs, far_out).where("not kept").select(
-        F.col("doc_id").alias("_id"), F.col("key").alias("_key")).distinct()
-    return docs.join(rejected, (row_key() == F.col("_key")) & docs["doc_id"].eqNullSafe(F.col("_id")), "left_anti")
+        F.col("doc_id").alias(same_id), F.col("key").alias(same_key)).distinct()
+    return docs.join(rejected, (row_key() == F.col(same_key)) & docs["doc_id"].eqNullSafe(F.col(same_id)), "left_anti")
