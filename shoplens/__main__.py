@@ -16,14 +16,14 @@ import argparse
 import datetime
 import inspect
 
-from shoplens.plans import activity, feeds, kpis, revenue, search
+from shoplens.plans import activity, behaviour, dashboard, feeds, kpis, mirror, revenue, search
 from shoplens.session import build_session
 from shoplens.streaming import dau as dau_streams
 from shoplens.streaming.common import compact_days
 from shoplens.streaming import feeds as feed_streams
 from shoplens.streaming import orders as order_streams
 
-REPORT_MODULES = [activity, revenue, kpis, search, feeds]
+REPORT_MODULES = [activity, revenue, kpis, search, feeds, behaviour, mirror, dashboard]
 
 STREAMS = {
     "dau": lambda spark, a: dau_streams.dau_job(
@@ -56,7 +56,8 @@ def reports() -> dict:
     for module in REPORT_MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
-            if fn.__module__ == module.__name__ and params[:2] == ["spark", "tables_dir"]:
+            if fn.__module__ == module.__name__ and params[:2] == ["spark", "tables_dir"] and not {"root", "tables"} & {
+                    x for x in params[2:] if inspect.signature(fn).parameters[x].default is inspect.Parameter.empty}:
                 found[name] = fn
     return found
 

@@ -8,6 +8,7 @@ A message is a valid order when its value is a JSON object with a non-empty
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,19 +37,24 @@ ORDER_TABLE_COLUMNS = [
 ]
 
 
-def decode_orders(messages: DataFrame) -> DataFrame:
+# Fields that every decoded order has: they tell whether it is valid, and its amount.
+KEY_FIELDS = ["id", "total_amount", "create_time"]
+
+
+def decode_orders(messages: DataFrame, fields: Sequence[str] = ORDER_COLUMNS) -> DataFrame:
     """Decode order messages; ``reason`` is null for a valid order.
 
-    Columns: ``msg_id, ktime, value, reason``, the 18 fields as text under
-    snake_case names, ``amount`` (decimal, 0 when not numeric) and the text
+    Columns: ``msg_id, ktime, value, reason``, the 18 fields (or, of them, the
+    key fields and those in ``fields``) as text under snake_case names, ``amount`` (decimal, 0 when not numeric) and the text
     parts of ``create_time``.
     """
+    wanted = [name for name in ORDER_COLUMNS if name in KEY_FIELDS or name in fields]
     parsed = messages.select(
         "msg_id", "ktime", "value", parse_json_object(F.col("value")).alias("_v"))
     v = F.col("_v")
     typed = decode_once(parsed, ["msg_id", "ktime", "value"], {
         "_object": v.isNotNull(),
-        **{snake_name(name): field_text(v, name) for name in ORDER_FIELDS},
+        **{snake_name(name): field_text(v, name) for name in ORDER_FIELDS if snake_name(name) in wanted},
     })
     parts = text_time_parts(F.col("create_time"))
     reason = (F.when(~F.col("_object"), F.lit(UNPARSABLE))
@@ -56,7 +62,7 @@ def decode_orders(messages: DataFrame) -> DataFrame:
               .when(~F.coalesce(F.col("create_time").rlike(DATETIME_TEXT), F.lit(False))
                     | parts["date"].isNull(), F.lit(BAD_TIME)))
     return typed.select(
-        "msg_id", "ktime", "value", reason.alias("reason"), *ORDER_COLUMNS,
+        "msg_id", "ktime", "value", reason.alias("reason"), *wanted,
         F.coalesce(to_money(F.col("total_amount")), F.lit(0).cast(MONEY)).alias("amount"),
         parts["date"].alias("create_date"),
         parts["hour"].alias("create_hour"),
@@ -94,7 +100,7 @@ def orders_once(order_rows: DataFrame, columns: list[str] | None = None) -> Data
 
 def orders(messages: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Valid orders, each id once (with ``columns``, only those are kept)."""
-    return orders_once(valid_orders(decode_orders(messages)), columns)
+    return orders_once(valid_orders(decode_orders(messages, columns or ORDER_COLUMNS)), columns)
 
 
 def order_table(order_rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

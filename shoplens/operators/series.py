@@ -30,55 +30,33 @@ def hour_fill(spark: SparkSession, series: DataFrame, fill: dict[str, Column]) -
     ).orderBy("hour")
 
 
-def day_range(days: DataFrame, column: str = "day") -> DataFrame:
-    """Every calendar day from the smallest to the largest value of ``column``.
-
-    One global min/max aggregate, then ``sequence`` and ``explode``: no
-    shuffle of the input rows.
-    """
-    bounds = days.agg(F.min(column).alias("_lo"), F.max(column).alias("_hi"))
-    return bounds.where(F.col("_lo").isNotNull()).select(
-        F.explode(F.sequence("_lo", "_hi", F.expr("interval 1 day"))).alias(column))
-
-
-def _gathered(rows: DataFrame, keys: list[str], values: list[str], day: str) -> DataFrame:
-    """One row: the day bounds and a map from ``keys`` to the ``values`` struct.
-
-    ``rows`` has one row per key (a day, or a day and hour), so the map is
-    bounded by the calendar, however large the data behind the rows was.
-    """
-    key = F.struct(*keys) if len(keys) > 1 else F.col(keys[0])
-    return rows.agg(
-        F.min(day).alias("_lo"), F.max(day).alias("_hi"),
-        F.map_from_entries(F.collect_list(F.struct(key, F.struct(*values)))).alias("_m"),
-    ).where(F.col("_lo").isNotNull())
-
-
 def fill_days(per_day: DataFrame, fill: dict[str, Column], column: str = "day") -> DataFrame:
-    """Align a per-day table to every calendar day between its first and last day;
-    missing days take ``fill``.
+    """Align a table with one row per day to every calendar day between its first and
+    last day; missing days take ``fill``.
 
-    Written as a single lineage (gather the per-day rows, explode the range,
-    look each day up) so the rows behind ``per_day`` are computed once, which
-    a grid joined back to ``per_day`` would not guarantee under adaptive
-    execution.
+    Each row stands for its own day and those up to the next row's, so the work
+    grows with the number of days, and the rows behind ``per_day`` are computed
+    once, which a grid joined back to it would not guarantee under adaptive
+    execution. The window runs in one task, over one row per day.
     """
-    one = _gathered(per_day, [column], list(fill), column)
-    days = one.select(F.explode(F.sequence("_lo", "_hi", F.expr("interval 1 day"))).alias(column), "_m")
-    found = F.element_at(F.col("_m"), F.col(column))
-    return days.select(column, *[F.coalesce(found[name], value).alias(name) for name, value in fill.items()])
+    until = F.coalesce(F.date_sub(F.lead(column).over(Window.orderBy(column)), 1), F.col(column))
+    days = per_day.where(F.col(column).isNotNull()).select(column, *fill, until.alias("_until")).select(
+        F.explode(F.sequence(column, "_until", F.expr("interval 1 day"))).alias("_day"), column, *fill)
+    own = F.col("_day") == F.col(column)
+    return days.select(F.col("_day").alias(column), *[
+        F.coalesce(F.when(own, F.col(name)), value).alias(name) for name, value in fill.items()])
 
 
 def fill_day_hours(per_day_hour: DataFrame, fill: dict[str, Column]) -> DataFrame:
     """Align a ``(day, hour)`` table to 24 hours of every day between its first and
-    last day; missing cells take ``fill``. Single lineage, as ``fill_days``."""
-    one = _gathered(per_day_hour, ["day", "hour"], list(fill), "day")
-    days = one.select(F.explode(F.sequence("_lo", "_hi", F.expr("interval 1 day"))).alias("day"), "_m")
-    cells = days.select("day", "_m", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("_h")).select(
-        "day", "_m", F.lpad(F.col("_h").cast("string"), 2, "0").alias("hour"))
-    found = F.element_at(F.col("_m"), F.struct(F.col("day"), F.col("hour")))
-    return cells.select("day", "hour",
-                        *[F.coalesce(found[name], value).alias(name) for name, value in fill.items()])
+    last day; missing cells take ``fill``."""
+    hours_of_day = per_day_hour.groupBy("day").agg(
+        F.map_from_entries(F.collect_list(F.struct("hour", F.struct(*fill)))).alias("_hours"))
+    days = fill_days(hours_of_day, {"_hours": F.lit(None)})
+    cells = days.select("day", "_hours", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("_h")).select(
+        "day", "_hours", F.lpad(F.col("_h").cast("string"), 2, "0").alias("hour"))
+    found = F.element_at(F.col("_hours"), F.col("hour"))
+    return cells.select("day", "hour", *[F.coalesce(found[name], value).alias(name) for name, value in fill.items()])
 
 
 def with_change_pct(per_day: DataFrame, value: str, column: str = "day",

@@ -36,14 +36,17 @@ SEEN_SET_SCHEMA = StructType([StructField("mid", StringType()), StructField("fir
 
 
 def startup_launches(spark: SparkSession, tables_dir: str, zone: str = d.ZONE,
-                     fields: Sequence[str] = ()) -> DataFrame:
-    """Valid launches of the startup topic (every message, resends included), with the text ``fields`` named."""
+                     fields: Sequence[str] = schemas.LAUNCH_TEXT_FIELDS) -> DataFrame:
+    """Valid launches of the startup topic (every message, resends included), with the text ``fields`` named.
+
+    Reading a field costs time for every message, so reports name only what they use.
+    """
     return launches(read_topic(spark, tables_dir, STARTUP_TOPIC), zone, fields)
 
 
 def first_hours(spark: SparkSession, tables_dir: str, zone: str = d.ZONE) -> DataFrame:
     """Hour of each device's first launch of a day, computed from the whole topic."""
-    return first_launch_hours(startup_launches(spark, tables_dir, zone), zone)
+    return first_launch_hours(startup_launches(spark, tables_dir, zone, ()), zone)
 
 
 # What a first launch is named and ordered by.
@@ -58,7 +61,7 @@ def first_launches(spark: SparkSession, tables_dir: str, zone: str = d.ZONE,
 
 def startup_decode(spark: SparkSession, tables_dir: str, zone: str = d.ZONE) -> DataFrame:
     """Typed launch records, one per valid startup message."""
-    return startup_launches(spark, tables_dir, zone, schemas.LAUNCH_TEXT_FIELDS).select(*LAUNCH_COLUMNS)
+    return startup_launches(spark, tables_dir, zone).select(*LAUNCH_COLUMNS)
 
 
 def startup_rejects(spark: SparkSession, tables_dir: str, zone: str = d.ZONE,
@@ -95,13 +98,13 @@ def dau_daily_table(spark: SparkSession, tables_dir: str, zone: str = d.ZONE,
 def launch_count(spark: SparkSession, tables_dir: str, day: str = d.REPORT_DAY,
                  zone: str = d.ZONE) -> DataFrame:
     """Launches on a day before per-device dedup."""
-    return activity.launch_count(startup_launches(spark, tables_dir, zone), day)
+    return activity.launch_count(startup_launches(spark, tables_dir, zone, ()), day)
 
 
 def dau_total(spark: SparkSession, tables_dir: str, day: str = d.REPORT_DAY,
               zone: str = d.ZONE) -> DataFrame:
     """Distinct devices active on a day."""
-    return activity.dau_total(startup_launches(spark, tables_dir, zone), day)
+    return activity.dau_total(startup_launches(spark, tables_dir, zone, ()), day)
 
 
 def dau_by_hour(spark: SparkSession, tables_dir: str, day: str = d.REPORT_DAY,
@@ -131,40 +134,40 @@ def dau_cumulative(spark: SparkSession, tables_dir: str, day: str = d.REPORT_DAY
 def hourly_active(spark: SparkSession, tables_dir: str, day: str = d.REPORT_DAY,
                   zone: str = d.ZONE) -> DataFrame:
     """Distinct devices launching in each hour of a day."""
-    return activity.hourly_active(startup_launches(spark, tables_dir, zone), day)
+    return activity.hourly_active(startup_launches(spark, tables_dir, zone, ()), day)
 
 
 def new_devices(spark: SparkSession, tables_dir: str, day: str = d.REPORT_DAY,
                 zone: str = d.ZONE) -> DataFrame:
     """Devices first seen on a day."""
-    return activity.new_devices(startup_launches(spark, tables_dir, zone), day)
+    return activity.new_devices(startup_launches(spark, tables_dir, zone, ()), day)
 
 
 def new_devices_daily(spark: SparkSession, tables_dir: str, zone: str = d.ZONE) -> DataFrame:
     """Active and new devices for every day with launches."""
-    return activity.new_devices_daily(startup_launches(spark, tables_dir, zone))
+    return activity.new_devices_daily(startup_launches(spark, tables_dir, zone, ()))
 
 
 def dau_daily_series(spark: SparkSession, tables_dir: str, zone: str = d.ZONE) -> DataFrame:
     """Daily devices for every day, with the change on the day before."""
-    return activity.dau_daily_series(startup_launches(spark, tables_dir, zone))
+    return activity.dau_daily_series(startup_launches(spark, tables_dir, zone, ()))
 
 
 def device_first_seen(spark: SparkSession, tables_dir: str, zone: str = d.ZONE) -> DataFrame:
     """Per device: first day and launch, active days, launches, last day."""
-    return activity.device_first_seen(startup_launches(spark, tables_dir, zone))
+    return activity.device_first_seen(startup_launches(spark, tables_dir, zone, ()))
 
 
 def seen_set_members(spark: SparkSession, tables_dir: str, day: str = d.REPORT_DAY,
                      zone: str = d.ZONE) -> DataFrame:
     """Devices in a day's seen set."""
-    return activity.seen_set_members(startup_launches(spark, tables_dir, zone), day)
+    return activity.seen_set_members(startup_launches(spark, tables_dir, zone, ()), day)
 
 
 def dau_new_in_batch(spark: SparkSession, tables_dir: str, cutoff: str = d.BATCH_CUTOFF,
                      zone: str = d.ZONE) -> DataFrame:
     """Device-days of the later batch not seen in the earlier one."""
-    return activity.dau_new_in_batch(startup_launches(spark, tables_dir, zone), cutoff)
+    return activity.dau_new_in_batch(startup_launches(spark, tables_dir, zone, ()), cutoff)
 
 
 def dau_by_area(spark: SparkSession, tables_dir: str, zone: str = d.ZONE) -> DataFrame:
@@ -180,12 +183,12 @@ def dau_by_channel_version(spark: SparkSession, tables_dir: str, zone: str = d.Z
 
 def dau_approx_by_day(spark: SparkSession, tables_dir: str, zone: str = d.ZONE) -> DataFrame:
     """Estimated daily devices for every day."""
-    return activity.dau_approx_by_day(startup_launches(spark, tables_dir, zone))
+    return activity.dau_approx_by_day(startup_launches(spark, tables_dir, zone, ()))
 
 
 def hourly_active_approx(spark: SparkSession, tables_dir: str, zone: str = d.ZONE) -> DataFrame:
     """Estimated distinct devices per day and hour."""
-    return activity.hourly_active_approx(startup_launches(spark, tables_dir, zone))
+    return activity.hourly_active_approx(startup_launches(spark, tables_dir, zone, ()))
 
 
 def dau_by_area_approx(spark: SparkSession, tables_dir: str, zone: str = d.ZONE) -> DataFrame:
@@ -232,7 +235,7 @@ def seen_set_rollforward(spark: SparkSession, tables_dir: str, zone: str = d.ZON
     cumulative devices per day from it.
     """
     store = store or run_folder(spark, "seen_set")
-    launch_rows = startup_launches(spark, tables_dir, zone)
+    launch_rows = startup_launches(spark, tables_dir, zone, ())
     roll_seen_set(launch_rows, store)
     seen = seen_devices(spark, store)
     active = activity.daily_active(launch_rows).withColumnRenamed("dau", "active")

@@ -18,7 +18,7 @@ def behaviour_events(spark: SparkSession, tables_dir: str, zone: str = d.ZONE) -
 
 def launch_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each device did between one launch and its next."""
-    return behaviour.launch_sessions(startup_launches(spark, tables_dir), behaviour_events(spark, tables_dir))
+    return behaviour.launch_sessions(startup_launches(spark, tables_dir, fields=()), behaviour_events(spark, tables_dir))
 
 
 def item_engagement_daily(spark: SparkSession, tables_dir: str, zone: str = d.ZONE) -> DataFrame:
@@ -28,4 +28,4 @@ def item_engagement_daily(spark: SparkSession, tables_dir: str, zone: str = d.ZO
 
 def device_retention(spark: SparkSession, tables_dir: str, zone: str = d.ZONE) -> DataFrame:
     """Of the devices first seen on a day, how many are active again some days later."""
-    return behaviour.device_retention(startup_launches(spark, tables_dir, zone))
+    return behaviour.device_retention(startup_launches(spark, tables_dir, zone, ()))

@@ -22,7 +22,7 @@ from shoplens.plans.revenue import topic_orders
 def realtime_total(spark: SparkSession, tables_dir: str, day: str = d.REPORT_DAY,
                    zone: str = d.ZONE) -> DataFrame:
     """Three rows in order: daily active devices, new devices, order amount."""
-    devices = activity.dau_and_new(startup_launches(spark, tables_dir, zone), day)
+    devices = activity.dau_and_new(startup_launches(spark, tables_dir, zone, ()), day)
     amount = revenue.order_amount_total(topic_orders(spark, tables_dir), day)
     # Both inputs are one row; the three figures are unpivoted from their product.
     figures = devices.crossJoin(amount)
@@ -45,7 +45,7 @@ def realtime_hour_dau(spark: SparkSession, tables_dir: str, day: str = d.REPORT_
     the pivot.
     """
     target = F.to_date(F.lit(day))
-    two_days = startup_launches(spark, tables_dir, zone).where(
+    two_days = startup_launches(spark, tables_dir, zone, ()).where(
         F.col("log_date").between(F.date_sub(target, 1), target))
     per_hour = (first_launch_hours(two_days, zone).groupBy(F.col("log_date").alias("day"), F.col("log_hour").alias("hour"))
                 .agg(F.count("*").alias("devices")))
@@ -66,7 +66,7 @@ def realtime_hour_order_amount(spark: SparkSession, tables_dir: str,
 def daily_kpi_table(spark: SparkSession, tables_dir: str, zone: str = d.ZONE) -> DataFrame:
     """One row per calendar day between the first and last launch day or order date:
     dau, new devices, launches, orders and order amount (0 for empty days)."""
-    summary = activity.device_day_summary(startup_launches(spark, tables_dir, zone))
+    summary = activity.device_day_summary(startup_launches(spark, tables_dir, zone, ()))
     devices = summary.groupBy(F.col("log_date").alias("day")).agg(
         F.count("*").alias("dau"), F.count_if("is_new").alias("new_mid"),
         F.sum("launches").cast("bigint").alias("launches"))
@@ -81,7 +81,7 @@ def daily_kpi_table(spark: SparkSession, tables_dir: str, zone: str = d.ZONE) ->
 def hourly_kpi_table(spark: SparkSession, tables_dir: str, zone: str = d.ZONE) -> DataFrame:
     """24 rows per calendar day between the first and last launch day or order date:
     first-launch devices, active devices, orders and amount per hour."""
-    launch_rows = startup_launches(spark, tables_dir, zone)
+    launch_rows = startup_launches(spark, tables_dir, zone, ())
     order_rows = topic_orders(spark, tables_dir)
     # One aggregate per (day, device, hour) serves both device figures: the
     # hour holding a device's smallest launch is its first-launch hour, found

@@ -14,7 +14,7 @@ from shoplens.operators import search
 from shoplens.plans import defaults as d
 from shoplens.schemas import SALE_COLUMNS, SALE_EXPORT
 from shoplens.session import run_folder
-from shoplens.sinks.tables import DEFAULT_MAX_ROWS_PER_FILE, overwrite_partitions
+from shoplens.sinks.tables import DEFAULT_MAX_ROWS_PER_FILE, overwrite_partitions, replace_partition
 from shoplens.sources.warehouse import SALE_KEY, read_sale_day, read_sales
 
 
@@ -153,26 +153,30 @@ def _detail_report(summary: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def export_sales(sales: DataFrame, table: str,
-                 max_rows_per_file: int = DEFAULT_MAX_ROWS_PER_FILE) -> None:
+                 max_rows_per_file: int = DEFAULT_MAX_ROWS_PER_FILE, day: str | None = None) -> None:
     """Write typed sale rows with search tokens to the searchable table at ``table``,
-    partitioned by ``dt``; each day written replaces that day only.
+    partitioned by ``dt``; each day written replaces that day only. With ``day``, ``sales``
+    holds that day's rows, and the day is replaced even if there are none.
 
     Beside the rows (in ``_day_stats`` and ``_token_counts``, folders that
     readers of the table skip) go each day's search statistics, so relevance
     ranking never re-tokenizes the whole table.
     """
+    def write(rows: DataFrame, path: str) -> None:
+        if day is None:
+            overwrite_partitions(rows, path, ["dt"], max_rows_per_file=max_rows_per_file)
+        else:
+            replace_partition(rows, path, "dt", day, max_rows_per_file)
+
     typed = search.with_tokens(sales.select(*[F.col(f.name).cast(f.dataType) for f in SALE_EXPORT.fields
                                               if f.name != "tokens"]))
-    overwrite_partitions(typed.select(*[f.name for f in SALE_EXPORT.fields]), table, ["dt"],
-                         max_rows_per_file=max_rows_per_file)
+    write(typed.select(*[f.name for f in SALE_EXPORT.fields]), table)
     # Statistics come from the rows as written (tokens stored); only the days
     # just written are recounted, reading the day list through the ``dt`` column.
-    written = read_exported(sales.sparkSession, table).join(
-        typed.select("dt").distinct(), "dt", "left_semi")
-    overwrite_partitions(search.day_statistics(written), f"{table}/_day_stats", ["dt"],
-                         max_rows_per_file=None)
-    overwrite_partitions(search.token_document_counts(written), f"{table}/_token_counts", ["dt"],
-                         max_rows_per_file=max_rows_per_file)
+    written = read_exported(sales.sparkSession, table)
+    written = written.join(typed.select("dt").distinct(), "dt", "left_semi") if day is None else written.where(F.col("dt") == day)
+    write(search.day_statistics(written), f"{table}/_day_stats")
+    write(search.token_document_counts(written), f"{table}/_token_counts")
 
 
 def read_exported(spark: SparkSession, table: str) -> DataFrame:
@@ -218,7 +222,7 @@ def sale_export_day(spark: SparkSession, tables_dir: str, day: str = d.REPORT_DA
                     max_rows_per_file: int = DEFAULT_MAX_ROWS_PER_FILE) -> DataFrame:
     """Export one warehouse day to the searchable table and return that day's rows."""
     table = table or run_folder(spark, "sale_table")
-    export_sales(read_sale_day(spark, tables_dir, day), table, max_rows_per_file)
+    export_sales(read_sale_day(spark, tables_dir, day), table, max_rows_per_file, day)
     return read_exported(spark, table).where(F.col("dt") == F.lit(day))
 
 

@@ -29,6 +29,13 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str],
     writer.format(fmt).save(path)
 
 
+def replace_partition(df: DataFrame, path: str, column: str, value: str,
+                      max_rows_per_file: int = DEFAULT_MAX_ROWS_PER_FILE) -> None:
+    """Write ``df`` as the partition ``column=value`` of the table at ``path``, replacing what was there, also if
+    ``df`` is empty (which ``overwrite_partitions`` would not notice)."""
+    df.drop(column).write.mode("overwrite").option("maxRecordsPerFile", max_rows_per_file).parquet(f"{path}/{column}={value}")
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_cols: list[str],
                 fmt: str = "parquet") -> None:
     """Write one micro-batch under ``batch_id=<n>`` partitions, replacing what a
@@ -46,7 +53,7 @@ def append_rows(df: DataFrame, path: str, partition_cols: list[str] | None = Non
     writer.format(fmt).save(path)
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: StructType,
+def read_or_empty(spark: SparkSession, path: str, schema: StructType | str,
                   fmt: str = "parquet", base_path: str | None = None) -> DataFrame:
     """Read a table written by these writers, or an empty frame when it does not
     exist yet. Partition columns come back with the types in ``schema``;

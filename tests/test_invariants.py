@@ -124,3 +124,13 @@ def test_area_estimates_within_five_percent(spark, sf001):
     approx = {(r.day, r.area): r.devices_estimate for r in activity.dau_by_area_approx(spark, sf001).collect()}
     assert set(approx) == set(exact)
     assert all(abs(approx[k] - n) <= 0.05 * n for k, n in exact.items())
+
+
+def test_emptied_day_leaves_no_old_rows(spark, sf0001, scratch):
+    day = "2025-03-10"
+    sales = search.read_sale_day(spark, sf0001, day)
+    search.export_sales(search.read_sales(spark, sf0001), scratch)
+    others = search.read_exported(spark, scratch).where(F.col("dt") != day).count()
+    search.export_sales(sales.limit(0), scratch, day=day)
+    left = search.read_exported(spark, scratch)
+    assert left.where(F.col("dt") == day).count() == 0 and left.count() == others > 0

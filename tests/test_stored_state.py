@@ -8,6 +8,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from shoplens import schemas
 from shoplens.operators import behaviour
 from shoplens.operators.launches import launches
 from shoplens.plans import dashboard, mirror
@@ -80,16 +81,28 @@ def test_live_path_survives_stops_and_splits(spark, sf0001, scratch):
     assert rows_of(live.raw_to_dashboard(spark, scratch, f"{scratch}/split")) == whole and len(whole) > 20
 
 
-def test_order_lines_without_an_order_are_quarantined(spark, sf001, scratch):
-    built = mirror.sale_daycount_build(spark, sf001, scratch)
-    again = rows_of(mirror.sale_daycount_build(spark, sf001, scratch))
-    assert rows_of(built) == again
-    lines = spark.read.parquet(f"{sf001}/binlog_entries.parquet").where(
-        "table_name = 'order_detail' and event_type = 'INSERT' and db_name = 'shop'").dropDuplicates(["entry_id"])
-    n_lines = lines.agg(F.sum(F.size("rows"))).first()[0]
-    quarantined = spark.read.parquet(f"{scratch}/quarantine")
-    usable = quarantined.where("sku_id is not null").count()
-    assert 0 < quarantined.count() <= n_lines and usable <= quarantined.count()
+def test_order_lines_without_an_order_are_quarantined(spark, scratch):
+    def image(**values):
+        return [(name, value, value is None) for name, value in values.items()]
+
+    def entry(number, table, event, before, after):
+        return (number, "log", number, None, "ROWDATA", "shop", table, event, [(before, after)])
+
+    # Made-up changes: an order that is later moved to another day and removed, a line of it, and lines without an order.
+    order = image(id="1", user_id="u", create_time="2025-03-10 08:00:00")
+    entries = [entry(1, "order_info", "INSERT", [], order),
+               entry(2, "order_info", "UPDATE", order, image(id="1", user_id="u", create_time="2025-03-11 08:00:00")),
+               entry(3, "order_info", "DELETE", order, []),
+               entry(4, "order_info", "INSERT", [], image(id="2", user_id=None, create_time="2025-03-10 08:00:00")),
+               entry(5, "user_info", "INSERT", [], image(id="u", gender="F", user_level="1")),
+               entry(6, "user_info", "UPDATE", [], image(id="u", gender=None, user_level="2")),
+               *[entry(7 + i, "order_detail", "INSERT", [], image(id=str(i), order_id=order_id, sku_id=sku, sku_num=num))
+                 for i, (order_id, sku, num) in enumerate([("1", "s", "2"), ("1", "s", "x"), ("2", "s", "1"), ("9", "s", "1"), ("1", "", "1")])]]
+    spark.createDataFrame(entries, schemas.CHANGE_ENTRY).write.parquet(f"{scratch}/binlog_entries.parquet")
+    for _ in range(2):
+        built = mirror.sale_daycount_build(spark, scratch, f"{scratch}/built")
+        assert [tuple(row) for row in built.collect()] == [("2025-03-10", "u", "s", None, "2", 2, 1)]
+        assert sorted(row.entry_id for row in spark.read.parquet(f"{scratch}/built/quarantine").collect()) == [9, 10, 11]
 
 
 def test_sessions_of_a_busy_device_do_not_depend_on_slices(spark, sf0001):
