@@ -3,10 +3,11 @@
 A merge-type model joins the best-scored pair of adjacent pieces, over and
 over. The same result can be found from left to right: take the longest piece
 that matches (an Aho-Corasick automaton finds those of all positions in one
-pass), and accept it if it is compatible with the piece before, that is, if merging the two strings
-afresh gives back exactly these two pieces. Otherwise try the next shorter
-match, and if none is left, go back one piece. Positions from which the rest
-cannot be encoded are kept in a bitfield, so none is tried twice.
+pass), and accept it if it is compatible with the piece before, that is, if
+merging the two strings afresh gives back exactly these two pieces. Otherwise
+try the next shorter match, and if none is left, go back one piece. Positions
+from which the rest cannot be encoded are kept in a bitfield, so none is tried
+twice.
 
 No piece holds white space after other characters, so a text is encoded in
 chunks of leading white space and one word, and frequent chunks are cached.
