@@ -41,6 +41,14 @@ def text_time_parts(text: Column) -> dict[str, Column]:
     }
 
 
+def text_epoch_ms(text: Column, hours_ahead: int) -> Column:
+    """Epoch milliseconds of ``yyyy-MM-dd HH:mm:ss`` text on a clock ``hours_ahead`` of UTC; null if there is no such time."""
+    wall = F.when(text.rlike(DATETIME_TEXT), text.try_cast("timestamp_ntz"))
+    days = F.datediff(F.to_date(wall), F.lit("1970-01-01").cast("date")).cast("bigint")
+    seconds = F.hour(wall) * 3600 + F.minute(wall) * 60 + F.second(wall)
+    return (days * 86_400 + seconds - hours_ahead * 3600) * 1000
+
+
 def days_before(day: Column, days: int) -> Column:
     """Calendar day ``days`` before ``day`` (a date or ``yyyy-MM-dd`` text); null when
     the text is not a date."""

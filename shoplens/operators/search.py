@@ -8,6 +8,8 @@ statistics over the whole table.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -188,23 +190,55 @@ def corpus_stats_from_days(day_stats: DataFrame, token_counts: DataFrame, keywor
 def bm25_scores(matches: DataFrame, stats: DataFrame, keyword: str) -> DataFrame:
     """Add ``score``: BM25 of the keyword's distinct tokens against ``tokens``,
     rounded to 6 decimals."""
-    q = keyword_tokens(keyword)
+    return _with_score(matches, stats, keyword_tokens(keyword), F.size("tokens"),
+                       lambda t: F.size(F.filter(F.col("tokens"), lambda x: x == t)))
+
+
+def _with_score(matches: DataFrame, stats: DataFrame, q: Column, length: Column,
+                frequency: Callable[[Column], Column]) -> DataFrame:
+    """Add ``score``, given a match's token count and how often it holds a token."""
     # ``stats`` is one row (a global aggregate), so the broadcast is bounded.
     joined = matches.crossJoin(F.broadcast(stats))
     big_n = F.col("N").cast("double")
-    length = F.size("tokens").cast("double")
-    norm = F.lit(BM25_K1) * (F.lit(1 - BM25_B) + F.lit(BM25_B) * length / F.col("avg_len"))
+    norm = F.lit(BM25_K1) * (F.lit(1 - BM25_B) + F.lit(BM25_B) * length.cast("double") / F.col("avg_len"))
 
     def term(acc: Column, t: Column) -> Column:
         n = F.coalesce(F.element_at(F.col("df_map"), t), F.lit(0)).cast("double")
         idf = F.log(F.lit(1.0) + (big_n - n + F.lit(0.5)) / (n + F.lit(0.5)))
-        f = F.size(F.filter(F.col("tokens"), lambda x: x == t)).cast("double")
+        f = frequency(t).cast("double")
         return acc + idf * f * F.lit(BM25_K1 + 1) / (f + norm)
 
     score = F.aggregate(q, F.lit(0.0).cast("double"), term)
     return joined.withColumn("score", F.round(score, 6)).drop("N", "avg_len", "df_map")
 
 
+def postings(rows: DataFrame) -> DataFrame:
+    """Index entries of rows with ``tokens``: one per distinct token of a row, with the
+    token's frequency in it and the row's token count."""
+    length = F.size("tokens").cast("bigint").alias("length")
+    return (rows.select("dt", "user_id", "sku_id", length, F.explode("tokens").alias("token"))
+            .groupBy("token", "dt", "user_id", "sku_id", "length").agg(F.count("*").alias("freq"))
+            .select("token", "dt", "user_id", "sku_id", "freq", "length"))
+
+
+def scores_from_postings(entries: DataFrame, day_stats: DataFrame, day: str, wanted: list[str]) -> DataFrame:
+    """dt, user_id, sku_id and score of a day's rows that hold every token in ``wanted``.
+
+    Only entries of the wanted tokens are read: those of all days for the
+    number of rows with each token, those of the day for its matches.
+    """
+    own = entries.where(F.col("token").isin(wanted))
+    counts = own.groupBy("token").agg(F.count("*").alias("n")).agg(
+        F.map_from_entries(F.collect_list(F.struct("token", "n"))).alias("df_map"))
+    totals = day_stats.agg(F.sum("rows").alias("N"), (F.sum("token_total") / F.sum("rows")).alias("avg_len"))
+    matches = (own.where(F.col("dt") == F.lit(day)).groupBy("dt", "user_id", "sku_id")
+               .agg(F.map_from_entries(F.collect_list(F.struct("token", "freq"))).alias("freqs"), F.max("length").alias("length"))
+               .where((F.size("freqs") == len(wanted)) & (F.size("freqs") > 0)))
+    q = F.array(*[F.lit(t) for t in wanted]).cast("array<string>")
+    scored = _with_score(matches, totals.crossJoin(counts), q, F.col("length"), lambda t: F.element_at("freqs", t))
+    return scored.select("dt", "user_id", "sku_id", "score")
+
+
 def relevance_order() -> list[Column]:
     """Score descending, then user and SKU: a total order within one day."""
     return [F.desc("score"), F.asc("user_id"), F.asc("sku_id")]

@@ -588,3 +588,39 @@ UNION ALL SELECT 'order_amount', hour, CAST(round(coalesce(sum(amount) FILTER (d
                  CAST(round(coalesce(sum(amount) FILTER (day = today), 0), 2) AS DOUBLE)
 FROM orders, days WHERE day IN (today, yesterday) GROUP BY hour
 """
+
+
+# --- Search index --------------------------------------------------------------
+
+SALE_SEARCH_INDEX = f"""
+SELECT token, dt, user_id, sku_id, count(*) AS freq, length
+FROM (SELECT dt, user_id, sku_id, CAST(len(tok) AS BIGINT) AS length, unnest(tok) AS token FROM ({SALES}) s) t GROUP BY ALL
+"""
+
+
+# --- What leads to an order ----------------------------------------------------
+
+_TIMED_ORDERS = f"""
+SELECT id, user_id, create_date, amount, epoch_ms(TRY_CAST(create_time AS TIMESTAMP)) - 8 * 3600000 AS ts FROM ({ORDERS}) o
+"""
+
+CHANNEL_REVENUE = f"""
+WITH launches AS (SELECT uid, ch, ts, msg_id FROM ({LAUNCHES}) l WHERE uid != ''),
+     sources AS (SELECT o.id, o.create_date, o.amount, l.ch
+                 FROM ({_TIMED_ORDERS}) o LEFT JOIN launches l ON l.uid = o.user_id AND l.ts <= o.ts
+                 QUALIFY row_number() OVER (PARTITION BY o.id ORDER BY l.ts DESC NULLS LAST, l.msg_id) = 1)
+SELECT create_date AS day, ch, count(*) AS orders, CAST(round(sum(amount), 2) AS DOUBLE) AS amount FROM sources GROUP BY ALL
+"""
+
+_SHOP_DAY = "CAST(make_timestamp((ts + 8 * 3600000) * 1000) AS DATE)"
+
+PURCHASE_FUNNEL = f"""
+WITH launched AS (SELECT {_SHOP_DAY} AS day, uid, min(ts) AS t FROM ({LAUNCHES}) l WHERE uid != '' GROUP BY ALL),
+     events AS (SELECT {_SHOP_DAY} AS day, uid, evid, ts FROM ({EVENTS}) e WHERE uid != ''),
+     clicked AS (SELECT s.day, s.uid, min(ts) AS t FROM launched s JOIN events e ON e.day = s.day AND e.uid = s.uid AND ts >= t AND evid = 'item_click' GROUP BY ALL),
+     carted AS (SELECT s.day, s.uid, min(ts) AS t FROM clicked s JOIN events e ON e.day = s.day AND e.uid = s.uid AND ts >= t AND evid = 'cart_add' GROUP BY ALL),
+     ordered AS (SELECT DISTINCT s.day, s.uid FROM carted s JOIN ({_TIMED_ORDERS}) o ON o.create_date = s.day AND o.user_id = s.uid AND ts >= t)
+SELECT day, count(*) AS launched, (SELECT count(*) FROM clicked c WHERE c.day = l.day) AS clicked,
+       (SELECT count(*) FROM carted c WHERE c.day = l.day) AS carted, (SELECT count(*) FROM ordered c WHERE c.day = l.day) AS ordered
+FROM launched l GROUP BY day
+"""
