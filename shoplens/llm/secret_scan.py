@@ -3,28 +3,33 @@
 The patterns label credentials by kind. For each kind a probabilistic
 automaton is inferred: the labelled values form a prefix tree, and states
 whose continuations are statistically compatible (Hoeffding bound) are merged
-until none are left to merge. The same inference on ordinary tokens gives the
-background. Every other token that could be a credential is then scored by
-its likelihood under each format against the background, and reported when a
-format explains it clearly better.
-
-Each document is read once. Matches and candidate tokens go to a table in the
-work folder; automata are learnt from a bounded sample of it (``per_kind``
-values of each kind, those with the smallest hash) and all of it is scored.
+until none are left to merge. The same inference on other tokens gives the
+background, once for words and once for tokens with digits (numbers, dates,
+addresses), which are too rare to count among words. Tokens that a
+format explains about as well are taken out of it and it is inferred again, so
+a credential that leaks often doesn't become ordinary.
+Every token that could be a credential is then scored by its likelihood under
+each format against the background, and reported when a format explains it
+clearly better.
+
+Documents are read twice: for a bounded sample to learn from (``per_kind``
+values of each kind, those with the smallest hash), then to score them.
 """
 
 from __future__ import annotations
 
+import heapq
 import math
 import re
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.corpus import stored, whole_text
+from shoplens.llm.corpus import whole_text
 
 # Fixed patterns: kind, expression, group whose length counts, least length.
 PATTERNS = [
@@ -35,14 +40,19 @@ PATTERNS = [
 ]
 KINDS = [kind for kind, *_ in PATTERNS]
 LEARNT = "format"
-# A token that could be a credential: unbroken, 16 or more characters; it also needs a letter and a digit.
-TOKEN = re.compile(r"[A-Za-z0-9+/_.=-]{16,}")
-LETTER, DIGIT = re.compile("[A-Za-z]"), re.compile("[0-9]")
+# A token that could be a credential: as long as the shortest credential of the patterns, whatever it is made of.
+TOKEN = re.compile(r"[A-Za-z0-9+/_.=-]{6,}")
 END = "\0"
 ALPHABET = 67  # the characters a credential may hold, and its end
 
-FOUND = ("found array<struct<kind:string,start:bigint,end:bigint,value:string>>, "
-         "candidates array<struct<start:bigint,end:bigint,value:string>>")
+WORD, NUMBER = "word", "number"  # ordinary tokens: without and with a digit
+DIGIT = re.compile("[0-9]")
+LONGEST = 128  # characters of a value to learn from; longer ones are scored only
+REFITS = 5  # of the background
+SLACK = 0.1  # by which, per character, the background may explain a token better that is taken out of it
+CACHED = 100_000  # verdicts that a task remembers, as most words come again
+
+SPANS = "array<struct<kind:string,start:bigint,end:bigint,value:string>>"
 
 
 def fixed_matches(text: str) -> list[tuple[str, int, int, str]]:
@@ -59,8 +69,6 @@ def candidate_tokens(text: str, taken: list[tuple[str, int, int, str]]) -> list[
     """Tokens outside the fixed matches that could be credentials."""
     spans, at, out = sorted((s, e) for _, s, e, _ in taken), 0, []
     for match in TOKEN.finditer(text):
-        if not (DIGIT.search(match.group()) and LETTER.search(match.group())):
-            continue
         while at < len(spans) and spans[at][1] <= match.start():
             at += 1
         if at == len(spans) or spans[at][0] >= match.end():
@@ -71,22 +79,21 @@ def candidate_tokens(text: str, taken: list[tuple[str, int, int, str]]) -> list[
 class Automaton:
     """Probabilistic automaton inferred from sample strings by state merging."""
 
-    def __init__(self, samples: list[str], alpha: float = 0.05, longest: int = 64):
-        """``longest``: symbols of a sample that shape the tree; merged states loop, so longer strings still score."""
+    def __init__(self, samples: list[str], alpha: float = 0.05):
+        """Merged states loop, so strings longer than any sample still score."""
         self.next: list[dict[str, int]] = [{}]
         self.seen: list[dict[str, int]] = [defaultdict(int)]
         self.bound = math.sqrt(0.5 * math.log(2 / alpha))
         for sample in samples:
             state = 0
-            for symbol in sample[:longest]:
+            for symbol in sample:
                 self.seen[state][symbol] += 1
                 if symbol not in self.next[state]:
                     self.next[state][symbol] = len(self.next)
                     self.next.append({})
                     self.seen.append(defaultdict(int))
                 state = self.next[state][symbol]
-            if len(sample) <= longest:
-                self.seen[state][END] += 1
+            self.seen[state][END] += 1
         self._merge_states()
 
     def _differ(self, a: int, b: int) -> bool:
@@ -137,29 +144,88 @@ class Automaton:
             else:
                 final.append(to)
         self.states = len(final)
+        # What scoring needs: for each final state, the logarithm and target of each symbol, and the logarithm of any other.
+        self.steps, self.other = {}, {}
+        for state in final:
+            total = sum(self.seen[state].values()) + 0.1 * ALPHABET
+            self.other[state] = math.log(0.1 / total)
+            self.steps[state] = {x: (math.log((n + 0.1) / total), self.next[state].get(x, 0)) for x, n in self.seen[state].items()}
+        self.next, self.seen = [], []
 
     def log_likelihood(self, text: str) -> float:
         """Natural logarithm of the probability of ``text`` and its end, smoothed."""
         state, total = 0, 0.0
         for symbol in [*text, END]:
-            seen = self.seen[state]
-            total += math.log((seen.get(symbol, 0) + 0.1) / (sum(seen.values()) + 0.1 * ALPHABET))
-            state = self.next[state].get(symbol, 0)
+            step = self.steps[state].get(symbol)
+            if step:
+                total += step[0]
+                state = step[1]
+            else:
+                total += self.other[state]
+                state = 0
         return total
 
 
-def learn_formats(table: DataFrame, per_kind: int) -> dict[str, Automaton]:
-    """One automaton for each kind of labelled credential, and one (``""``) for other tokens."""
-    labelled = table.select(F.explode("found").alias("x")).select("x.kind", "x.value")
-    others = table.select(F.explode("candidates").alias("x")).select(F.lit("").alias("kind"), "x.value")
-    first = Window.partitionBy("kind").orderBy(F.xxhash64("value"), "value")
-    # The window ranks before it shuffles, so a task sends on at most per_kind values of a kind.
-    sample = (labelled.unionByName(others).select("kind", F.substring("value", 1, 256).alias("value")).distinct()
-              .withColumn("n", F.row_number().over(first)).where(F.col("n") <= per_kind).orderBy("kind", "n").collect())
+def sample_values(docs: DataFrame, per_kind: int) -> dict[str, list[str]]:
+    """Up to ``per_kind`` distinct values of each kind of credential and of ordinary tokens: those with the smallest hash."""
+    def smallest(kept: dict[str, dict]) -> None:
+        for kind, values in kept.items():
+            kept[kind] = dict.fromkeys(heapq.nsmallest(per_kind, values, key=by_hash))
+
+    def rows(kept: dict[str, dict]) -> pd.DataFrame:
+        return pd.DataFrame([(kind, value) for kind, values in kept.items() for value in values], columns=["kind", "value"])
+
+    def pick(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        kept = defaultdict(dict)
+        for batch in batches:
+            for text in batch.text:
+                found = fixed_matches(text)
+                for kind, value in [*((x[0], x[3]) for x in found), *((NUMBER if DIGIT.search(x[2]) else WORD, x[2])
+                                                                               for x in candidate_tokens(text, found))]:
+                    if len(value) <= LONGEST:
+                        kept[kind][value] = None
+            smallest(kept)
+        yield rows(kept)
+
+    def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        kept = defaultdict(dict)
+        for batch in batches:
+            for kind, value in zip(batch.kind, batch.value):
+                kept[kind][value] = None
+            smallest(kept)
+        yield rows(kept)
+
+    # Each task sends on at most per_kind values of a kind, and so does each of those that merge them.
+    picked = docs.select(whole_text().alias("text")).mapInPandas(pick, "kind string, value string")
     values = defaultdict(list)
-    for row in sample:
+    for row in picked.repartition(8, "value").mapInPandas(merge, picked.schema).collect():
         values[row.kind].append(row.value)
-    return {kind: Automaton(own) for kind, own in values.items()}
+    return {kind: heapq.nsmallest(per_kind, own, key=by_hash) for kind, own in values.items()}
+
+
+def by_hash(value: str) -> tuple[int, str]:
+    """Order that has nothing to do with what values look like."""
+    return zlib.crc32(value.encode()), value
+
+
+def learn_formats(values: dict[str, list[str]]) -> tuple[list[Automaton], list[Automaton]]:
+    """One automaton for each kind of labelled credential, and those of the background."""
+    formats = [Automaton(values[kind]) for kind in KINDS if kind in values]
+    background = []
+    for ordinary in (values[kind] for kind in (WORD, NUMBER) if kind in values):
+        automaton = Automaton(ordinary)
+        for _ in range(REFITS if formats else 0):
+            rest = [x for x in ordinary if best_likelihood(formats, x) < automaton.log_likelihood(x) - SLACK * (len(x) + 1)]
+            if not rest or len(rest) == len(ordinary):
+                break
+            ordinary, automaton = rest, Automaton(rest)
+        background.append(automaton)
+    return formats, background
+
+
+def best_likelihood(automata: list[Automaton], value: str) -> float:
+    """The highest likelihood (its logarithm) that any of ``automata`` gives to ``value``."""
+    return max(x.log_likelihood(value) for x in automata)
 
 
 def scan(docs: DataFrame, per_kind: int = 1000, margin: float = 1.0) -> DataFrame:
@@ -173,30 +239,34 @@ def scan(docs: DataFrame, per_kind: int = 1000, margin: float = 1.0) -> DataFram
     repeated row gives its own row. Without labelled credentials nothing is
     learnt. Other columns of ``docs`` are ignored.
     """
-    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = [fixed_matches(text) for text in batch.text]
-            yield pd.DataFrame({"doc_id": batch.doc_id.astype("Int64"), "found": found, "candidates": [
-                candidate_tokens(text, own) for text, own in zip(batch.text, found)]})
-
-    table = stored(docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
-                   .mapInPandas(find, f"doc_id bigint, {FOUND}"), "secret-scan")
-    formats = learn_formats(table, per_kind)
-    plain = formats.pop("", None)
+    formats, background = learn_formats(sample_values(docs, per_kind))
 
     def explained(value: str) -> bool:
-        background = plain.log_likelihood(value) if plain else -len(value) * math.log(ALPHABET)
-        best = max((x.log_likelihood(value) for x in formats.values()), default=-math.inf)
-        return best - background >= margin * (len(value) + 1)
+        ordinary = best_likelihood(background, value) if background else -len(value) * math.log(ALPHABET)
+        return best_likelihood(formats, value) - ordinary >= margin * (len(value) + 1)
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known = {}
         for batch in batches:
-            yield pd.DataFrame({"doc_id": batch.doc_id.astype("Int64"), "found": batch.found, "learnt": [
-                [(LEARNT, x["start"], x["end"], x["value"]) for x in own if explained(x["value"])]
-                for own in batch.candidates]})
-
-    kind = FOUND.split(", candidates")[0]
-    return table.mapInPandas(score, f"doc_id bigint, {kind}, {kind.replace('found', 'learnt', 1)}")
+            found = [fixed_matches(text) for text in batch.text]
+            learnt = []
+            for text, own in zip(batch.text, found):
+                spans = []
+                for start, end, value in candidate_tokens(text, own) if formats else ():
+                    verdict = known.get(value)
+                    if verdict is None:
+                        verdict = explained(value)
+                        if len(value) <= LONGEST:
+                            if len(known) >= CACHED:
+                                known.clear()
+                            known[value] = verdict
+                    if verdict:
+                        spans.append((LEARNT, start, end, value))
+                learnt.append(spans)
+            yield pd.DataFrame({"doc_id": batch.doc_id.astype("Int64"), "found": found, "learnt": learnt})
+
+    return docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text")).mapInPandas(
+        find, f"doc_id bigint, found {SPANS}, learnt {SPANS}")
 
 
 def secret_report(docs: DataFrame) -> DataFrame:
