@@ -119,11 +119,15 @@ def order_job(spark: SparkSession, tables_dir: str, tables: OrderTables,
     return start(messages, handle, tables.checkpoint, trigger=trigger, available_now=available_now)
 
 
-def current_orders(rows: DataFrame) -> DataFrame:
-    """One row per order id and creation day: the stored copy with the smallest ``msg_id``."""
-    carried = [c for c in rows.columns if c not in ("create_date", "id", "msg_id")]
-    return (rows.groupBy("create_date", "id").agg(F.min(F.struct("msg_id", *carried)).alias("_o"))
-            .select("create_date", "id", *[F.col(f"_o.{c}").alias(c) for c in ("msg_id", *carried)]))
+def current_orders(rows: DataFrame, keys: tuple[str, ...] = ("create_date", "id")) -> DataFrame:
+    """One row per order id and creation day: the stored copy with the smallest ``msg_id``.
+
+    A reader of one day needs only that day's partition this way. A reader of
+    the whole table groups by ``id`` alone, as copies may name different days.
+    """
+    carried = [c for c in rows.columns if c not in (*keys, "msg_id")]
+    return (rows.groupBy(*keys).agg(F.min(F.struct("msg_id", *carried)).alias("_o"))
+            .select(*keys, *[F.col(f"_o.{c}").alias(c) for c in ("msg_id", *carried)]))
 
 
 def _run(spark: SparkSession, tables_dir: str, root: str | None) -> OrderTables:
@@ -135,7 +139,7 @@ def _run(spark: SparkSession, tables_dir: str, root: str | None) -> OrderTables:
 def order_stream(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Run the order stream over everything landed, then return the order table."""
     tables = _run(spark, tables_dir, root)
-    return current_orders(read_result(spark, tables.orders, ORDER_STORE_SCHEMA)).select(
+    return current_orders(read_result(spark, tables.orders, ORDER_STORE_SCHEMA), ("id",)).select(
         *ORDER_STREAM_COLUMNS)
 
 

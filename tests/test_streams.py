@@ -252,3 +252,10 @@ def test_compacted_days_equal_the_stream_table(spark, sf0001, scratch):
     assert sorted(map(tuple, compacted.select(*cols).collect())) == sorted(map(tuple, rows.select(*cols).collect()))
     again = compact_days(spark, f"{root}/dau", dau_streams.schemas.DAU_TABLE, "log_date", days, target)
     assert again.count() == rows.count()
+
+
+def test_copies_of_an_order_that_name_two_days_are_one_order(spark):
+    # Made-up orders: "A" was sent twice, with different creation days.
+    rows = spark.createDataFrame([("2025-03-11", "A", 7), ("2025-03-10", "A", 9), ("2025-03-10", "B", 8)], "create_date string, id string, msg_id bigint")
+    whole = order_streams.current_orders(rows, ("id",)).select("create_date", "id", "msg_id")
+    assert sorted(map(tuple, whole.collect())) == [("2025-03-10", "B", 8), ("2025-03-11", "A", 7)]
