@@ -168,37 +168,33 @@ class Automaton:
 
 def sample_values(docs: DataFrame, per_kind: int) -> dict[str, list[str]]:
     """Up to ``per_kind`` distinct values of each kind of credential and of ordinary tokens: those with the smallest hash."""
-    def smallest(kept: dict[str, dict]) -> None:
-        for kind, values in kept.items():
-            kept[kind] = dict.fromkeys(heapq.nsmallest(per_kind, values, key=by_hash))
-
-    def rows(kept: dict[str, dict]) -> pd.DataFrame:
-        return pd.DataFrame([(kind, value) for kind, values in kept.items() for value in values], columns=["kind", "value"])
-
     def pick(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        kept = defaultdict(dict)
-        for batch in batches:
-            for text in batch.text:
-                found = fixed_matches(text)
-                for kind, value in [*((x[0], x[3]) for x in found), *((NUMBER if DIGIT.search(x[2]) else WORD, x[2])
-                                                                               for x in candidate_tokens(text, found))]:
-                    if len(value) <= LONGEST:
-                        kept[kind][value] = None
-            smallest(kept)
-        yield rows(kept)
-
-    def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        kept = defaultdict(dict)
+        kept = defaultdict(set)  # (hash, value)
+        highest = defaultdict(lambda: 1 << 32)  # hash that still has a place, by kind
         for batch in batches:
-            for kind, value in zip(batch.kind, batch.value):
-                kept[kind][value] = None
-            smallest(kept)
-        yield rows(kept)
+            for kind, value in values_in(batch):
+                if len(value) <= LONGEST and (order := zlib.crc32(value.encode())) <= highest[kind]:
+                    kept[kind].add((order, value))
+                    if len(kept[kind]) >= 2 * per_kind:
+                        kept[kind] = set(heapq.nsmallest(per_kind, kept[kind]))
+                        highest[kind] = max(kept[kind])[0]
+        yield pd.DataFrame([(kind, value) for kind, own in kept.items() for _, value in heapq.nsmallest(per_kind, own)],
+                           columns=["kind", "value"])
+
+    def values_in(batch: pd.DataFrame) -> Iterator[tuple[str, str]]:
+        if "kind" in batch:
+            yield from zip(batch.kind, batch.value)
+            return
+        for text in batch.text:
+            found = fixed_matches(text)
+            yield from ((x[0], x[3]) for x in found)
+            for value in {x[2] for x in candidate_tokens(text, found)} if found else set(TOKEN.findall(text)):
+                yield NUMBER if DIGIT.search(value) else WORD, value
 
     # Each task sends on at most per_kind values of a kind, and so does each of those that merge them.
     picked = docs.select(whole_text().alias("text")).mapInPandas(pick, "kind string, value string")
     values = defaultdict(list)
-    for row in picked.repartition(8, "value").mapInPandas(merge, picked.schema).collect():
+    for row in picked.repartition(8, "value").mapInPandas(pick, picked.schema).collect():
         values[row.kind].append(row.value)
     return {kind: heapq.nsmallest(per_kind, own, key=by_hash) for kind, own in values.items()}
 
@@ -242,27 +238,31 @@ def scan(docs: DataFrame, per_kind: int = 1000, margin: float = 1.0) -> DataFram
     formats, background = learn_formats(sample_values(docs, per_kind))
 
     def explained(value: str) -> bool:
-        ordinary = best_likelihood(background, value) if background else -len(value) * math.log(ALPHABET)
-        return best_likelihood(formats, value) - ordinary >= margin * (len(value) + 1)
+        least = best_likelihood(formats, value) - margin * (len(value) + 1)
+        if not background:
+            return least >= -len(value) * math.log(ALPHABET)
+        return all(x.log_likelihood(value) <= least for x in background)
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = {}
+
+        def judged(value: str) -> bool:
+            verdict = known.get(value)
+            if verdict is None:
+                verdict = explained(value)
+                if len(value) <= LONGEST:
+                    if len(known) >= CACHED:
+                        known.clear()
+                    known[value] = verdict
+            return verdict
+
         for batch in batches:
             found = [fixed_matches(text) for text in batch.text]
             learnt = []
             for text, own in zip(batch.text, found):
-                spans = []
-                for start, end, value in candidate_tokens(text, own) if formats else ():
-                    verdict = known.get(value)
-                    if verdict is None:
-                        verdict = explained(value)
-                        if len(value) <= LONGEST:
-                            if len(known) >= CACHED:
-                                known.clear()
-                            known[value] = verdict
-                    if verdict:
-                        spans.append((LEARNT, start, end, value))
-                learnt.append(spans)
+                # Few texts hold such a token, so places are looked up only for those.
+                hits = {x for x in set(TOKEN.findall(text)) if judged(x)} if formats else ()
+                learnt.append([(LEARNT, *x) for x in candidate_tokens(text, own) if x[2] in hits] if hits else [])
             yield pd.DataFrame({"doc_id": batch.doc_id.astype("Int64"), "found": found, "learnt": learnt})
 
     return docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text")).mapInPandas(
