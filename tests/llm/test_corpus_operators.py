@@ -10,6 +10,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shoplens.llm import (exact_dedup, line_dedup, mixing, near_dedup, page_text, piece_encoding, quality_ranking,
                           quality_rules, secret_scan, token_store)
@@ -291,6 +292,19 @@ def test_scores_separate_held_out_documents(spark, documents, prose):
 
 
 @pytest.mark.skipif(not TOKENIZERS, reason="TOKENIZER_DIR names no tokenizers")
+def test_all_labelled_documents_are_learnt_from(spark, documents, prose):
+    # Made-up documents; a few of the poor ones are poor in a way of their own, which only they can teach.
+    rows = [(i, prose(i, 4) if i % 2 else f"{prose(i, 4)} $$$") for i in range(9000)]
+    labels = [(i, i % 2) for i in range(9000)]
+    first = spark.createDataFrame(labels, "doc_id bigint, quality int").where("quality = 0").orderBy(F.xxhash64("doc_id"), "doc_id")
+    rare = {row.doc_id for row in first.collect()[4000:]}
+    rows = [(i, f"{prose(i, 4)} @@@") if i in rare else (i, text) for i, text in rows]
+    new = [(10_000 + i, f"{prose(10_000 + i, 4)} @@@") for i in range(40)]
+    result = quality_ranking.rank_quality(
+        documents(rows + new), spark.createDataFrame(labels, "doc_id bigint, quality int")).where("doc_id >= 10000").collect()
+    assert len(result) == 40 and not any(row.predicted for row in result)
+
+
 def test_token_store_round_trip(spark, documents, odd_rows, scratch):
     from tokenizers import Tokenizer
 
