@@ -2,17 +2,18 @@
 
 A page is parsed into text lines, one for each block element. Menus, headers,
 footers, sidebars, notices, adverts, forms, comments, scripts and styles are
-left out. Where a page marks its article, the article's lines are its text.
-Where it doesn't, template text is found by comparison: pages of a host are
-ordered by URL path, each is aligned with the next one (the last of a host
-with the one before) by longest common subsequence, and shared lines go.
+left out. Template text that no markup tells is found by comparison: pages of a host are
+ordered by URL path, and each is aligned with the next one (the last of a host
+with the one before) by longest common subsequence. Where no article is
+marked, shared lines go.
 
 An element that is named like a menu or sidebar may still wrap the article, and
 a form may wrap the whole page. Such an article is used when the page has no
 other, and a form's text stays when it is most of the page.
 
-Lines inside a marked article are never compared: pages share real passages,
-and those belong to the text.
+Pages also share real passages, and inside a marked article those belong to
+the text. There a shared line only goes if nearly all pages of the host share
+it with their neighbour, as they do an invitation to subscribe.
 """
 
 from __future__ import annotations
@@ -48,6 +49,8 @@ AROUND = re.compile(
     r"social|widget)" + PARTS, re.IGNORECASE)
 OTHERS = re.compile(r"(?:comments?|disqus|replies|related)" + PARTS, re.IGNORECASE)  # hold articles other than the page's
 SHOWN, WRAPS, HIDES = range(3)  # an element's text: taken, taken only from an article inside, left out
+TEMPLATE_SHARE = 0.8  # of a host's articles that share a template line with their neighbour
+LEAST_ARTICLES = 8  # of a host; fewer don't tell a template line from a passage that they share
 SPACE = re.compile(r"\s+")
 ADDRESS = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//([^/?#]+)([^?#]*)"  # host and path
 
@@ -196,25 +199,67 @@ def extract(pages: DataFrame) -> DataFrame:
 
     lines = stored(pages.select(F.col("page_id").cast("bigint"), "url", F.coalesce("html", F.lit("")).alias("html"))
                    .mapInPandas(parse, "page_id bigint, url string, lines array<string>, marked boolean"), "page-lines")
-    result = lines.where("marked").select("page_id", "url", F.array_join("lines", "\n\n").alias("text"))
+    result = without_host_lines(lines.where("marked"))
     unmarked = lines.where("not marked")
     return result if unmarked.isEmpty() else result.unionByName(without_template(unmarked))
 
 
-def without_template(pages: DataFrame) -> DataFrame:
-    """Drop the lines that a page shares with the nearest URL of its host."""
+def placed_pages(pages: DataFrame) -> DataFrame:
+    """``pages`` with host (null without a usable URL), path and the hashes of their lines."""
     host, path = (F.regexp_extract("url", ADDRESS, group) for group in (1, 2))
-    placed = pages.withColumns({"host": F.nullif(F.lower(host), F.lit("")), "path": path,
-                                "hashes": F.transform("lines", lambda x: F.xxhash64(x))})
-    urls = placed.where("host is not null").groupBy("host", "path").agg(F.min(F.struct("page_id", "hashes")).alias("page"))
+    return pages.withColumns({"host": F.nullif(F.lower(host), F.lit("")), "path": path,
+                              "hashes": F.transform("lines", lambda x: F.xxhash64(x))})
+
+
+def with_nearest(pages: DataFrame, order: list[str]) -> DataFrame:
+    """``pages`` with near, the hashes of the next page of the host, or of the one before for its last; ``order`` is total."""
     # Places in the order of all URLs, so a host with many pages is spread over tasks.
-    ranked = global_rank(urls.select("host", "path", F.col("page.hashes").alias("hashes")), [F.col("host"), F.col("path")])
+    ranked = global_rank(pages, [F.col(x) for x in order])
     other = ranked.select(F.col("host").alias("h"), F.col("rank").alias("r"), F.col("hashes").alias("near"))
-    own = ranked.select("host", "path", "rank")
-    after = own.join(other, (F.col("rank") + 1 == F.col("r")) & (F.col("host") == F.col("h")), "left").drop("h", "r")
+    after = ranked.join(other, (F.col("rank") + 1 == F.col("r")) & (F.col("host") == F.col("h")), "left").drop("h", "r")
     last = after.where("near is null").drop("near").join(
         other, (F.col("rank") - 1 == F.col("r")) & (F.col("host") == F.col("h")), "left").drop("h", "r")
-    near = after.where("near is not null").unionByName(last).select("host", "path", "near")
+    return after.where("near is not null").unionByName(last)
+
+
+def host_lines(articles: DataFrame) -> DataFrame:
+    """host and template, the hashes of the lines that nearly all articles of the host share with their neighbour.
+
+    Copies of an article count once, and an article that shares most of its
+    lines with its neighbour is an edited copy, which tells nothing.
+    """
+    texts = articles.where("host is not null").groupBy("host", F.xxhash64("hashes").alias("text_key")).agg(
+        F.min("path").alias("path"), F.any_value("hashes").alias("hashes"))
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [shared_lines(own, near) for own, near in zip(batch.hashes, batch.near)]
+            yield pd.DataFrame({"host": batch.host, "shared": [
+                np.unique(own[same]) if 2 * len(same) <= len(own) else own[:0] for own, same in zip(batch.hashes, found)]})
+
+    shared = with_nearest(texts, ["host", "path", "text_key"]).where("near is not null").select(
+        "host", "hashes", "near").mapInPandas(compare, "host string, shared array<bigint>")
+    counts = shared.select("host", F.explode("shared").alias("line")).groupBy("host", "line").agg(F.count("*").alias("n"))
+    sizes = texts.groupBy("host").agg(F.count("*").alias("n_articles")).where(F.col("n_articles") >= LEAST_ARTICLES)
+    return counts.join(sizes, "host").where(F.col("n") >= TEMPLATE_SHARE * F.col("n_articles")).groupBy("host").agg(
+        F.collect_list("line").alias("template"))
+
+
+def without_host_lines(articles: DataFrame) -> DataFrame:
+    """page_id, url and text of marked articles, without the template lines of their host."""
+    placed = placed_pages(articles)
+    template = stored(host_lines(placed.select("host", "path", "hashes")), "template-lines")
+    own = F.filter("lines", lambda x: ~F.array_contains("template", F.xxhash64(x)))
+    lines = F.when(F.col("template").isNull(), F.col("lines")).otherwise(own)
+    return placed.join(template, "host", "left").select("page_id", "url", F.array_join(lines, "\n\n").alias("text"))
+
+
+def without_template(pages: DataFrame) -> DataFrame:
+    """Drop the lines that a page shares with the nearest URL of its host."""
+    placed = placed_pages(pages)
+    urls = placed.where("host is not null").groupBy("host", "path").agg(F.min(F.struct("page_id", "hashes")).alias("page"))
+    near = with_nearest(urls.select("host", "path", F.col("page.hashes").alias("hashes")), ["host", "path"]).select(
+        "host", "path", "near")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -256,6 +256,18 @@ def test_unmarked_pages_lose_shared_lines(spark):
         1: "First & only", 2: "Second text", 3: "T\n\nBody end\n\nMore", 4: "", 5: "alone"}
 
 
+def test_articles_lose_only_lines_of_the_whole_host(spark, prose):
+    # Invented articles of one host: all invite to subscribe, and some share a passage. Two are copies under other URLs.
+    texts = [[prose(i, 9), *(["A shared passage"] if i % 3 else []), prose(i + 50, 9), prose(i + 90, 9)] for i in range(12)]
+    texts += texts[:2]
+    rows = [(i, f"http://a.example/{i:02}", "<article>" + "".join(f"<p>{x}</p>" for x in [*own, "Get our letter"]) + "</article>")
+            for i, own in enumerate(texts)]
+    rows.append((99, "http://b.example/", "<article><p>Get our letter</p></article>"))
+    result = page_text.extract(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()
+    assert {row.page_id: row.text for row in result} == {
+        **{i: "\n\n".join(own) for i, own in enumerate(texts)}, 99: "Get our letter"}
+
+
 @pytest.mark.parametrize("html, text", [
     ('<div class="content no-sidebar"><article><p>Body</p></article></div>', "Body"),
     ('<div class="sidebar"><article><p>Body</p></article></div><p>Site</p>', "Body"),
