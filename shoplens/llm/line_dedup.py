@@ -10,8 +10,9 @@ principle), while a phrase that many lines share decides a whole block only
 where no other word falls into it. The number of blocks grows with the line.
 
 Lines that met and have about as many words are compared by edit distance, and
-of each group that the matches connect, the first occurrence stays. All of it is column expressions. Lines travel as hashes; their text is
-only shuffled to hash their words and to compare lines that met.
+of each group that the matches connect, the first occurrence stays. All of it
+is column expressions. Lines travel as hashes; their text is shuffled once to
+hash their words, and once more for lines that met others.
 """
 
 from __future__ import annotations
@@ -22,15 +23,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.corpus import let, row_key, spare_name, stored, whole_text, words
-from shoplens.llm.linking import groups_of, link_buckets
+from shoplens.llm.linking import groups_of, link_buckets, shared_buckets
 
 MOST_EDITS = 0.1  # of the longer line's words
-WORDS_PER_BLOCK = 3  # at least, on average
-LEAST_VOTES = 3  # words that a block needs to tell lines apart
+WORDS_PER_BLOCK = 3.0  # at least, on average
+# Long lines have blocks to spare. Theirs are wider, log2(words) - WIDENING words at least on average: a block of few
+# words often holds only common ones, and then agrees between lines that have nothing else in common.
+WIDENING = 2.0
+LEAST_VOTES = 3  # words that a block needs to tell lines apart; from 16 blocks on, one more for each doubling
 SIMILAR_COUNT = 0.07  # by which the word counts of near copies may differ and still give the same number of blocks
-# Votes on 33 bits of a block are counted in 11 numbers with three counters each.
-COUNTERS, LANES = 11, 1 | 1 << 21 | 1 << 42
-MOST_WORDS = 1 << 20  # that a counter holds; a line with more different words is only compared for equality
+# Votes on 36 bits of a block are counted in 6 numbers with six counters of ten bits each. Blocks have a few words
+# on average at any length of the line, so none comes near the thousand words that would overflow a counter.
+COUNTERS, LANES = 6, sum(1 << 10 * i for i in range(6))
 ROUNDS = 3  # in which lines are compared with a central line of a block, before pairs are formed
 SPACES = "".join(x for x in map(chr, range(0x3001)) if x.isspace())
 
@@ -38,14 +42,17 @@ SPACES = "".join(x for x in map(chr, range(0x3001)) if x.isspace())
 def placed_lines(docs: DataFrame) -> DataFrame:
     """doc_id, key, at, line (normalised) and line_key of every line that is not blank."""
     lines = docs.select("doc_id", row_key().alias("key"), F.posexplode(F.split(whole_text(), "\n")).alias("at", "raw"))
-    return (lines.select("doc_id", "key", "at", F.lower(F.trim("raw", F.lit(SPACES))).alias("line"))
+    # Trimming reads the whole line, so only lines with white space at an end are trimmed.
+    loose = F.left("raw", F.lit(1)).isin(*SPACES) | F.right("raw", F.lit(1)).isin(*SPACES)
+    line = F.when(loose, F.trim("raw", F.lit(SPACES))).otherwise(F.col("raw"))
+    return (lines.select("doc_id", "key", "at", F.lower(line).alias("line"))
             .where("line != ''").withColumn("line_key", F.xxhash64("line")))
 
 
 def majority(counters: list[Column], votes: Column) -> Column:
     """The bits that more than half of the votes set."""
-    room = (F.lit((1 << 20) - 1) - F.shiftright(votes, 1)) * F.lit(LANES)  # carries into a counter's highest bit if it is above half
-    return reduce(Column.bitwiseOR, [F.shiftright((counter + room).bitwiseAND(F.lit(LANES << 20)), 20 - i)
+    room = (F.lit((1 << 9) - 1) - F.shiftright(votes, 1)) * F.lit(LANES)  # carries into a counter's highest bit if it is above half
+    return reduce(Column.bitwiseOR, [F.shiftright((counter + room).bitwiseAND(F.lit(LANES << 9)), 9 - i)
                                      for i, counter in enumerate(counters)])
 
 
@@ -59,17 +66,18 @@ def line_buckets(docs: DataFrame) -> DataFrame:
         "line_key", F.size("all").alias("mark"), F.array_distinct("all").alias("words"))
 
     def level(factor: float) -> Column:
-        return F.floor(F.log2(F.greatest(F.size("words") * factor / WORDS_PER_BLOCK, F.lit(1.0)))).cast("int")
+        doublings = F.log2(F.size("words") * factor)
+        return F.greatest(F.floor(doublings - F.log2(F.greatest(F.lit(WORDS_PER_BLOCK), doublings - WIDENING))), F.lit(0)).cast("int")
 
     levels = F.array_distinct(F.array(level(1 - SIMILAR_COUNT), level(1 + SIMILAR_COUNT)))
-    votes = (lines.where(F.size("words") < MOST_WORDS).select("line_key", "mark", "words", F.explode(levels).alias("level"))
+    votes = (lines.select("line_key", "mark", "words", F.explode(levels).alias("level"))
              .select("line_key", "mark", "level", F.explode("words").alias("word"))
              .select("line_key", "mark", "level", F.xxhash64("word").alias("vote")))
     block = F.col("vote").bitwiseAND(F.expr("shiftleft(1L, level) - 1"))
     names = [f"c{i}" for i in range(COUNTERS)]
     counted = votes.groupBy("line_key", "mark", "level", block.alias("block")).agg(F.count("*").alias("votes"), *[
-        F.sum(F.shiftright("vote", i + 1).bitwiseAND(F.lit(LANES))).alias(x) for i, x in enumerate(names)])
-    return counted.where(F.col("votes") >= LEAST_VOTES).select(
+        F.sum(F.shiftright("vote", i + 8).bitwiseAND(F.lit(LANES))).alias(x) for i, x in enumerate(names)])
+    return counted.where(F.col("votes") >= F.greatest(F.lit(LEAST_VOTES), "level")).select(
         F.xxhash64("level", "block", majority([F.col(x) for x in names], F.col("votes"))).alias("bucket"),
         F.col("line_key").alias("node"), "mark")
 
@@ -82,10 +90,13 @@ def as_letters(line: Column) -> Column:
 
 def line_groups(docs: DataFrame) -> DataFrame:
     """node (line_key) and root for lines that have near copies."""
+    shared = shared_buckets(stored(line_buckets(docs), "line-blocks"))
+    # All comparisons read these; lines that met no other are not among them.
+    met = stored(shared.select(F.col("node").alias("line_key")).distinct(), "met-lines")
+    texts = stored(placed_lines(docs).select("line_key", "line").join(met, "line_key").groupBy("line_key").agg(
+        F.any_value("line").alias("line")).select("line_key", as_letters(F.col("line")).alias("line")), "line-words")
+
     def confirm(pairs: DataFrame) -> DataFrame:
-        needed = stored(pairs.select(F.explode(F.array("a", "b")).alias("line_key")).distinct(), "needed-lines")
-        texts = stored(placed_lines(docs).join(needed, "line_key").groupBy("line_key").agg(F.any_value("line").alias("line"))
-                       .select("line_key", as_letters(F.col("line")).alias("line")), "line-words")
         a, b = (texts.select(F.col("line_key").alias(x), F.col("line").alias(f"line_{x}")) for x in "ab")
         # The edit distance is -1 beyond the limit, which also keeps the comparison near the diagonal.
         allowed = f"cast({MOST_EDITS} * greatest(length(line_a), length(line_b)) as int)"
@@ -95,7 +106,7 @@ def line_groups(docs: DataFrame) -> DataFrame:
     def could_match(a: Column, b: Column) -> Column:
         return F.abs(a - b) <= MOST_EDITS * F.greatest(a, b)
 
-    return groups_of(link_buckets(stored(line_buckets(docs), "line-blocks"), confirm, could_match, rounds=ROUNDS))
+    return groups_of(link_buckets(shared, confirm, could_match, rounds=ROUNDS))
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:

@@ -44,12 +44,20 @@ def groups_of(links: DataFrame) -> DataFrame:
         now.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())
 
 
-def link_buckets(members: DataFrame, confirm: Callable[[DataFrame], DataFrame],
+def shared_buckets(members: DataFrame) -> DataFrame:
+    """bucket, node, mark and hub (the smallest node) of the buckets that hold more than one node."""
+    # Most buckets have one member. The first shuffle carries numbers only, to find the others.
+    shared = stored(members.groupBy("bucket").agg(F.min("node").alias("hub"), F.max("node").alias("high"))
+                    .where("hub != high").select("bucket", "hub"), "shared-buckets")
+    return stored(members.join(shared, "bucket").select("bucket", "node", "mark", "hub"), "buckets")
+
+
+def link_buckets(shared: DataFrame, confirm: Callable[[DataFrame], DataFrame],
                  could_match: Callable[[Column, Column], Column],
                  compare: Callable[[DataFrame], DataFrame] | None = None, rounds: int = 1) -> DataFrame:
     """Confirmed links (a, b) that join every group of similar items.
 
-    ``members`` has bucket, node and mark. ``could_match`` tells from two marks
+    ``shared`` comes from ``shared_buckets``. ``could_match`` tells from two marks
     whether their items can be similar at all; ``confirm`` takes pairs (a, b)
     and returns those that are links. Any two items that share a bucket and
     would be confirmed end in one group. ``compare`` may replace the join that
@@ -58,10 +66,6 @@ def link_buckets(members: DataFrame, confirm: Callable[[DataFrame], DataFrame],
     with other central items first, which leaves fewer pairs in large groups
     whose members differ more from each other.
     """
-    # Most buckets have one member. The first shuffle carries numbers only, to find the others.
-    shared = stored(members.groupBy("bucket").agg(F.min("node").alias("hub"), F.max("node").alias("high"))
-                    .where("hub != high").select("bucket", "hub"), "shared-buckets")
-    shared = stored(members.join(shared, "bucket").select("bucket", "node", "mark", "hub"), "buckets")
     hubs = shared.where("node = hub").select("bucket", F.col("mark").alias("hub_mark"))
     near = shared.where("node != hub").join(hubs, "bucket").where(could_match(F.col("mark"), F.col("hub_mark"))).groupBy(
         F.col("node").alias("a"), F.col("hub").alias("b")).agg(F.count("*").alias("common"))

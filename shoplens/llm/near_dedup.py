@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.corpus import lower_ascii, spare_name, stored, whole_text, words
-from shoplens.llm.linking import groups_of, link_buckets
+from shoplens.llm.linking import groups_of, link_buckets, shared_buckets
 
 SHINGLE = 5
 SIMILARITY = 75  # percent of the union that two sets share
@@ -322,7 +322,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     def could_match(a: Column, b: Column) -> Column:
         return 100 * F.least(a, b) >= SIMILARITY * F.greatest(a, b)
 
-    groups = groups_of(link_buckets(members, confirm, could_match, compare))
+    groups = groups_of(link_buckets(shared_buckets(members), confirm, could_match, compare))
     linked = rows.select("doc_id", "n_shingles", "set_id", "text_key").join(
         groups, (F.col("set_id") == F.col("node")) & (F.col("n_shingles") > 0), "left").withColumn(
         "root", F.coalesce("root", "set_id"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 import zlib
 from itertools import combinations
 
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shoplens.llm import (exact_dedup, line_dedup, mixing, near_dedup, page_text, piece_encoding, quality_ranking,
                           quality_rules, secret_scan, token_store)
+from shoplens.llm.corpus import SHUFFLE_CLEANUP, stored
 
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -228,6 +230,29 @@ def test_a_common_phrase_makes_few_pairs(documents, prose):
     assert sizes.selectExpr("sum(count * (count - 1) / 2)").first()[0] < 4 * len(rows)
 
 
+def test_common_words_make_few_pairs(documents, prose):
+    # Made-up lines: half of each one's words stand in every line, the others in no other line.
+    common = prose(1, 60)
+    rows = [(i, f"{common} {prose(i + 100, 60)}") for i in range(3000)]
+    sizes = line_dedup.line_buckets(documents(rows)).groupBy("bucket").count()
+    assert sizes.selectExpr("sum(count * (count - 1) / 2)").first()[0] < 50 * len(rows)
+
+
+def test_stored_tables_leave_no_shuffle_files(spark, scratch):
+    def shuffle_files():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {name for name in files.mkString("\n").split("\n") if name.endswith(".data")}
+
+    before = shuffle_files()
+    setting = spark.conf.get(SHUFFLE_CLEANUP)
+    assert stored(spark.range(1000).repartition(3, "id"), "numbers").count() == 1000
+    for _ in range(50):  # they are removed in the background
+        if not (left := shuffle_files() - before):
+            break
+        time.sleep(0.1)
+    assert not left and spark.conf.get(SHUFFLE_CLEANUP) == setting
+
+
 def test_white_space_around_lines_does_not_count(documents, prose):
     line = prose(1, 6)
     rows = [(1, f"{line}\nend"), (2, f"\t{line}\r\nother"), (3, f"\u00a0{line} \t\nthird")]
