@@ -11,6 +11,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from shoplens.llm import (exact_dedup, line_dedup, mixing, near_dedup, page_text, piece_encoding, quality_ranking,
@@ -238,19 +239,27 @@ def test_common_words_make_few_pairs(documents, prose):
     assert sizes.selectExpr("sum(count * (count - 1) / 2)").first()[0] < 50 * len(rows)
 
 
-def test_stored_tables_leave_no_shuffle_files(spark, scratch):
+def test_stored_tables_leave_no_shuffle_files(spark, monkeypatch):
+    write, during = DataFrameWriter.parquet, []
+
+    def parquet(self, *args, **options):
+        during.append(spark.conf.get(SHUFFLE_CLEANUP))
+        write(self, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
+
     def shuffle_files():
         files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
         return {name for name in files.mkString("\n").split("\n") if name.endswith(".data")}
 
     before = shuffle_files()
     setting = spark.conf.get(SHUFFLE_CLEANUP)
-    assert stored(spark.range(1000).repartition(3, "id"), "numbers").count() == 1000
+    assert len(stored(spark.range(1000).repartition(3, "id"), "numbers").collect()) == 1000  # a count would shuffle too
     for _ in range(50):  # they are removed in the background
         if not (left := shuffle_files() - before):
             break
         time.sleep(0.1)
-    assert not left and spark.conf.get(SHUFFLE_CLEANUP) == setting
+    assert not left and during == ["true"] and spark.conf.get(SHUFFLE_CLEANUP) == setting
 
 
 def test_white_space_around_lines_does_not_count(documents, prose):
