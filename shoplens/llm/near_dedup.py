@@ -304,14 +304,17 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         F.any_value("n_shingles").alias("n_shingles"), F.any_value("bands").alias("bands"))
     members = chosen.select(F.explode("bands").alias("bucket"), "node", F.col("n_shingles").alias("mark"))
 
+    shared = shared_buckets(members)
+    needed = stored(shared.select(F.col("node").alias("set_id")).distinct().join(classes, "set_id").select(
+        "set_id", "text_key"), "needed-sets")
+    # The documents are searched once, for all sets that met another; every comparison reads these texts. Copies of a
+    # text are merged before the shuffle.
+    texts = stored(docs.select(whole_text().alias("text")).withColumn("text_key", F.xxhash64("text")).join(
+        needed, "text_key").groupBy("set_id").agg(F.any_value("text").alias("text")), "set-texts")
+
     def words_of(set_ids: DataFrame) -> DataFrame:
         """set_id and words of the sets."""
-        # Stored, so that Spark knows its size and can send a short list to the documents instead of moving them.
-        needed = stored(set_ids.distinct().join(classes, "set_id").select("set_id", "text_key"), "needed-sets")
-        # Copies of a text are merged before the shuffle.
-        return docs.select(whole_text().alias("text")).withColumn("text_key", F.xxhash64("text")).join(
-            needed, "text_key").groupBy("set_id").agg(F.any_value("text").alias("text")).select(
-            "set_id", word_hashes().alias("words"))
+        return texts.join(set_ids.distinct(), "set_id").select("set_id", word_hashes().alias("words"))
 
     def confirm(pairs: DataFrame) -> DataFrame:
         return similar_pairs(pairs, words_of(pairs.select(F.explode(F.array("a", "b")).alias("set_id"))))
@@ -322,7 +325,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     def could_match(a: Column, b: Column) -> Column:
         return 100 * F.least(a, b) >= SIMILARITY * F.greatest(a, b)
 
-    groups = groups_of(link_buckets(shared_buckets(members), confirm, could_match, compare))
+    groups = groups_of(link_buckets(shared, confirm, could_match, compare))
     linked = rows.select("doc_id", "n_shingles", "set_id", "text_key").join(
         groups, (F.col("set_id") == F.col("node")) & (F.col("n_shingles") > 0), "left").withColumn(
         "root", F.coalesce("root", "set_id"))

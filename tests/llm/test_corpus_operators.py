@@ -176,6 +176,22 @@ def test_blocks_of_a_bucket_connect_all_similar_sets(documents, prose, monkeypat
     assert components(nodes, found) == components(nodes, expected)
 
 
+def test_near_duplicates_read_the_texts_twice(spark, documents, prose, scratch, monkeypatch):
+    # Once for the sketches, and once for all comparisons of full sets.
+    common = prose(1, 200)
+    path = f"{scratch}/documents"
+    documents([(i, f"{common} {prose(i + 10, 20 * (i % 5))}") for i in range(40)]).write.parquet(path)
+    write, plans = DataFrameWriter.parquet, []
+
+    def parquet(self, *args, **options):
+        plans.append(self._df._jdf.queryExecution().optimizedPlan().toString())
+        write(self, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
+    near_dedup.near_duplicates(spark.read.parquet(path))
+    assert sum("n_chars" in plan for plan in plans) == 2
+
+
 def test_samples_tell_how_similar_large_sets_are():
     numbers = np.random.default_rng(4).integers(0, 1 << 63, 13_000, dtype=np.uint64)
     own, close, far = numbers[:10_000], numbers[1_000:11_000], numbers[3_000:]  # similarities 0.82 and 0.54
