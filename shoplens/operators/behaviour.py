launch_sessions: decode launches and events once

Symptom: Every use of the joined list of launches and events read the topic table and parsed its JSON again.
Evidence: Over 0.07 GB of messages there were 7 scans; three stages of equal work took 82 of about 110 s in tasks, and 10,858,211 rows were read.
Fix: The last launch of earlier time slices now goes into the list as a row of its own, instead of a join with three separate branches. Both uses of the list read one shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1110 -> 519 s, shuffle 5.24 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 3.67 -> 1.05 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 738 -> 369 MB; at 6 GB of input CPU 6226 -> 2510 s, shuffle 31.70 -> 14.68 GB, spill 0.00 -> 0.00 GB, read 22.02 -> 6.29 GB, longest task 30 -> 26 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1245 -> 608 s, shuffle 5.24 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 3.67 -> 1.05 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 738 -> 369 MB.

@@ -21,35 +21,30 @@ def launch_sessions(launch_rows: DataFrame, events: DataFrame, slice_ms: int = S
     An as-of join without a join: launches and events share one list, and a
     running maximum gives each event the latest launch before it. The list is
     split by device and time slice, so a device that sends a tenth of all
-    events is spread over many tasks; the last launch of each slice (one small
-    row) is carried over to the slices after it. Events before a device's first
+    events is spread over many tasks; each slice starts with the last launch of
+    the slices before it (one small row). Events before a device's first
     launch belong to no session; identical messages count once.
     """
     piece = F.floor(F.col("ts") / slice_ms).alias("slice")
-    text = F.lit(None).cast("string")
-    records = launch_rows.select("mid", piece, "ts", F.lit(True).alias("is_launch"), text.alias("item"), text.alias("digest")).unionByName(
-        events.select("mid", piece, "ts", F.lit(False).alias("is_launch"), F.col("itemid").alias("item"), F.sha2("value", 256).alias("digest"))
-    ).distinct()
-    last = launch_rows.groupBy("mid", piece).agg(F.max("ts").alias("last"))
-    within = Window.partitionBy("mid", "slice").orderBy("ts", F.desc("is_launch")).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    placed = records.withColumn("start_ts", F.max(F.when(F.col("is_launch"), F.col("ts"))).over(within))
-    known = placed.where("start_ts is not null").select("mid", "start_ts", "ts", "is_launch", "item")
-    # Events before the first launch of their slice continue the session that an earlier slice left open. Only one
-    # row for each slice and item takes part in this join.
-    early = placed.where("start_ts is null").groupBy("mid", "slice", "item").agg(
-        F.count("*").alias("events"), F.max("ts").alias("last_ts"))
-    slices = early.select("mid", "slice", F.lit(None).cast("bigint").alias("last")).distinct().unionByName(
-        last.select("mid", F.col("slice"), "last"))
+    # The list is used twice and decoded once: both uses read the shuffle that merges equal records. As is_launch is a
+    # value there and no key, the optimizer can't leave the merge out for the maximum below, which would decode all again.
+    records = launch_rows.select(
+        "mid", piece, "ts", F.lit(True).alias("is_launch"), F.lit(None).cast("string").alias("item"), F.lit("launch").alias("digest")
+    ).unionByName(events.select(
+        "mid", piece, "ts", F.lit(False).alias("is_launch"), F.col("itemid").alias("item"), F.sha2("value", 256).alias("digest"))
+    ).dropDuplicates(["mid", "slice", "ts", "item", "digest"])
+    launch_ts = F.when(F.col("is_launch"), F.col("ts"))
     # A device has few slices, however much it sends: the calendar bounds them.
     before = Window.partitionBy("mid").orderBy("slice").rangeBetween(Window.unboundedPreceding, -1)
-    carried = slices.groupBy("mid", "slice").agg(F.max("last").alias("last")).withColumn(
-        "start_ts", F.max("last").over(before)).where("start_ts is not null").select("mid", "slice", "start_ts")
-    per_item = known.groupBy("mid", "start_ts", "item").agg(
-        F.count_if(~F.col("is_launch")).alias("events"), F.max("ts").alias("last_ts")).unionByName(
-        early.join(carried, ["mid", "slice"]).select("mid", "start_ts", "item", "events", "last_ts"))
-    return per_item.groupBy("mid", "start_ts").agg(
-        F.sum("events").cast("bigint").alias("events"), F.count_distinct("item").alias("items"), F.max("last_ts").alias("last_ts"))
+    carried = records.groupBy("mid", "slice").agg(F.max(launch_ts).alias("last")).select(
+        "mid", "slice", F.max("last").over(before).alias("ts")).where("ts is not null")
+    within = Window.partitionBy("mid", "slice").orderBy("ts", F.desc("is_launch")).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    placed = records.select("mid", "slice", "ts", "is_launch", "item").unionByName(
+        carried.select("*", F.lit(True).alias("is_launch"), F.lit(None).cast("string").alias("item"))).withColumn(
+        "start_ts", F.max(launch_ts).over(within)).where("start_ts is not null")
+    return placed.groupBy("mid", "start_ts").agg(
+        F.count_if(~F.col("is_launch")).alias("events"), F.count_distinct("item").alias("items"), F.max("ts").alias("last_ts"))
 
 
 def item_engagement(events: DataFrame) -> DataFrame:

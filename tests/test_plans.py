@@ -3,7 +3,7 @@ no Python runs per row, and the JSON parse is not repeated inside filters."""
 
 from __future__ import annotations
 
-from shoplens.plans import activity, kpis, revenue, search
+from shoplens.plans import activity, behaviour, kpis, revenue, search
 
 
 def plan_of(df) -> str:
@@ -49,3 +49,10 @@ def test_multi_figure_reports_scan_each_topic_once(spark, sf001):
                         (activity.device_first_seen, 1), (activity.new_devices_daily, 1),
                         (activity.dau_daily_series, 1), (revenue.order_daily_series, 1)]:
         assert plan_of(job(spark, sf001)).count("FileScan parquet") == topics, job.__name__
+
+
+def test_launch_sessions_decode_each_topic_once(spark, sf001):
+    sessions = behaviour.launch_sessions(spark, sf001)
+    sessions.collect()
+    executed = plan_of(sessions).split("== Initial Plan ==")[0]  # only the executed plan shows shared shuffles
+    assert executed.count("FileScan parquet") == 2

@@ -128,3 +128,21 @@ def test_sessions_of_made_up_records(spark):
         expected.append((mid, start, len(own), len({i for _, i in own} - {None}), max((t for t, _ in own), default=start)))
     found = behaviour.launch_sessions(table(True), table(False), slice_ms=7)
     assert sorted(tuple(row) for row in found.collect()) == expected
+
+
+def test_sessions_of_odd_records(spark):
+    """Made-up messages: without a device or time, sent twice, without a product, and from devices that never launch."""
+    def table(*own):
+        raw = spark.createDataFrame([(i, value) for i, value in enumerate(own)], "msg_id bigint, value string")
+        return launches(raw.withColumn("ktime", F.current_timestamp()), "UTC", ["itemid"])
+
+    starts = table('{"mid":"a","ts":5}', '{"mid":"a","ts":5}', '{"mid":"a","ts":30}', '{"mid":null,"ts":5}', '{"mid":"","ts":5}', '{"mid":"a"}', None)
+    events = table('{"mid":"a","ts":4,"itemid":"1"}', '{"mid":"a","ts":5,"itemid":"1"}', '{"mid":"a","ts":5,"itemid":"1"}',
+                   '{"mid":"a","ts":29,"itemid":null}', '{"mid":"b","ts":9,"itemid":"1"}', '{"mid":null,"ts":9,"itemid":"1"}', "", None)
+    for slice_ms in (7, behaviour.SLICE_MS):
+        def found(launch_rows, event_rows):
+            return sorted(tuple(row) for row in behaviour.launch_sessions(launch_rows, event_rows, slice_ms).collect())
+
+        assert found(starts, events) == [("a", 5, 2, 1, 29), ("a", 30, 0, 0, 30)]
+        assert found(starts, events.limit(0)) == [("a", 5, 0, 0, 5), ("a", 30, 0, 0, 30)]
+        assert found(starts.limit(0), events) == []
