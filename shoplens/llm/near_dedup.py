@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.corpus import lower_ascii, spare_name, stored, whole_text, words
+from shoplens.llm.corpus import FILTER_BEFORE_SHUFFLE, lower_ascii, spare_name, spark_settings, stored, whole_text, words
 from shoplens.llm.linking import groups_of, link_buckets, shared_buckets
 
 SHINGLE = 5
@@ -286,6 +286,18 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         verify, "a bigint, b bigint")
 
 
+def texts_of(sets: DataFrame, docs: DataFrame) -> DataFrame:
+    """set_id and text of the sets, found in the documents by text_key.
+
+    The documents are searched once, for all sets that met another; every
+    comparison reads these texts. Copies of a text are merged before the
+    shuffle. No set is empty; the condition lets Spark filter the documents
+    by the keys of the sets, as most texts are not needed.
+    """
+    return docs.select(whole_text().alias("text")).withColumn("text_key", F.xxhash64("text")).join(
+        sets.where("n_shingles > 0"), "text_key").groupBy("set_id").agg(F.any_value("text").alias("text"))
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id, kept, group_id, text_key.
 
@@ -305,12 +317,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     members = chosen.select(F.explode("bands").alias("bucket"), "node", F.col("n_shingles").alias("mark"))
 
     shared = shared_buckets(members)
-    needed = stored(shared.select(F.col("node").alias("set_id")).distinct().join(classes, "set_id").select(
-        "set_id", "text_key"), "needed-sets")
-    # The documents are searched once, for all sets that met another; every comparison reads these texts. Copies of a
-    # text are merged before the shuffle.
-    texts = stored(docs.select(whole_text().alias("text")).withColumn("text_key", F.xxhash64("text")).join(
-        needed, "text_key").groupBy("set_id").agg(F.any_value("text").alias("text")), "set-texts")
+    needed = stored(shared.select(F.col("node").alias("set_id"), F.col("mark").alias("n_shingles")).distinct().join(
+        classes, "set_id").select("set_id", "text_key", "n_shingles"), "needed-sets")
+    with spark_settings(docs.sparkSession, FILTER_BEFORE_SHUFFLE):
+        texts = stored(texts_of(needed, docs), "set-texts")
 
     def words_of(set_ids: DataFrame) -> DataFrame:
         """set_id and words of the sets."""

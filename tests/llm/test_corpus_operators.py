@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shoplens.llm import (exact_dedup, line_dedup, mixing, near_dedup, page_text, piece_encoding, quality_ranking,
                           quality_rules, secret_scan, token_store)
-from shoplens.llm.corpus import SHUFFLE_CLEANUP, stored
+from shoplens.llm.corpus import FILTER_BEFORE_SHUFFLE, SHUFFLE_CLEANUP, stored
 
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -192,6 +192,30 @@ def test_near_duplicates_read_the_texts_twice(spark, documents, prose, scratch,
     assert sum("n_chars" in plan for plan in plans) == 2
 
 
+def test_near_duplicates_shuffle_needed_texts_only(spark, documents, prose, scratch, monkeypatch):
+    path = f"{scratch}/documents"
+    common = prose(1, 200)
+    documents([(i, f"{common} {prose(i + 10, 20 * (i % 5))}") for i in range(40)] + [
+        (i, prose(i, 50)) for i in range(100, 300)]).write.parquet(path)
+    write, plans = DataFrameWriter.parquet, []
+
+    def parquet(self, *args, **options):
+        plans.append(self._df._jdf.queryExecution().optimizedPlan().toString())
+        write(self, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
+    names = ("spark.sql.autoBroadcastJoinThreshold", *FILTER_BEFORE_SHUFFLE)
+    before = [spark.conf.get(name) for name in names]
+    spark.conf.set(names[0], "-1")  # as with tables too large to broadcast
+    try:
+        found = near_dedup.near_duplicates(spark.read.parquet(path)).where("not kept").count()
+        assert [spark.conf.get(name) for name in names[1:]] == before[1:]
+    finally:
+        spark.conf.set(names[0], before[0])
+    assert found == near_dedup.near_duplicates(spark.read.parquet(path)).where("not kept").count() > 0
+    assert any("might_contain" in plan and "n_chars" in plan for plan in plans)
+
+
 def test_samples_tell_how_similar_large_sets_are():
     numbers = np.random.default_rng(4).integers(0, 1 << 63, 13_000, dtype=np.uint64)
     own, close, far = numbers[:10_000], numbers[1_000:11_000], numbers[3_000:]  # similarities 0.82 and 0.54
