op1_secret_scan: leave text early that can't hold a credential

Symptom: The scan took 722 CPU seconds a GB, nearly all of them in Python, to find very few credentials.
Evidence: In a profile of 6,000 documents the hex pattern gave 3.7 million hits, 37 different ones of them long enough, in each of two passes. Scoring every token to its end under every format took most of the rest.
Fix: The patterns leave out short runs themselves, the assignment pattern runs only on texts with one of its names, and a format stops reading a token once it can't beat ordinary text any more.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 784 -> 435 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 40 -> 21 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 5804 -> 3160 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 81 -> 50 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 335 -> 208 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -31,12 +31,15 @@ from pyspark.sql import functions as F
 
 from shoplens.llm.corpus import whole_text
 
-# Fixed patterns: kind, expression, group whose length counts, least length.
+# Names that credentials are assigned to. Few texts hold one, and finding that out is far cheaper than the first pattern.
+NAMES = ("password", "passwd", "secret", "token", "api_key", "apikey")
+# Fixed patterns: kind, expression, group whose length counts, least length. Shorter runs of hex digits are everywhere, so
+# the expression itself leaves them out.
 PATTERNS = [
-    ("assign", re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+    ("assign", re.compile(rf"""({"|".join(NAMES)})["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
                           re.IGNORECASE | re.ASCII), 2, 6),
-    ("access", re.compile(r"AKIA[A-Z0-9]+"), 0, 20),
-    ("hex", re.compile(r"[0-9a-f]+"), 0, 24),
+    ("access", re.compile(r"AKIA[A-Z0-9]{16,}"), 0, 20),
+    ("hex", re.compile(r"[0-9a-f]{24,}"), 0, 24),
 ]
 KINDS = [kind for kind, *_ in PATTERNS]
 LEARNT = "format"
@@ -57,8 +60,8 @@ SPANS = "array<struct<kind:string,start:bigint,end:bigint,value:string>>"
 
 def fixed_matches(text: str) -> list[tuple[str, int, int, str]]:
     """Pattern matches as (kind, start, end, credential), by start and then kind."""
-    found = []
-    for kind, pattern, group, least in PATTERNS:
+    found, lower = [], text.lower()
+    for kind, pattern, group, least in PATTERNS if any(name in lower for name in NAMES) else PATTERNS[1:]:
         for match in pattern.finditer(text):
             if match.end(group) - match.start(group) >= least:
                 found.append((kind, match.start(), match.end(), match.group(group)))
@@ -152,8 +155,11 @@ class Automaton:
             self.steps[state] = {x: (math.log((n + 0.1) / total), self.next[state].get(x, 0)) for x, n in self.seen[state].items()}
         self.next, self.seen = [], []
 
-    def log_likelihood(self, text: str) -> float:
-        """Natural logarithm of the probability of ``text`` and its end, smoothed."""
+    def log_likelihood(self, text: str, least: float = -math.inf) -> float:
+        """Natural logarithm of the probability of ``text`` and its end, smoothed.
+
+        Below ``least`` it is any value between the logarithm and ``least``: each symbol lowers it, so reading can stop there.
+        """
         state, total = 0, 0.0
         for symbol in [*text, END]:
             step = self.steps[state].get(symbol)
@@ -163,6 +169,8 @@ class Automaton:
             else:
                 total += self.other[state]
                 state = 0
+            if total < least:
+                break
         return total
 
 
@@ -219,9 +227,9 @@ def learn_formats(values: dict[str, list[str]]) -> tuple[list[Automaton], list[A
     return formats, background
 
 
-def best_likelihood(automata: list[Automaton], value: str) -> float:
-    """The highest likelihood (its logarithm) that any of ``automata`` gives to ``value``."""
-    return max(x.log_likelihood(value) for x in automata)
+def best_likelihood(automata: list[Automaton], value: str, least: float = -math.inf) -> float:
+    """The highest likelihood (its logarithm) that any of ``automata`` gives to ``value``; inexact below ``least``."""
+    return max(x.log_likelihood(value, least) for x in automata)
 
 
 def scan(docs: DataFrame, per_kind: int = 1000, margin: float = 1.0) -> DataFrame:
@@ -238,10 +246,15 @@ def scan(docs: DataFrame, per_kind: int = 1000, margin: float = 1.0) -> DataFram
     formats, background = learn_formats(sample_values(docs, per_kind))
 
     def explained(value: str) -> bool:
-        least = best_likelihood(formats, value) - margin * (len(value) + 1)
+        lead = margin * (len(value) + 1)
         if not background:
-            return least >= -len(value) * math.log(ALPHABET)
-        return all(x.log_likelihood(value) <= least for x in background)
+            return best_likelihood(formats, value) - lead >= -len(value) * math.log(ALPHABET)
+        for ordinary in background:
+            likelihood = ordinary.log_likelihood(value)
+            # Most tokens are words, which a format gives up after a few characters. The 1 is room for rounding.
+            if likelihood > best_likelihood(formats, value, likelihood + lead - 1) - lead:
+                return False
+        return True
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = {}

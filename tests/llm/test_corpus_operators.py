@@ -452,3 +452,31 @@ def test_every_letter_before_a_mark_is_encoded_as_the_library_does():
     words = [f"{letter}{mark}" for letter in letters for mark in (".", "!?")]
     for word, coded in zip(words, encoder.tokenizer.encode_batch_fast(words, add_special_tokens=False)):
         assert encoder.encode(word) == struct.pack(f"<{len(coded.ids)}I", *coded.ids), word
+
+
+def test_credentials_of_made_up_text_follow_the_patterns():
+    """Every hit of the plain expressions that is long enough, and no other; the text is random and holds no real credential."""
+    plain = [("assign", re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+                                   re.IGNORECASE | re.ASCII), 2, 6),
+             ("access", re.compile(r"AKIA[A-Z0-9]+"), 0, 20), ("hex", re.compile(r"[0-9a-f]+"), 0, 24)]
+    source = random.Random(5)
+    pieces = ["token", "Secret", "PASSWD", "password", "api_key", "ApiKey", "apkey", "AKIA", "AKIA" + "Q7" * 8, "AKIA" + "Q" * 15, "0af3" * 6,
+              "0af3" * 5, "9", "b", "G", ":", "=", " ", "'", '"', "\n", "\u212a", "\u017f", "\u0130"]
+    kinds = set()
+    for _ in range(3000):
+        text = "".join(source.choices(pieces, k=source.randint(0, 25)))
+        expected = [(kind, m.start(), m.end(), m.group(group)) for kind, pattern, group, least in plain
+                    for m in pattern.finditer(text) if len(m.group(group)) >= least]
+        found = secret_scan.fixed_matches(text)
+        assert sorted(found) == sorted(expected)
+        kinds |= {x[0] for x in found}
+    assert kinds == {"assign", "access", "hex"}
+
+
+def test_likelihoods_stop_below_a_limit():
+    format_ = secret_scan.Automaton(["ab12", "ab34", "cd12", "cd56"] * 20)
+    for value in ("", "ab12", "cd34", "hello world", "ab12ab12"):
+        exact = format_.log_likelihood(value)
+        assert format_.log_likelihood(value, exact) == exact
+        assert exact <= format_.log_likelihood(value, exact + 2) < exact + 2
+    assert format_.log_likelihood("hello world", -1) > format_.log_likelihood("hello world")  # it didn't read to the end
